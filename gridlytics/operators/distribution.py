@@ -20,7 +20,9 @@ def _pair_corr(a: str, b: str) -> tuple[Column, Column, Column]:
     both = F.col(a).isNotNull() & F.col(b).isNotNull()
     x = F.when(both, F.col(a))
     y = F.when(both, F.col(b))
-    return F.corr(x, y), F.stddev_samp(x), F.stddev_samp(y)
+    sx, sy = F.stddev_samp(x), F.stddev_samp(y)
+    # Spark's corr divides by zero on a constant side under ANSI mode; this form returns null.
+    return F.try_divide(F.covar_samp(x, y), sx * sy), sx, sy
 
 
 def _guarded(a: str, b: str) -> Column:
