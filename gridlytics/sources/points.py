@@ -57,17 +57,15 @@ def select_series(points: DataFrame, measurement: str | None = None,
 def latest_writes(points: DataFrame, keep_tombstones: bool = False) -> DataFrame:
     """The winning row of every point: the one with the largest ``seq``.
 
-    Rows with equal ``seq`` are the same write. The aggregate is partial, so
-    repeated deliveries of a write collapse before the shuffle.
+    Rows with equal ``seq`` are the same write. A meter belongs to one site and
+    ``date`` is the UTC date of ``ts``, so both ride along as grouping keys; the
+    aggregate buffers are then fixed-width and Spark uses a code-generated hash
+    aggregate with map-side combining, so repeated deliveries of a write
+    collapse before the shuffle.
     """
-    win = points.groupBy(*POINT_KEY).agg(
-        F.max_by(F.struct("value", "site", "seq", "date"), "seq").alias("_w")
-    )
-    out = win.select(
-        "measurement", "field", "ts",
-        F.col("_w.value").alias("value"), F.col("_w.site").alias("site"),
-        "meter_id", F.col("_w.seq").alias("seq"), F.col("_w.date").alias("date"),
-    )
+    win = points.groupBy("measurement", "site", "meter_id", "field", "ts", "date").agg(
+        F.max_by("value", "seq").alias("value"), F.max("seq").alias("seq"))
+    out = win.select(*STORE_COLUMNS)
     if not keep_tombstones:
         out = out.where(F.col("value").isNotNull())
     return out
@@ -128,7 +126,7 @@ def upsert_points(spark: SparkSession, store_path: str, batch: DataFrame, stagin
         return []
     current = read_points(spark, store_path).where(F.col("date").isin(touched))
     merged = merge_writes(current, batch)
-    merged.write.mode("overwrite").partitionBy("date").parquet(staging_path)
+    _by_date(merged).write.mode("overwrite").partitionBy("date").parquet(staging_path)
     staged = spark.read.parquet(staging_path).select(*STORE_COLUMNS)
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
@@ -139,9 +137,15 @@ def upsert_points(spark: SparkSession, store_path: str, batch: DataFrame, stagin
     return touched
 
 
+def _by_date(points: DataFrame) -> DataFrame:
+    """Range-partitioned by date (then meter), so each task writes few date folders
+    and a large date is still split over several tasks."""
+    return points.repartitionByRange("date", "measurement", "meter_id")
+
+
 def write_store(points: DataFrame, path: str) -> None:
     """Write points as a store partitioned by UTC date."""
-    points.select(*STORE_COLUMNS).write.mode("overwrite").partitionBy("date").parquet(path)
+    _by_date(points.select(*STORE_COLUMNS)).write.mode("overwrite").partitionBy("date").parquet(path)
 
 
 def line_protocol(current: DataFrame) -> DataFrame:
