@@ -406,5 +406,6 @@ def points_export(spark: SparkSession, folder: str) -> DataFrame:
     out = run_dir(spark, "line-protocol")
     lines = line_protocol(current_points(power_points(spark, folder)))
     lines.write.mode("overwrite").parquet(f"{out}/lines")
-    lines.select("line").write.mode("overwrite").text(f"{out}/text")
-    return spark.read.parquet(f"{out}/lines")
+    written = spark.read.parquet(f"{out}/lines")
+    written.select("line").write.mode("overwrite").text(f"{out}/text")
+    return written

@@ -35,10 +35,13 @@ def _batch_folder(path: str, batch_id: int) -> str:
 def _log_writer(path: str, partition_by: list[str] | None = None) -> Callable[[DataFrame, int], None]:
     """foreachBatch writer: each micro-batch overwrites its own batch folder."""
     def write(df: DataFrame, batch_id: int) -> None:
-        w = df.write.mode("overwrite")
         if partition_by:
-            w = w.partitionBy(*partition_by)
-        w.parquet(_batch_folder(path, batch_id))
+            # One task per folder: a micro-batch is bounded by the source's batch
+            # size, so no folder of one batch outgrows a task.
+            df = df.repartition(*partition_by)
+            df.write.mode("overwrite").partitionBy(*partition_by).parquet(_batch_folder(path, batch_id))
+        else:
+            df.write.mode("overwrite").parquet(_batch_folder(path, batch_id))
     return write
 
 

@@ -26,6 +26,14 @@ def test_topic_job_matches_sql(spark, medium, name):
     assert_same(job(spark, medium), medium, sql)
 
 
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_topic_job_matches_sql_on_odd_rows(spark, name):
+    import os
+    odd = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    job, sql = CASES[name]
+    assert_same(job(spark, odd), odd, sql)
+
+
 def test_count_min_monitor_laws(spark, medium):
     got = {r["key"]: (r["true_total"], r["estimate"]) for r in messages.count_min_monitor(spark, medium).collect()}
     _, want = duck_rows(medium, messages.COUNT_MIN_TRUE_TOTALS_SQL)
