@@ -15,8 +15,20 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _order_struct(order: Sequence[str | Column]) -> Column:
-    return F.struct(*[F.col(c) if isinstance(c, str) else c for c in order])
+def _join_edges(data: DataFrame, edges: DataFrame, keys: Sequence[str], b: str) -> DataFrame:
+    """Left join of rows to their (key, bucket) edge table on null-safe equality.
+
+    Null-safe keys keep the optimizer from adding not-null filters to one side
+    only, so both sides still share the rows' shuffle and it runs once.
+    """
+    on = [*keys, b]
+    renamed = edges.select(*[F.col(c).alias(f"_k_{c}") for c in on],
+                           *[c for c in edges.columns if c not in on])
+    cond = None
+    for c in on:
+        part = data[c].eqNullSafe(renamed[f"_k_{c}"])
+        cond = part if cond is None else cond & part
+    return data.join(renamed, cond, "left").drop(*[f"_k_{c}" for c in on])
 
 
 def day_bucket(ts: str = "ts") -> Column:
@@ -45,17 +57,19 @@ def with_previous(df: DataFrame, keys: Sequence[str], order: Sequence[str | Colu
     for c in cols:
         data = data.withColumn(prefix + c, F.lag(c).over(w))
 
-    # The edge row of every bucket, then the edge of the neighbouring bucket.
-    pick = F.min_by if following else F.max_by
-    edges = data.groupBy(*keys, b).agg(pick(F.struct(*cols), _order_struct(order)).alias("_edge"))
+    # The edge row of every bucket is its last row in window order (the largest
+    # row number): taken from the windowed rows, it needs no new shuffle and the
+    # aggregate buffers stay fixed-width. Then each bucket gets the edge of the
+    # neighbouring bucket through a small window over buckets.
+    edges = data.groupBy(*keys, b).agg(*[F.max_by(c, "_rn").alias(f"_e_{c}") for c in cols])
     wb = Window.partitionBy(*keys).orderBy(F.col(b).desc() if following else F.col(b).asc())
-    edges = edges.select(*keys, b, F.lag("_edge").over(wb).alias("_nb"))
+    edges = edges.select(*keys, b, *[F.lag(f"_e_{c}").over(wb).alias(f"_nb_{c}") for c in cols])
 
-    joined = data.join(edges, on=[*keys, b], how="left")
+    joined = _join_edges(data, edges, keys, b)
     first = F.col("_rn") == 1
     for c in cols:
-        joined = joined.withColumn(prefix + c, F.when(first, F.col(f"_nb.{c}")).otherwise(F.col(prefix + c)))
-    return joined.drop(b, "_rn", "_nb")
+        joined = joined.withColumn(prefix + c, F.when(first, F.col(f"_nb_{c}")).otherwise(F.col(prefix + c)))
+    return joined.drop(b, "_rn", *[f"_nb_{c}" for c in cols])
 
 
 def with_position(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column],
@@ -77,7 +91,7 @@ def with_position(df: DataFrame, keys: Sequence[str], order: Sequence[str | Colu
     bucket_order = F.col(b).desc() if descending else F.col(b).asc()
     wb = Window.partitionBy(*keys).orderBy(bucket_order).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(*keys, b, F.coalesce(F.sum("_n").over(wb), F.lit(0)).alias("_off"))
-    return (data.join(offsets, on=[*keys, b], how="left")
+    return (_join_edges(data, offsets, keys, b)
             .withColumn(name, F.col("_off") + F.col("_rn"))
             .drop(b, "_rn", "_off"))
 
@@ -94,6 +108,6 @@ def running_total(df: DataFrame, keys: Sequence[str], order: Sequence[str | Colu
     totals = data.groupBy(*keys, b).agg(F.sum(value).alias("_t"))
     wb = Window.partitionBy(*keys).orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(*keys, b, F.coalesce(F.sum("_t").over(wb), F.lit(0)).alias("_off"))
-    return (data.join(offsets, on=[*keys, b], how="left")
+    return (_join_edges(data, offsets, keys, b)
             .withColumn(name, F.col("_off") + F.col("_part"))
             .drop(b, "_part", "_off"))
