@@ -16,45 +16,51 @@ from pyspark.sql import functions as F
 from gridlytics.operators.quantiles import _long, exact_quantiles
 
 
-def _pair_corr(a: str, b: str) -> tuple[Column, Column, Column]:
-    both = F.col(a).isNotNull() & F.col(b).isNotNull()
-    x = F.when(both, F.col(a))
-    y = F.when(both, F.col(b))
-    sx, sy = F.stddev_samp(x), F.stddev_samp(y)
-    # Spark's corr divides by zero on a constant side under ANSI mode; this form returns null.
-    return F.try_divide(F.covar_samp(x, y), sx * sy), sx, sy
+def _pair_stats(df: DataFrame, pairs: list[tuple[str, str]]) -> DataFrame:
+    """Per column pair over rows where both are present: n, covariance and deviations.
+
+    Each row becomes one row per pair (both values present), and a small
+    aggregate per pair collapses them map-side, so the shuffle carries one row
+    per pair and task whatever the table size.
+    """
+    items = [F.when(F.col(a).isNotNull() & F.col(b).isNotNull(),
+                    F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"),
+                             F.col(a).cast("double").alias("x"), F.col(b).cast("double").alias("y")))
+             for a, b in pairs]
+    rows = df.select(F.explode(F.array(*items)).alias("_p")).where(F.col("_p").isNotNull()).select(
+        "_p.a", "_p.b", "_p.x", "_p.y")
+    return rows.groupBy("a", "b").agg(
+        F.count(F.lit(1)).alias("n"), F.covar_samp("x", "y").alias("cov"),
+        F.stddev_samp("x").alias("sx"), F.stddev_samp("y").alias("sy"))
 
 
-def _guarded(a: str, b: str) -> Column:
-    r, sx, sy = _pair_corr(a, b)
-    if a == b:
-        r = F.lit(1.0)
-    return F.when((sx > 0) & (sy > 0), r)
+def _r(pair_stats: DataFrame) -> DataFrame:
+    # A side that is constant over the pair's rows (or fewer than two rows) gives null.
+    ok = (F.col("sx") > 0) & (F.col("sy") > 0)
+    r = F.when(F.col("a") == F.col("b"), F.lit(1.0)).otherwise(F.try_divide(F.col("cov"), F.col("sx") * F.col("sy")))
+    return pair_stats.select("a", "b", F.when(ok, r).alias("r"))
 
 
 def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Pearson r for every ordered pair over pairwise-complete rows: (a, b, r).
 
     r is null when fewer than two rows have both values or a side is constant
-    there. One scan computes every pair; r(a, b) and r(b, a) are one value.
+    there. One aggregate computes each unordered pair once; its result has one
+    row per pair of columns, so it is mirrored on the driver.
     """
+    spark = df.sparkSession
     pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i:]]
-    agg = df.agg(*[_guarded(a, b).alias(f"_r{k}") for k, (a, b) in enumerate(pairs)])
-    idx = {p: k for k, p in enumerate(pairs)}
-    structs = []
-    for a in cols:
-        for b in cols:
-            k = idx.get((a, b), idx.get((b, a)))
-            structs.append(F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"), F.col(f"_r{k}").alias("r")))
-    return agg.select(F.explode(F.array(*structs)).alias("_x")).select("_x.a", "_x.b", "_x.r")
+    upper = {(r["a"], r["b"]): r["r"] for r in _r(_pair_stats(df, pairs)).collect()}
+    rows = [(a, b, upper.get((a, b), upper.get((b, a)))) for a in cols for b in cols]
+    return spark.createDataFrame(rows, "a string, b string, r double")
 
 
 def target_correlation(df: DataFrame, target: str, cols: Sequence[str]) -> DataFrame:
     """Pearson r of each column with a target column: (column, r)."""
+    spark = df.sparkSession
     others = [c for c in cols if c != target]
-    agg = df.agg(*[_guarded(c, target).alias(f"_r{i}") for i, c in enumerate(others)])
-    structs = [F.struct(F.lit(c).alias("column"), F.col(f"_r{i}").alias("r")) for i, c in enumerate(others)]
-    return agg.select(F.explode(F.array(*structs)).alias("_x")).select("_x.column", "_x.r")
+    got = {r["a"]: r["r"] for r in _r(_pair_stats(df, [(c, target) for c in others])).collect()}
+    return spark.createDataFrame([(c, got.get(c)) for c in others], "column string, r double")
 
 
 def box_stats(df: DataFrame, cols: Sequence[str], whis: float = 1.5) -> DataFrame:
@@ -84,9 +90,13 @@ def box_stats(df: DataFrame, cols: Sequence[str], whis: float = 1.5) -> DataFram
 
 
 def _column_ranges(df: DataFrame, cols: Sequence[str]) -> dict[str, tuple[int, float, float]]:
-    agg = _long(df, cols).groupBy("column").agg(
-        F.count(F.lit(1)).alias("n"), F.min("v").alias("mn"), F.max("v").alias("mx")).collect()
-    return {r["column"]: (r["n"], r["mn"], r["mx"]) for r in agg}
+    """n, min and max of the non-null, non-NaN values of each column (one aggregate)."""
+    exprs = []
+    for i, c in enumerate(cols):
+        v = F.nanvl(F.col(c).cast("double"), F.lit(None).cast("double"))
+        exprs += [F.count(v).alias(f"n{i}"), F.min(v).alias(f"a{i}"), F.max(v).alias(f"b{i}")]
+    r = df.agg(*exprs).collect()[0]
+    return {c: (r[f"n{i}"], r[f"a{i}"], r[f"b{i}"]) for i, c in enumerate(cols) if r[f"n{i}"]}
 
 
 def _bin_of(v: Column, mn: float, mx: float, bins: int) -> Column:
@@ -106,26 +116,28 @@ def histogram(df: DataFrame, bins: Mapping[str, int]) -> DataFrame:
     """Equal-width histograms: (column, bin, lower, upper, count), empty bins as 0.
 
     Bin k covers [min + (k-1)w, min + kw) with w = (max - min) / B, the last bin
-    closed; when min = max every value is in bin 1.
+    closed; when min = max every value is in bin 1. One aggregate finds the
+    ranges; a second counts (column, bin) pairs with map-side combining.
     """
     spark = df.sparkSession
     cols = list(bins)
     ranges = _column_ranges(df, cols)
-    spine, cases = [], None
+    spine, items = [], []
     for c in cols:
         if c not in ranges:
             continue
         _, mn, mx = ranges[c]
         b = bins[c]
         w = (mx - mn) / b
-        for k in range(1, b + 1):
-            spine.append((c, k, mn + (k - 1) * w, mn + k * w))
-        expr = F.when(F.col("column") == c, _bin_of(F.col("v"), mn, mx, b))
-        cases = expr if cases is None else cases.when(F.col("column") == c, _bin_of(F.col("v"), mn, mx, b))
+        spine += [(c, k, mn + (k - 1) * w, mn + k * w) for k in range(1, b + 1)]
+        v = F.nanvl(F.col(c).cast("double"), F.lit(None).cast("double"))
+        items.append(F.when(v.isNotNull(), F.struct(F.lit(c).alias("column"), _bin_of(v, mn, mx, b).alias("bin"))))
     schema = "column string, bin int, lower double, upper double"
     if not spine:
         return spark.createDataFrame([], schema + ", count bigint")
-    counts = _long(df, cols).groupBy("column", cases.alias("bin")).agg(F.count(F.lit(1)).alias("count"))
+    pairs = df.select(F.explode(F.array(*items)).alias("_b")).where(F.col("_b").isNotNull())
+    counts = pairs.groupBy(F.col("_b.column").alias("column"), F.col("_b.bin").alias("bin")).agg(
+        F.count(F.lit(1)).alias("count"))
     return spark.createDataFrame(spine, schema).join(counts, ["column", "bin"], "left").select(
         "column", "bin", "lower", "upper", F.coalesce(F.col("count"), F.lit(0)).cast("bigint").alias("count"))
 
