@@ -10,13 +10,13 @@ from __future__ import annotations
 
 from datetime import date, datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridlytics.functions.enrich import humidity_class, zones_avg, zones_avg_skipna
 from gridlytics.operators import distribution, profile
 from gridlytics.operators.anomaly import block_outliers as block_outlier_test
-from gridlytics.operators.ordered import with_position
+from gridlytics.operators.ordered import with_position, with_previous
 from gridlytics.operators.quantiles import exact_quantiles
 from gridlytics.operators.sketches import cms_build, cms_estimate, merge_windows, weekly_kll
 from gridlytics.operators.timeseries import resample
@@ -300,7 +300,6 @@ SPLIT_DATETIME_SQL = "WITH" + READINGS_SQL_VIEW + (
 
 def previous_value(spark: SparkSession, folder: str) -> DataFrame:
     """Previous Zone3 load of each meter's reading and the change from it."""
-    from gridlytics.operators.ordered import with_previous
     r = distinct_readings(readings(spark, folder)).where(F.col("ts").isNotNull())
     z = "PowerConsumption_Zone3"
     prev = with_previous(r.select("meter_id", "ts", F.col(z).alias("value")), ["meter_id"],
@@ -320,7 +319,6 @@ _ORDER_SQL = "ts, " + ", ".join(f"{c} ASC NULLS FIRST" for c in MEASURES)
 
 
 def _first_rows(r: DataFrame, n: int, descending: bool) -> DataFrame:
-    from pyspark.sql import Window
     sort = [F.col(c).desc_nulls_last() if descending else F.col(c).asc_nulls_first() for c in ORDER_BY_MEASURES]
     w = Window.partitionBy("meter_id").orderBy(*sort)
     # A row_number filter lets Spark cut every partition to n rows per meter before the shuffle.

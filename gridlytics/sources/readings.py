@@ -69,6 +69,18 @@ def load_readings(raw: DataFrame, out_path: str | None = None,
     return typed
 
 
+def select_rename(df: DataFrame, mapping: dict[str, str], types: dict[str, str] | None = None) -> DataFrame:
+    """Picks the columns in ``mapping`` (old name to new name), optionally casting by new name."""
+    types = types or {}
+    cols = []
+    for old, new in mapping.items():
+        c = F.col(old)
+        if new in types:
+            c = c.try_cast(types[new])
+        cols.append(c.alias(new))
+    return df.select(*cols)
+
+
 def distinct_readings(typed: DataFrame) -> DataFrame:
     """Exactly repeated readings once; rows differing in any value all stay."""
     return typed.select(*TYPED_READINGS_COLUMNS).distinct()

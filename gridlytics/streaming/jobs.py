@@ -53,6 +53,11 @@ def enriched_stream(messages: DataFrame, min_temperature: float | None = None) -
     return rows.dropDuplicates(PAYLOAD).select(*PROCESSED_COLUMNS)
 
 
+def start_console(df: DataFrame, every: str = "30 seconds", mode: str = "append") -> StreamingQuery:
+    """Prints each micro-batch of a stream, for debugging a job by eye."""
+    return df.writeStream.outputMode(mode).format("console").trigger(processingTime=every).start()
+
+
 def start_quarantine(messages: DataFrame, path: str, checkpoint: str,
                      trigger: dict | None = None) -> StreamingQuery:
     """Writes messages whose value is not a JSON object, unchanged, to a quarantine table."""
