@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from gridlytics.functions.enrich import humidity_class, zones_avg, zones_avg_skipna
 from gridlytics.operators import distribution, profile
 from gridlytics.operators.anomaly import block_outliers as block_outlier_test
-from gridlytics.operators.ordered import with_position, with_previous
+from gridlytics.operators.ordered import running_total, with_previous
 from gridlytics.operators.quantiles import exact_quantiles
 from gridlytics.operators.sketches import cms_build, cms_estimate, merge_windows, weekly_kll
 from gridlytics.operators.timeseries import resample
@@ -350,10 +350,22 @@ FROM typed WHERE ts IS NOT NULL) WHERE pos <= 5
 
 
 def drop_last(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:
-    """Every reading of a meter except its last n in time order."""
+    """Every reading of a meter except its last n in time order.
+
+    Identical rows are interchangeable, so they are first collapsed into one
+    row with a copy count (a partial aggregate, so a large group of copies is
+    combined before any shuffle). Groups are ordered per meter with a bucketed
+    running total of copies, and each group keeps the copies that fall before
+    the meter's last n rows.
+    """
     r = readings(spark, folder).where(F.col("ts").isNotNull())
-    indexed = with_position(r, ["meter_id"], ORDER_BY_MEASURES, name="_from_end", descending=True)
-    return indexed.where(F.col("_from_end") >= n).select(*TYPED_READINGS_COLUMNS)
+    groups = r.groupBy(*TYPED_READINGS_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
+    ordered = running_total(groups, ["meter_id"], ORDER_BY_MEASURES, "_copies", "_upto")
+    totals = groups.groupBy("meter_id").agg(F.sum("_copies").alias("_total"))
+    kept = F.least(F.col("_copies"), F.greatest(F.lit(0), F.col("_total") - F.lit(n) - (F.col("_upto") - F.col("_copies"))))
+    counted = ordered.join(totals, "meter_id").withColumn("_keep", kept).where(F.col("_keep") > 0)
+    return counted.select(*TYPED_READINGS_COLUMNS, F.explode(F.sequence(F.lit(1), F.col("_keep"))).alias("_k")).select(
+        *TYPED_READINGS_COLUMNS)
 
 
 DROP_LAST_SQL = "WITH" + READINGS_SQL_VIEW + """

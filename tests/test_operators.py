@@ -147,3 +147,26 @@ def test_decoding_never_fails_and_report_counts(spark):
     assert rep[("not_numeric", "Humidity")] == 1
     assert rep[("bad_datetime", "Datetime")] == 1
     assert rep[("padded", "Temperature")] == 1
+
+
+def test_drop_last_with_many_copies_matches_pandas(spark, tmp_path):
+    from gridlytics.plans import readings as jobs
+    from gridlytics.schema import METER_READINGS_SCHEMA
+    rng = random.Random(9)
+    rows = []
+    for m in (1, 2):
+        for i in range(30):
+            t = T0 + dt.timedelta(minutes=10 * (i % 12), days=i % 3)
+            rows.append((m, "S", t.strftime("%-m/%-d/%Y %-H:%M"), float(i % 4), *([1.0] * 7)))
+    rows += [rows[5]] * 40 + [rows[-1]] * 7 + [(3, "S", "1/1/2017 0:00", 1.0, *([1.0] * 7))] * 3
+    rng.shuffle(rows)
+    folder = tmp_path / "tables"
+    folder.mkdir()
+    spark.createDataFrame(rows, METER_READINGS_SCHEMA).write.parquet(str(folder / "meter_readings.parquet"))
+    got = jobs.drop_last(spark, str(folder)).toPandas()
+    pdf = pd.DataFrame(rows, columns=[f.name for f in METER_READINGS_SCHEMA.fields])
+    pdf["ts"] = pd.to_datetime(pdf["Datetime"], format="%m/%d/%Y %H:%M")
+    order = ["ts", "Temperature"]
+    want = pdf.sort_values(["meter_id"] + order).groupby("meter_id", group_keys=False).apply(lambda g: g.iloc[:-5])
+    key = lambda d: sorted(zip(d["meter_id"], d["ts"], d["Temperature"]))
+    assert key(got) == key(want)
