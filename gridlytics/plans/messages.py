@@ -154,7 +154,8 @@ WHERE coalesce(json_type(TRY_CAST(document AS JSON)) = 'OBJECT', false)
 
 def raw_points_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Keeps the raw point store from the topic; returns the current points."""
-    base = _stream(spark, folder, "raw-points", jobs.start_raw_points)
+    base = _stream(spark, folder, "raw-points",
+                   lambda src, out, ck: jobs.start_raw_points(src, out, ck, quarantine_path=out + "-quarantine"))
     return jobs.resolve_raw_points(spark.read.parquet(f"{base}/out"))
 
 
@@ -176,7 +177,8 @@ FROM p GROUP BY measurement, meter_id, field, ts
 
 def processed_points_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Keeps the processed point store from the enriched topic; returns the current points."""
-    base = _stream(spark, folder, "processed-points", jobs.start_processed_points)
+    base = _stream(spark, folder, "processed-points",
+                   lambda src, out, ck: jobs.start_processed_points(src, out, ck, quarantine_path=out + "-quarantine"))
     return jobs.resolve_processed_points(spark.read.parquet(f"{base}/out"))
 
 

@@ -101,15 +101,26 @@ def arrival_order() -> F.Column:
     return F.struct(*[F.col(c) for c in ARRIVAL])
 
 
+def unusable_messages(messages: DataFrame) -> DataFrame:
+    """Messages that write no point: not a JSON object, or without a meter or a readable time."""
+    decoded = decode_messages(messages, keep=("partition", "offset"))
+    keyless = decoded.where(F.col("Meter").isNull() | F.col("ts").isNull()).select("partition", "offset")
+    bad = messages.join(keyless, ["partition", "offset"], "left_semi").withColumn("problem", F.lit("no_meter_or_time"))
+    return quarantined_messages(messages).withColumn("problem", F.lit("not_json")).unionByName(bad)
+
+
 def start_raw_points(messages: DataFrame, log_path: str, checkpoint: str,
-                     trigger: dict | None = None) -> StreamingQuery:
+                     trigger: dict | None = None, quarantine_path: str | None = None) -> StreamingQuery:
     """Appends the raw points of every message to the point log.
 
     Each point row carries its message's arrival columns; the current value of
     a point is the one from the latest message (see ``resolve_raw_points``).
     Replaying messages writes identical rows, so the result does not change.
+    Messages that write no point go to ``quarantine_path`` when given.
     """
     def write(df: DataFrame, batch_id: int) -> None:
+        if quarantine_path:
+            unusable_messages(df).write.mode("overwrite").parquet(_batch_folder(quarantine_path, batch_id))
         pts = to_points(decode_messages(df), RAW_MEASUREMENT, MEASURES, order=ARRIVAL)
         pts = pts.withColumn("date", F.to_date("ts"))
         _log_writer(log_path, ["measurement", "date"])(pts, batch_id)
@@ -124,7 +135,7 @@ def resolve_raw_points(log: DataFrame) -> DataFrame:
 
 
 def start_processed_points(messages: DataFrame, log_path: str, checkpoint: str,
-                           trigger: dict | None = None) -> StreamingQuery:
+                           trigger: dict | None = None, quarantine_path: str | None = None) -> StreamingQuery:
     """Appends processed points (measures, zone average, humidity class) to the point log.
 
     Every row carries a digest of its payload and its message's arrival
@@ -133,6 +144,8 @@ def start_processed_points(messages: DataFrame, log_path: str, checkpoint: str,
     later row win gives, however the messages are cut into micro-batches.
     """
     def write(df: DataFrame, batch_id: int) -> None:
+        if quarantine_path:
+            unusable_messages(df).write.mode("overwrite").parquet(_batch_folder(quarantine_path, batch_id))
         rows = enrich(decode_messages(df)).withColumn("payload", payload_id())
         rows = rows.withColumn("Humidity_Classification", F.col("Humidity_Classification").cast("double"))
         pts = to_points(rows, PROCESSED_MEASUREMENT, PROCESSED_FIELDS, order=ARRIVAL + ["payload"])

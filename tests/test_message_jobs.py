@@ -67,3 +67,22 @@ def test_late_message_dedup_drops_only_repeats_and_late(spark, medium):
     payload = messages.PAYLOAD + ["ts"]
     assert out.count() <= decoded.select(*payload).distinct().count()
     assert out.select(*payload).distinct().count() == out.count()
+
+
+def test_point_ingest_quarantines_messages_without_meter_or_time(spark, medium):
+    import os
+    from gridlytics.session import run_dir
+    from gridlytics.sources.messages import read_topic_stream
+    from gridlytics.streaming import jobs
+    base = run_dir(spark, "quarantine-check")
+    src = read_topic_stream(spark, medium, "raw_messages.parquet")
+    jobs.start_raw_points(src, f"{base}/out", f"{base}/ck", quarantine_path=f"{base}/q").awaitTermination()
+    got = spark.read.parquet(f"{base}/q")
+    _, want_bad = duck_rows(medium, "WITH" + messages.DECODED_SQL_VIEW +
+                            "SELECT count(*) FROM decoded WHERE Meter IS NULL OR ts IS NULL")
+    _, want_json = duck_rows(medium, "WITH" + messages.DECODED_SQL_VIEW +
+                             "SELECT count(*) FROM msg WHERE NOT coalesce(json_type(TRY_CAST(s AS JSON)) = 'OBJECT', false)")
+    counts = {r["problem"]: r["count"] for r in got.groupBy("problem").count().collect()}
+    assert counts.get("not_json", 0) == want_json[0][0]
+    assert counts.get("no_meter_or_time", 0) == want_bad[0][0]
+    assert os.path.basename(base)
