@@ -86,3 +86,28 @@ def test_running_counts_equal_batch_across_restart(spark, landing):
     from gridlytics.sources.messages import decode_messages
     want = jobs.temperature_counts(decode_messages(msgs, keep=())).toPandas()
     assert normalise(got) == normalise(want[got.columns])
+
+
+def test_watermark_dedup_drops_repeats_and_late_messages(spark, tmp_path):
+    import datetime as dt
+    import json
+    from gridlytics.schema import MESSAGE_SCHEMA
+
+    def msg(offset, when, zone1, sent):
+        # Made-up readings for the test.
+        value = {"Datetime": f"{when.month}/{when.day}/{when.year} {when.hour}:{when.minute:02d}",
+                 "PowerConsumption_Zone1": str(zone1), "Meter": "7", "Site": "S"}
+        return (None, json.dumps(value).encode(), "t", 0, offset, sent, 0)
+
+    t0 = dt.datetime(2017, 5, 1, 12, 0)
+    first = [msg(0, t0, 1.0, t0), msg(1, t0, 1.0, t0), msg(2, t0 + dt.timedelta(days=2), 2.0, t0)]
+    second = [msg(3, t0 + dt.timedelta(days=2), 2.0, t0), msg(4, t0 - dt.timedelta(days=1), 3.0, t0),
+              msg(5, t0 + dt.timedelta(days=2, hours=1), 4.0, t0)]
+    topic = tmp_path / "topic"
+    for i, rows in enumerate([first, second]):
+        spark.createDataFrame(rows, MESSAGE_SCHEMA).coalesce(1).write.mode("append").parquet(str(topic))
+        src = read_topic_stream(spark, str(topic), max_files_per_trigger=1)
+        jobs.start_late_dedup(src, str(tmp_path / "out"), str(tmp_path / "ck"), delay="6 hours").awaitTermination()
+    got = sorted(r["PowerConsumption_Zone1"] for r in spark.read.parquet(str(tmp_path / "out")).collect())
+    # The repeat of 1.0 and of 2.0 collapse; 3.0 is a day behind the watermark and is dropped.
+    assert got == [1.0, 2.0, 4.0]
