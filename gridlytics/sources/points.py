@@ -16,7 +16,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridlytics.schema import POINT_KEY, POINTS_SCHEMA
+from gridlytics.schema import POINTS_SCHEMA
 
 STORE_COLUMNS = [f.name for f in POINTS_SCHEMA.fields]
 

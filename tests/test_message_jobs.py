@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gridlytics.plans import messages
-from tests.oracle import assert_same, duck_rows, spark_rows
+from tests.oracle import assert_same, duck_rows
 
 CASES = {
     "message_validation_report": (messages.message_validation_report, messages.MESSAGE_VALIDATION_REPORT_SQL),
