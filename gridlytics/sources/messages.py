@@ -105,10 +105,9 @@ def validation_problems(messages: DataFrame) -> DataFrame:
         padded = present & F.coalesce(is_padded(raw), F.lit(False))
         checks.append(F.when(padded, F.struct(F.lit("padded").alias("problem"), F.lit(field).alias("field"))))
     not_json = F.array(F.struct(F.lit("not_json").alias("problem"), F.lit("*").alias("field")))
-    found = F.when(F.col("_keys").isNull(), not_json).otherwise(F.filter(F.array(*checks), lambda s: s.isNotNull()))
-    return m.select("partition", "offset", F.explode(found).alias("p")).select(
-        "partition", "offset", "p.problem", "p.field"
-    )
+    found = F.when(F.col("_keys").isNull(), not_json).otherwise(F.array(*checks))
+    return (m.select("partition", "offset", F.explode(found).alias("p")).where(F.col("p").isNotNull())
+            .select("partition", "offset", "p.problem", "p.field"))
 
 
 def validation_report(messages: DataFrame) -> DataFrame:
