@@ -13,6 +13,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -125,8 +126,13 @@ def upsert_points(spark: SparkSession, store_path: str, batch: DataFrame, stagin
     if not touched:
         return []
     current = read_points(spark, store_path).where(F.col("date").isin(touched))
-    merged = merge_writes(current, batch)
-    _by_date(merged).write.mode("overwrite").partitionBy("date").parquet(staging_path)
+    # Range partitioning samples its input first; persisting the merged rows
+    # (memory, spilling to disk) keeps that sample from recomputing the merge.
+    merged = merge_writes(current, batch).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        _by_date(merged).write.mode("overwrite").partitionBy("date").parquet(staging_path)
+    finally:
+        merged.unpersist()
     staged = spark.read.parquet(staging_path).select(*STORE_COLUMNS)
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
