@@ -13,7 +13,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridlytics.operators.quantiles import _long, exact_quantiles
+from gridlytics.operators.quantiles import _long, quantiles_and_stats
 
 
 def _pair_stats(df: DataFrame, pairs: list[tuple[str, str]]) -> DataFrame:
@@ -66,7 +66,7 @@ def target_correlation(df: DataFrame, target: str, cols: Sequence[str]) -> DataF
 def box_stats(df: DataFrame, cols: Sequence[str], whis: float = 1.5) -> DataFrame:
     """Quartiles, whiskers at `whis` interquartile ranges and outlier counts per column."""
     spark = df.sparkSession
-    q = {(r["column"], r["p"]): r["value"] for r in exact_quantiles(df, cols, [0.25, 0.5, 0.75]).collect()}
+    _, q = quantiles_and_stats(df, cols, [0.25, 0.5, 0.75])
     fences = []
     for c in cols:
         q1, med, q3 = q[(c, 0.25)], q[(c, 0.5)], q[(c, 0.75)]
@@ -154,15 +154,13 @@ def auto_bins(n: int, rng: float, iqr: float) -> int:
 
 def histogram_auto(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Histogram of each column with an automatic bin count (see auto_bins)."""
-    q = {(r["column"], r["p"]): (r["n"], r["value"]) for r in exact_quantiles(df, cols, [0.25, 0.75]).collect()}
-    ranges = _column_ranges(df, cols)
+    summary, q = quantiles_and_stats(df, cols, [0.25, 0.75])
     bins = {}
     for c in cols:
-        if c not in ranges:
+        if not summary[c]["count"]:
             continue
-        n, mn, mx = ranges[c]
-        iqr = q[(c, 0.75)][1] - q[(c, 0.25)][1]
-        bins[c] = auto_bins(n, mx - mn, iqr)
+        iqr = q[(c, 0.75)] - q[(c, 0.25)]
+        bins[c] = auto_bins(summary[c]["count"], summary[c]["max"] - summary[c]["min"], iqr)
     return histogram(df, bins)
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from gridlytics.operators.quantiles import exact_quantiles
+from gridlytics.operators.quantiles import quantiles_and_stats
 
 _SQL_TYPES = {T.LongType: "bigint", T.IntegerType: "int", T.StringType: "string", T.DoubleType: "double",
               T.TimestampType: "timestamp", T.DateType: "date", T.BooleanType: "boolean"}
@@ -55,16 +55,17 @@ def describe_basic(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 
 
 def describe_quartiles(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """describe_basic plus exact, linearly interpolated q25, q50 and q75."""
-    basic = describe_basic(df, cols)
-    q = exact_quantiles(df, cols, [0.25, 0.5, 0.75])
-    wide = q.groupBy("column").agg(*[
-        F.first(F.when(F.col("p") == p, F.col("value")), ignorenulls=True).alias(name)
-        for p, name in [(0.25, "q25"), (0.5, "q50"), (0.75, "q75")]
-    ])
-    return basic.join(F.broadcast(wide), "column", "left").select(
-        "column", "count", "mean", "stddev", "min", "q25", "q50", "q75", "max"
-    )
+    """describe_basic plus exact, linearly interpolated q25, q50 and q75.
+
+    The statistics and the quartiles come from one cached pass and a few
+    bucket passes; the result has one row per column.
+    """
+    summary, q = quantiles_and_stats(df, cols, [0.25, 0.5, 0.75])
+    rows = [(c, summary[c]["count"], summary[c]["mean"], summary[c]["stddev"], summary[c]["min"],
+             q[(c, 0.25)], q[(c, 0.5)], q[(c, 0.75)], summary[c]["max"]) for c in cols]
+    return df.sparkSession.createDataFrame(
+        rows, "column string, count bigint, mean double, stddev double, min double, q25 double, q50 double, "
+              "q75 double, max double")
 
 
 def table_profile(df: DataFrame) -> DataFrame:

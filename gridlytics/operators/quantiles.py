@@ -91,19 +91,23 @@ def _values_at_ranks(spark: SparkSession, long: DataFrame, ranks: dict[tuple[str
     return result
 
 
-def exact_quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float]) -> DataFrame:
-    """Linearly interpolated quantiles of every column: (column, p, n, value).
+def quantiles_and_stats(df: DataFrame, cols: Sequence[str], probs: Sequence[float]
+                        ) -> tuple[dict[str, dict], dict[tuple[str, float], float | None]]:
+    """Per column n, mean, sample stddev, min and max, and the exact p-quantiles.
 
     With the n non-null values sorted v0..v(n-1), the p-quantile is the linear
-    interpolation at position p * (n - 1); null when n = 0. NaN counts as null.
+    interpolation at position p * (n - 1); None when n = 0. NaN counts as null.
+    The statistics come from the same first pass that bounds the search.
     """
     spark = df.sparkSession
     long = _long(df, cols).cache()
     try:
         srows = long.groupBy("column").agg(
-            F.count(F.lit(1)).alias("n"), F.min("v").alias("mn"), F.max("v").alias("mx")
-        ).collect()
+            F.count(F.lit(1)).alias("n"), F.min("v").alias("mn"), F.max("v").alias("mx"),
+            F.avg("v").alias("mean"), F.stddev_samp("v").alias("sd")).collect()
         stats = {r["column"]: (r["n"], r["mn"], r["mx"]) for r in srows}
+        summary = {r["column"]: {"count": r["n"], "mean": r["mean"], "stddev": r["sd"], "min": r["mn"],
+                                 "max": r["mx"]} for r in srows}
         targets: dict[tuple[str, int], None] = {}
         for c in cols:
             if c not in stats:
@@ -117,16 +121,25 @@ def exact_quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float])
         found = _values_at_ranks(spark, long, targets, stats)
     finally:
         long.unpersist()
-    out = []
+    values: dict[tuple[str, float], float | None] = {}
     for c in cols:
         for p in probs:
             if c not in stats:
-                out.append((c, float(p), 0, None))
+                values[(c, float(p))] = None
                 continue
             n = stats[c][0]
             h = p * (n - 1)
             k = int(math.floor(h))
             lo = found[(c, k)]
             hi = found.get((c, k + 1), lo)
-            out.append((c, float(p), n, lo + (h - k) * (hi - lo)))
-    return spark.createDataFrame(out, "column string, p double, n bigint, value double")
+            values[(c, float(p))] = lo + (h - k) * (hi - lo)
+    for c in cols:
+        summary.setdefault(c, {"count": 0, "mean": None, "stddev": None, "min": None, "max": None})
+    return summary, values
+
+
+def exact_quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float]) -> DataFrame:
+    """Linearly interpolated quantiles of every column: (column, p, n, value)."""
+    summary, values = quantiles_and_stats(df, cols, probs)
+    rows = [(c, float(p), summary[c]["count"], values[(c, float(p))]) for c in cols for p in probs]
+    return df.sparkSession.createDataFrame(rows, "column string, p double, n bigint, value double")

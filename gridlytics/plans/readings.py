@@ -206,6 +206,30 @@ def histogram(spark: SparkSession, folder: str) -> DataFrame:
     return distribution.histogram(r, {**{c: 10 for c in MEASURES}, "zones_avg": 15})
 
 
+def _histogram_sql(bins: dict[str, int]) -> str:
+    ctes, parts = [], []
+    for i, (c, b) in enumerate(bins.items()):
+        v = "v"
+        k0 = f"least(greatest(floor(({v} - mn) / w), 0) + 1, {b})"
+        bin_expr = (f"CASE WHEN mx = mn THEN 1 WHEN {k0} > 1 AND {v} < mn + ({k0} - 1) * w THEN {k0} - 1 "
+                    f"WHEN {k0} < {b} AND {v} >= mn + {k0} * w THEN {k0} + 1 ELSE {k0} END")
+        ctes.append(f"v{i} AS (SELECT {c} AS v FROM vals WHERE {c} IS NOT NULL), "
+                    f"s{i} AS (SELECT min(v) AS mn, max(v) AS mx, (max(v) - min(v)) / {b} AS w FROM v{i}), "
+                    f"c{i} AS (SELECT CAST({bin_expr} AS INT) AS bin, count(*) AS n FROM v{i}, s{i} GROUP BY 1), "
+                    f"g{i} AS (SELECT '{c}' AS \"column\", CAST(k AS INT) AS bin, mn + (k - 1) * w AS lower, "
+                    f"mn + k * w AS upper FROM s{i}, range(1, {b + 1}) t(k) WHERE mn IS NOT NULL)")
+        parts.append(f"SELECT g{i}.*, CAST(coalesce(c{i}.n, 0) AS BIGINT) AS count FROM g{i} "
+                     f"LEFT JOIN c{i} USING (bin)")
+    zavg = ("(coalesce(PowerConsumption_Zone1, 0) + coalesce(PowerConsumption_Zone2, 0) "
+            "+ coalesce(PowerConsumption_Zone3, 0)) / nullif((PowerConsumption_Zone1 IS NOT NULL)::INT "
+            "+ (PowerConsumption_Zone2 IS NOT NULL)::INT + (PowerConsumption_Zone3 IS NOT NULL)::INT, 0)")
+    return ("WITH" + READINGS_SQL_VIEW + f", vals AS (SELECT *, {zavg} AS zones_avg FROM typed), "
+            + ", ".join(ctes) + "\n" + "\nUNION ALL\n".join(parts))
+
+
+HISTOGRAM_SQL = _histogram_sql({**{c: 10 for c in MEASURES}, "zones_avg": 15})
+
+
 def histogram_auto(spark: SparkSession, folder: str) -> DataFrame:
     """Histogram of each zone load with the bin count chosen from the data."""
     return distribution.histogram_auto(readings(spark, folder), ZONES)
