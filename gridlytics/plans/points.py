@@ -373,6 +373,23 @@ def histogram_stacked(spark: SparkSession, folder: str, bins: int = 30) -> DataF
         "field", "bin", "lower", "upper", F.coalesce(F.col("count"), F.lit(0)).cast("bigint").alias("count"))
 
 
+# The first guess of a weekly mean's bin (1..30); the statement below corrects it by the bin edges.
+_BIN30 = "least(greatest(floor((v - mn) / w), 0) + 1, 30)"
+
+HISTOGRAM_STACKED_SQL = "WITH" + CURRENT_POINTS_SQL_VIEW + f""", wk AS (
+  SELECT meter_id, field, epoch(ts)::BIGINT // 604800 AS wi, avg(value) AS v FROM cur
+  WHERE measurement = '{RAW_MEASUREMENT}' AND field IN ('DiffuseFlows', 'GeneralDiffuseFlows') GROUP BY 1, 2, 3),
+s AS (SELECT min(v) AS mn, max(v) AS mx, (max(v) - min(v)) / 30 AS w FROM wk),
+c AS (SELECT field, CAST(CASE WHEN mx = mn THEN 1 WHEN {_BIN30} > 1 AND v < mn + ({_BIN30} - 1) * w THEN {_BIN30} - 1
+                  WHEN {_BIN30} < 30 AND v >= mn + {_BIN30} * w THEN {_BIN30} + 1 ELSE {_BIN30} END AS INT) AS bin,
+             count(*) AS n
+      FROM wk, s GROUP BY 1, 2),
+g AS (SELECT f.field, CAST(k AS INT) AS bin, mn + (k - 1) * w AS lower, mn + k * w AS upper
+      FROM s, range(1, 31) r(k), (VALUES ('DiffuseFlows'), ('GeneralDiffuseFlows')) f(field) WHERE mn IS NOT NULL)
+SELECT g.field, g.bin, g.lower, g.upper, CAST(coalesce(c.n, 0) AS BIGINT) AS count FROM g LEFT JOIN c USING (field, bin)
+"""
+
+
 def points_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Merges the batch of writes into a copy of the store, in place, and returns its points.
 

@@ -240,6 +240,16 @@ def density(spark: SparkSession, folder: str) -> DataFrame:
     return distribution.density(readings(spark, folder), "Temperature")
 
 
+DENSITY_SQL = "WITH" + READINGS_SQL_VIEW + """, v AS (SELECT Temperature AS t FROM typed WHERE Temperature IS NOT NULL),
+s AS (SELECT count(*) AS n, stddev_samp(t) AS sd, min(t) AS mn, max(t) AS mx FROM v),
+p AS (SELECT n, mn, mx, sd * pow(n, -0.2) AS h, (mx - mn) / 10 AS w, (mx - mn) / 199 AS step FROM s
+      WHERE n >= 2 AND sd > 0),
+g AS (SELECT CAST(k AS INT) AS k, mn + k * step AS x, n, h, w FROM p, range(0, 200) r(k))
+SELECT g.k, g.x, n * w / (n * h) / sqrt(2 * pi()) * sum(exp(-((g.x - v.t) / h) * ((g.x - v.t) / h) / 2)) AS y
+FROM g, v GROUP BY g.k, g.x, n, w, h
+"""
+
+
 def mean_by_x(spark: SparkSession, folder: str) -> DataFrame:
     """Mean temperature per distinct wind speed with a 95% normal interval."""
     return distribution.mean_by_x(readings(spark, folder), "WindSpeed", "Temperature")
