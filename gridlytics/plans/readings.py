@@ -235,6 +235,31 @@ def histogram_auto(spark: SparkSession, folder: str) -> DataFrame:
     return distribution.histogram_auto(readings(spark, folder), ZONES)
 
 
+def _histogram_auto_sql() -> str:
+    ctes, parts = [], []
+    for i, c in enumerate(ZONES):
+        k0 = "least(greatest(floor((v - mn) / w), 0) + 1, b)"
+        bin_expr = (f"CASE WHEN mx = mn THEN 1 WHEN {k0} > 1 AND v < mn + ({k0} - 1) * w THEN {k0} - 1 "
+                    f"WHEN {k0} < b AND v >= mn + {k0} * w THEN {k0} + 1 ELSE {k0} END")
+        ctes.append(
+            f"v{i} AS (SELECT {c} AS v FROM typed WHERE {c} IS NOT NULL), "
+            f"q{i} AS (SELECT count(*) AS n, min(v) AS mn, max(v) AS mx, "
+            f"quantile_cont(v, 0.75) - quantile_cont(v, 0.25) AS iqr FROM v{i}), "
+            f"h{i} AS (SELECT *, CASE WHEN iqr > 0 THEN least((mx - mn) / (log2(n) + 1), "
+            f"2 * iqr * pow(n, -1.0 / 3)) ELSE (mx - mn) / (log2(n) + 1) END AS h FROM q{i} WHERE n > 0), "
+            f"s{i} AS (SELECT mn, mx, CAST(CASE WHEN mx = mn THEN 1 ELSE greatest(1, ceil((mx - mn) / h)) END AS INT)"
+            f" AS b FROM h{i}), "
+            f"p{i} AS (SELECT mn, mx, b, (mx - mn) / b AS w FROM s{i}), "
+            f"c{i} AS (SELECT CAST({bin_expr} AS INT) AS bin, count(*) AS n FROM v{i}, p{i} GROUP BY 1), "
+            f"g{i} AS (SELECT '{c}' AS \"column\", CAST(k AS INT) AS bin, mn + (k - 1) * w AS lower, "
+            f"mn + k * w AS upper FROM p{i}, range(1, 100000) r(k) WHERE k <= b)")
+        parts.append(f"SELECT g{i}.*, CAST(coalesce(c{i}.n, 0) AS BIGINT) AS count FROM g{i} LEFT JOIN c{i} USING (bin)")
+    return "WITH" + READINGS_SQL_VIEW + ", " + ", ".join(ctes) + "\n" + "\nUNION ALL\n".join(parts)
+
+
+HISTOGRAM_AUTO_SQL = _histogram_auto_sql()
+
+
 def density(spark: SparkSession, folder: str) -> DataFrame:
     """Gaussian kernel density of temperature on 200 points, scaled to a 10-bin histogram."""
     return distribution.density(readings(spark, folder), "Temperature")
