@@ -111,6 +111,13 @@ def table_profile(spark: SparkSession, folder: str) -> DataFrame:
     return profile.table_profile(meter_readings(spark, folder))
 
 
+TABLE_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"SELECT CAST({i + 1} AS INT) AS position, '{c}' AS \"column\", '{t}' AS type, count(*) AS rows, "
+    f"count({c}) AS non_null FROM meter_readings"
+    for i, (c, t) in enumerate([("meter_id", "bigint"), ("site", "string"), ("Datetime", "string")]
+                               + [(m, "double") for m in MEASURES]))
+
+
 def null_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Nulls and null percentage of every export column (NaN counts as null)."""
     return profile.null_profile(meter_readings(spark, folder))
