@@ -180,6 +180,20 @@ def latest_in_log(log: DataFrame, keys: list[str]) -> DataFrame:
         *keys, *[F.col(f"_r.{c}").alias(c) for c in cols])
 
 
+def compact_update_log(spark, log_path: str, keys: list[str], out_path: str, up_to_batch: int | None = None) -> int:
+    """Folds the batches of an update log into one table of current rows.
+
+    Writes the latest row per key (batches up to ``up_to_batch``, default all)
+    to ``out_path`` with the id of the last batch folded, so readers can take
+    the snapshot together with later batches. Returns that batch id.
+    """
+    log = spark.read.parquet(log_path)
+    top = log.agg(F.max("batch_id")).collect()[0][0] if up_to_batch is None else up_to_batch
+    current = latest_in_log(log.where(F.col("batch_id") <= top), keys)
+    current.withColumn("batch_id", F.lit(top)).write.mode("overwrite").parquet(out_path)
+    return top
+
+
 def temperature_counts(decoded: DataFrame) -> DataFrame:
     """Per temperature value, the number of messages with a zone average."""
     return decoded.groupBy("Temperature").agg(F.count(zones_avg()).alias("summaries"))

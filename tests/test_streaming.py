@@ -111,3 +111,14 @@ def test_watermark_dedup_drops_repeats_and_late_messages(spark, tmp_path):
     got = sorted(r["PowerConsumption_Zone1"] for r in spark.read.parquet(str(tmp_path / "out")).collect())
     # The repeat of 1.0 and of 2.0 collapse; 3.0 is a day behind the watermark and is dropped.
     assert got == [1.0, 2.0, 4.0]
+
+
+def test_compacted_update_log_gives_the_same_result(spark, landing, tmp_path):
+    base, msgs = _run_twice(spark, landing, jobs.start_temperature_counts, "tcompact")
+    log = spark.read.parquet(f"{base}/out")
+    last = jobs.compact_update_log(spark, f"{base}/out", ["Temperature"], str(tmp_path / "snapshot"))
+    snap = spark.read.parquet(str(tmp_path / "snapshot"))
+    assert last == log.agg(F.max("batch_id")).collect()[0][0]
+    got = jobs.latest_in_log(snap, ["Temperature"]).toPandas()
+    want = jobs.latest_in_log(log, ["Temperature"]).toPandas()
+    assert normalise(got) == normalise(want[got.columns])
