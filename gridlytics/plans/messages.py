@@ -139,7 +139,10 @@ PROCESSED_DOCUMENTS_INGEST_SQL = STREAM_ENRICH_SQL
 
 def raw_documents_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Stores every raw JSON message unchanged as a document; returns the collection."""
-    base = _stream(spark, folder, "raw-documents", jobs.start_raw_documents)
+    def start(src: DataFrame, out: str, ck: str) -> StreamingQuery:
+        jobs.start_quarantine(src, out + "-quarantine", ck + "-quarantine").awaitTermination()
+        return jobs.start_raw_documents(src, out, ck)
+    base = _stream(spark, folder, "raw-documents", start)
     return spark.read.schema("partition int, offset bigint, document string").json(f"{base}/out")
 
 
