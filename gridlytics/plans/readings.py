@@ -23,6 +23,7 @@ from gridlytics.operators.timeseries import resample
 from gridlytics.plans.common import READINGS_SQL_VIEW, meter_readings, readings
 from gridlytics.schema import MEASURES, TYPED_READINGS_COLUMNS, ZONES
 from gridlytics.session import run_dir
+from gridlytics.sources.points import as_timestamp
 from gridlytics.sources.readings import (
     distinct_readings,
     load_readings,
@@ -344,9 +345,9 @@ def time_slice(spark: SparkSession, folder: str, first: str | None = "2017-08",
     """Readings from the start of `first` to the end of `last`, both inclusive."""
     r = readings(spark, folder).where(F.col("ts").isNotNull())
     if first:
-        r = r.where(F.col("ts") >= F.lit(label_bounds(first)[0]).cast("timestamp_ntz").cast("timestamp"))
+        r = r.where(F.col("ts") >= as_timestamp(label_bounds(first)[0]))
     if last:
-        r = r.where(F.col("ts") < F.lit(label_bounds(last)[1]).cast("timestamp_ntz").cast("timestamp"))
+        r = r.where(F.col("ts") < as_timestamp(label_bounds(last)[1]))
     return r
 
 

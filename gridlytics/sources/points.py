@@ -31,6 +31,10 @@ def as_timestamp(t: str | datetime | Column) -> Column:
     """A literal or column as a timestamp (text is read as UTC)."""
     if isinstance(t, Column):
         return t
+    if isinstance(t, datetime):
+        # Text is read in the session zone (UTC); a datetime object would be
+        # read in the Python process's local zone instead.
+        t = t.strftime("%Y-%m-%d %H:%M:%S.%f")
     return F.lit(t).cast("timestamp")
 
 
