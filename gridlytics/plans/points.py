@@ -422,7 +422,16 @@ def points_export(spark: SparkSession, folder: str) -> DataFrame:
     """Writes the current points as line-protocol text and returns the lines."""
     out = run_dir(spark, "line-protocol")
     lines = line_protocol(current_points(power_points(spark, folder)))
-    lines.write.mode("overwrite").parquet(f"{out}/lines")
-    written = spark.read.parquet(f"{out}/lines")
-    written.select("line").write.mode("overwrite").text(f"{out}/text")
-    return written
+    lines.select("line").write.mode("overwrite").text(out)
+    return read_line_protocol(spark, out)
+
+
+def read_line_protocol(spark: SparkSession, path: str) -> DataFrame:
+    """Line-protocol text files as (measurement, meter_id, ts, line)."""
+    text = spark.read.text(path).select(F.col("value").alias("line"))
+    nanos = F.element_at(F.split("line", " "), -1).cast("bigint")
+    return text.select(
+        F.substring_index("line", ",", 1).alias("measurement"),
+        F.regexp_extract("line", r",meter_id=([0-9]+) ", 1).cast("bigint").alias("meter_id"),
+        F.timestamp_micros(F.floor(nanos / 1000).cast("bigint")).alias("ts"),
+        "line")

@@ -46,3 +46,11 @@ def test_line_protocol_reads_back_to_current_points(spark, small):
     want = {(c["measurement"], c["meter_id"], c["field"],
              int(round(c["ts"].timestamp() * 1_000_000)), c["value"]) for c in cur}
     assert back == want
+
+
+def test_export_columns_match_the_lines_built(spark, small):
+    from gridlytics.sources.points import line_protocol
+    got = points.points_export(spark, small).toPandas()
+    want = line_protocol(current_points(points.power_points(spark, small))).toPandas()
+    key = lambda d: sorted(zip(d["measurement"], d["meter_id"], d["ts"], d["line"]))
+    assert key(got) == key(want)
