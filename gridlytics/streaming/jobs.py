@@ -11,9 +11,11 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from gridlytics.functions.enrich import diffuse_class, zones_avg
+from gridlytics.functions.parsing import meter_text, reading_time
 from gridlytics.operators.sketches import cms_cell
 from gridlytics.schema import (
     MEASURES,
+    MESSAGE_VALUE_SCHEMA,
     PROCESSED_FIELDS,
     PROCESSED_MEASUREMENT,
     RAW_MEASUREMENT,
@@ -102,11 +104,16 @@ def arrival_order() -> F.Column:
 
 
 def unusable_messages(messages: DataFrame) -> DataFrame:
-    """Messages that write no point: not a JSON object, or without a meter or a readable time."""
-    decoded = decode_messages(messages, keep=("partition", "offset"))
-    keyless = decoded.where(F.col("Meter").isNull() | F.col("ts").isNull()).select("partition", "offset")
-    bad = messages.join(keyless, ["partition", "offset"], "left_semi").withColumn("problem", F.lit("no_meter_or_time"))
-    return quarantined_messages(messages).withColumn("problem", F.lit("not_json")).unionByName(bad)
+    """Messages that write no point, whole, with the reason: 'not_json' when the
+    value is not a JSON object, 'no_meter_or_time' when the meter or the time
+    does not read. One projection, no join."""
+    text = value_text()
+    keys = F.json_object_keys(text)
+    v = F.from_json(text, MESSAGE_VALUE_SCHEMA)
+    problem = (F.when(keys.isNull(), F.lit("not_json"))
+               .when(meter_text(v["Meter"]).isNull() | reading_time(v["Datetime"]).isNull(),
+                     F.lit("no_meter_or_time")))
+    return messages.withColumn("problem", problem).where(F.col("problem").isNotNull())
 
 
 def start_raw_points(messages: DataFrame, log_path: str, checkpoint: str,
@@ -119,11 +126,15 @@ def start_raw_points(messages: DataFrame, log_path: str, checkpoint: str,
     Messages that write no point go to ``quarantine_path`` when given.
     """
     def write(df: DataFrame, batch_id: int) -> None:
-        if quarantine_path:
-            unusable_messages(df).write.mode("overwrite").parquet(_batch_folder(quarantine_path, batch_id))
-        pts = to_points(decode_messages(df), RAW_MEASUREMENT, MEASURES, order=ARRIVAL)
-        pts = pts.withColumn("date", F.to_date("ts"))
-        _log_writer(log_path, ["measurement", "date"])(pts, batch_id)
+        df = df.persist()
+        try:
+            if quarantine_path:
+                unusable_messages(df).write.mode("overwrite").parquet(_batch_folder(quarantine_path, batch_id))
+            pts = to_points(decode_messages(df), RAW_MEASUREMENT, MEASURES, order=ARRIVAL)
+            pts = pts.withColumn("date", F.to_date("ts"))
+            _log_writer(log_path, ["measurement", "date"])(pts, batch_id)
+        finally:
+            df.unpersist()
     return _writer(messages, checkpoint, trigger).foreachBatch(write).start()
 
 
@@ -144,13 +155,17 @@ def start_processed_points(messages: DataFrame, log_path: str, checkpoint: str,
     later row win gives, however the messages are cut into micro-batches.
     """
     def write(df: DataFrame, batch_id: int) -> None:
-        if quarantine_path:
-            unusable_messages(df).write.mode("overwrite").parquet(_batch_folder(quarantine_path, batch_id))
-        rows = enrich(decode_messages(df)).withColumn("payload", payload_id())
-        rows = rows.withColumn("Humidity_Classification", F.col("Humidity_Classification").cast("double"))
-        pts = to_points(rows, PROCESSED_MEASUREMENT, PROCESSED_FIELDS, order=ARRIVAL + ["payload"])
-        pts = pts.withColumn("date", F.to_date("ts"))
-        _log_writer(log_path, ["measurement", "date"])(pts, batch_id)
+        df = df.persist()
+        try:
+            if quarantine_path:
+                unusable_messages(df).write.mode("overwrite").parquet(_batch_folder(quarantine_path, batch_id))
+            rows = enrich(decode_messages(df)).withColumn("payload", payload_id())
+            rows = rows.withColumn("Humidity_Classification", F.col("Humidity_Classification").cast("double"))
+            pts = to_points(rows, PROCESSED_MEASUREMENT, PROCESSED_FIELDS, order=ARRIVAL + ["payload"])
+            pts = pts.withColumn("date", F.to_date("ts"))
+            _log_writer(log_path, ["measurement", "date"])(pts, batch_id)
+        finally:
+            df.unpersist()
     return _writer(messages, checkpoint, trigger).foreachBatch(write).start()
 
 
