@@ -45,7 +45,11 @@ def shared_dir(spark: SparkSession) -> str:
     without one gets its own fresh folder; a cluster must name a shared folder.
     """
     sc = spark.sparkContext
-    found = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    found = sc.getCheckpointDir()
+    if not found and spark.conf.get("spark.checkpoint.dir", None):
+        # Named in the session settings only: register it so DataFrame.checkpoint() can use it.
+        sc.setCheckpointDir(spark.conf.get("spark.checkpoint.dir"))
+        found = sc.getCheckpointDir()
     if not found:
         if not sc.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")

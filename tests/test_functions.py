@@ -60,3 +60,11 @@ def test_first_export_row_enrichment(spark):
     assert (r["h"], r["w"], r["d"]) == (2, 1, "low")
     assert abs(r["z"] - 23475.17848) < 1e-5
     assert abs(r["f"] - 43.8062) < 1e-9
+
+
+def test_shared_dir_is_the_session_checkpoint_folder(spark):
+    from gridlytics.session import run_dir, shared_dir
+    base = shared_dir(spark)
+    assert base == spark.sparkContext.getCheckpointDir().rstrip("/")
+    a, b = run_dir(spark, "job"), run_dir(spark, "job")
+    assert a != b and a.startswith(base + "/job-")
