@@ -36,41 +36,43 @@ def stack_series(current: DataFrame, key: str = "meter_id") -> DataFrame:
         F.when(total != 0, F.lit(100.0) * stacked / total).alias("stacked_pct"))
 
 
-def state_runs(current: DataFrame, key: str = "meter_id") -> DataFrame:
+def state_runs(current: DataFrame, key: str | Sequence[str] = "meter_id") -> DataFrame:
     """Maximal runs of equal consecutive values per key in time order.
 
     start and last are the times of a run's first and last points, end the
-    time of the next run's first point (null for the final run).
+    time of the next run's first point (null for the final run). ``key`` is one
+    column or several (for example meter and field).
 
     One window pass over (key, UTC day) finds run starts and next times inside
     each day; a per-(key, day) table of edge values, carried across days by a
     small window over days, fixes each day's first row and numbers the runs.
     """
+    keys = [key] if isinstance(key, str) else list(key)
     b = "_day"
-    pts = current.select(key, "ts", "value").withColumn(b, day_bucket())
-    w = Window.partitionBy(key, b).orderBy("ts")
+    pts = current.select(*keys, "ts", "value").withColumn(b, day_bucket())
+    w = Window.partitionBy(*keys, b).orderBy("ts")
     inner_start = (F.col("_rn") > 1) & (F.col("_lag") != F.col("value"))
     pts = (pts.withColumn("_rn", F.row_number().over(w))
            .withColumn("_lag", F.lag("value").over(w))
            .withColumn("_lead_ts", F.lead("ts").over(w))
            .withColumn("_inner", inner_start.cast("long")))
     pts = pts.withColumn("_cum", F.sum("_inner").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    days = pts.groupBy(key, b).agg(
+    days = pts.groupBy(*keys, b).agg(
         F.min_by("value", "ts").alias("_first_v"), F.max_by("value", "ts").alias("_last_v"),
         F.min("ts").alias("_first_ts"), F.sum("_inner").alias("_inner_starts"))
-    wd = Window.partitionBy(key).orderBy(b)
+    wd = Window.partitionBy(*keys).orderBy(b)
     prev_last = F.lag("_last_v").over(wd)
     days = days.withColumn("_first_start", (prev_last.isNull() | (prev_last != F.col("_first_v"))).cast("long"))
     days = days.withColumn("_next_first_ts", F.lead("_first_ts").over(wd)).withColumn(
         "_before", F.coalesce(F.sum(F.col("_first_start") + F.col("_inner_starts")).over(
             wd.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-    joined = pts.join(days.select(key, b, "_first_start", "_next_first_ts", "_before"), [key, b])
+    joined = pts.join(days.select(*keys, b, "_first_start", "_next_first_ts", "_before"), [*keys, b])
     run = F.col("_before") + F.col("_first_start") + F.col("_cum")
     nxt = F.coalesce(F.col("_lead_ts"), F.col("_next_first_ts"))
-    runs = joined.groupBy(key, run.alias("_run")).agg(
+    runs = joined.groupBy(*keys, run.alias("_run")).agg(
         F.min("ts").alias("start"), F.max("ts").alias("last"), F.max_by(nxt, F.col("ts")).alias("end"),
         F.first("value").alias("value"), F.count(F.lit(1)).alias("points"))
-    return runs.select(key, "start", "last", "end", "value", "points")
+    return runs.select(*keys, "start", "last", "end", "value", "points")
 
 
 def candles(current: DataFrame, every: str = "1 hour", key: str = "meter_id") -> DataFrame:
