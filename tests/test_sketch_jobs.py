@@ -74,3 +74,12 @@ def test_cms_jobs_laws(spark, medium):
     assert all(r["estimate"] >= r["true_count"] for r in est)
     close = sum(r["estimate"] - r["true_count"] <= 0.00272 * n for r in est)
     assert close >= 0.99 * len(est)
+
+
+def test_percentile_over_an_inclusive_date_range(spark, medium):
+    row = readings.zone2_percentile(spark, medium, first_date="2017-06-01", last_date="2017-08-31").collect()[0]
+    pdf = _zone2(spark, medium).select("ts", "PowerConsumption_Zone2").toPandas()
+    day = pdf["ts"].dt.date
+    vals = pdf.loc[(day >= dt.date(2017, 6, 1)) & (day <= dt.date(2017, 8, 31)), "PowerConsumption_Zone2"]
+    assert row["n"] == len(vals)
+    assert row["p95"] == pytest.approx(float(np.percentile(vals.to_numpy(), 95)), rel=1e-12)
