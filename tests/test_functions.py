@@ -68,3 +68,21 @@ def test_shared_dir_is_the_session_checkpoint_folder(spark):
     assert base == spark.sparkContext.getCheckpointDir().rstrip("/")
     a, b = run_dir(spark, "job"), run_dir(spark, "job")
     assert a != b and a.startswith(base + "/job-")
+
+
+def test_time_label_bounds():
+    import datetime as dt
+    from gridlytics.plans.readings import label_bounds
+    assert label_bounds("2017") == (dt.datetime(2017, 1, 1), dt.datetime(2018, 1, 1))
+    assert label_bounds("2017-12") == (dt.datetime(2017, 12, 1), dt.datetime(2018, 1, 1))
+    assert label_bounds("2017-09-15") == (dt.datetime(2017, 9, 15), dt.datetime(2017, 9, 16))
+    assert label_bounds("2017-09-15 13:40") == (dt.datetime(2017, 9, 15, 13, 40), dt.datetime(2017, 9, 15, 13, 41))
+
+
+def test_time_slice_open_ends(spark, small):
+    from pyspark.sql import functions as F
+    from gridlytics.plans import readings
+    everything = readings.readings(spark, small).where(F.col("ts").isNotNull()).count()
+    assert readings.time_slice(spark, small, first=None, last=None).count() == everything
+    late = readings.time_slice(spark, small, first="2018", last=None)
+    assert late.where(F.col("ts") < F.lit("2018-01-01 00:00:00").cast("timestamp")).count() == 0
