@@ -153,6 +153,7 @@ def test_drop_last_with_many_copies_matches_pandas(spark, tmp_path):
     from gridlytics.plans import readings as jobs
     from gridlytics.schema import METER_READINGS_SCHEMA
     rng = random.Random(9)
+    # Made-up export rows for the test: two meters, one row repeated 40 times, one meter with 3 rows.
     rows = []
     for m in (1, 2):
         for i in range(30):
