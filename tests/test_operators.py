@@ -171,3 +171,20 @@ def test_drop_last_with_many_copies_matches_pandas(spark, tmp_path):
     want = pdf.sort_values(["meter_id"] + order).groupby("meter_id", group_keys=False).apply(lambda g: g.iloc[:-5])
     key = lambda d: sorted(zip(d["meter_id"], d["ts"], d["Temperature"]))
     assert key(got) == key(want)
+
+
+def test_single_row_cluster_has_zero_silhouette(spark):
+    from gridlytics.operators.models import silhouette
+    df = spark.createDataFrame([(0, 0.0), (0, 1.0), (1, 10.0)], "cluster int, a double")
+    got = {r["cluster"]: (r["rows"], r["silhouette"]) for r in silhouette(df, ["a"]).collect()}
+    assert got[1] == (1, 0.0)
+    assert got[-1][0] == 3
+
+
+def test_top_groups_with_no_group_columns_pool_everything(spark):
+    from gridlytics.operators.panels import highest_average
+    df = spark.createDataFrame([("s1", "f", 1.0), ("s2", "g", 3.0)], "site string, field string, value double")
+    rows = highest_average(df, [], 10).collect()
+    assert [(r["mean"], r["rank"]) for r in rows] == [(2.0, 1)]
+    ranked = highest_average(df, ["site", "field"], 1).collect()
+    assert [(r["site"], r["rank"]) for r in ranked] == [("s2", 1)]
