@@ -20,9 +20,12 @@ _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
 def words(text: Column) -> Column:
-    """Lower-cased words: runs of digits, letters and anything beyond ASCII. Null has none."""
-    split = F.split(F.translate(F.coalesce(text, F.lit("")), _UPPER, _LOWER), r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+")
-    return F.array_remove(split, "")
+    """Words as written: runs of digits, letters and anything beyond ASCII. Null has none."""
+    return F.array_remove(F.split(F.coalesce(text, F.lit("")), r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"), "")
+
+
+def _ascii_lower(text: Column) -> Column:
+    return F.translate(text, _UPPER, _LOWER)
 
 
 def _runs(found: Column, length: int, item) -> Column:
@@ -31,12 +34,13 @@ def _runs(found: Column, length: int, item) -> Column:
 
 
 def _shingles(found: Column, length: int) -> Column:
+    """Hashed runs of ``length`` words with their places."""
     return _runs(found, length, lambda i: F.struct(i.alias("at"), F.xxhash64(*[F.get(found, i + j) for j in range(length)]).alias("token")))
 
 
 def benchmark_windows(items: DataFrame, length: int = WINDOW) -> DataFrame:
     """``(item_id, window, id)``: every run of ``length`` words of each item; a shorter item is one window."""
-    cut = let(words(F.col("text")), lambda w: F.coalesce(
+    cut = let(words(_ascii_lower(F.col("text"))), lambda w: F.coalesce(
         _runs(w, length, lambda i: F.slice(w, i + 1, length)), F.when(F.size(w) > 0, F.array(w))))
     return items.select("item_id", F.explode(cut).alias("window")).distinct().withColumn("id", F.xxhash64("window"))
 
@@ -60,13 +64,15 @@ def find_contamination(docs: DataFrame, items: DataFrame, window: int = WINDOW)
     windows = saved(benchmark_windows(items, window), "windows")
     distinct = windows.dropDuplicates(["id"]).select("id", "window")
     sizes = [r[0] for r in distinct.select(F.least(F.size("window"), F.lit(SHINGLE))).distinct().collect()]  # at most 3 numbers
-    own = F.coalesce(*[F.when(F.least(F.size("window"), F.lit(SHINGLE)) == k, _shingles(F.col("window"), k)) for k in sizes],
+    # Shingles compare in Spark's own lower case, which is quick; texts that are equal in
+    # ASCII lower case are equal in it, so none is missed, and the words decide afterwards.
+    own = F.coalesce(*[F.when(F.size("window") >= k if k == SHINGLE else F.size("window") == k, _shingles(F.col("folded"), k)) for k in sizes],
                      F.array().cast("array<struct<at:int,token:bigint>>"))
-    parts = saved(distinct.select("id", "window", F.inline(own)), "window-shingles")
+    parts = saved(distinct.withColumn("folded", F.transform("window", F.lower)).select("id", "window", F.inline(own)), "window-shingles")
     tokens = parts.select("token").distinct()
     if tokens.count() <= BROADCAST_ROWS:
         tokens = F.broadcast(tokens)
-    found = let(words(F.col("text")), lambda w: F.concat(*[F.coalesce(_shingles(w, k), F.array().cast("array<struct<at:int,token:bigint>>"))
+    found = let(words(F.lower("text")), lambda w: F.concat(*[F.coalesce(_shingles(w, k), F.array().cast("array<struct<at:int,token:bigint>>"))
                                                           for k in sizes or [SHINGLE]]))
     places = saved(docs.select("doc_id", "mark", F.inline(found)).join(tokens, "token"), "places")
 
@@ -86,7 +92,9 @@ def find_contamination(docs: DataFrame, items: DataFrame, window: int = WINDOW)
             F.size(w).cast("long").alias("n_words"), F.array_sort(F.array_distinct(inside(h))).alias("hits"),
             F.array_distinct(F.transform(h, lambda c: c["id"])).alias("ids")))
 
-    judged = saved(_by_document(docs, candidates).select("doc_id", "mark", let(words(F.col("text")), judge).alias("j"))
+    folded = F.when(F.col("candidates").isNull(), F.col("text")).otherwise(_ascii_lower(F.col("text")))
+    judged = saved(_by_document(docs, candidates)
+                   .select("doc_id", "mark", let(words(folded), judge).alias("j"))
                    .select("doc_id", "mark", "j.*"), "judged")
     named = (judged.select("doc_id", "mark", F.explode("ids").alias("id")).distinct().join(windows.select("id", "item_id"), "id")
              .groupBy("doc_id", "mark").agg(F.array_sort(F.collect_set(F.col("item_id").cast("string"))).alias("items")))
