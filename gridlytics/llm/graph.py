@@ -16,7 +16,8 @@ def _hang_on_least(links: DataFrame, both_ways: bool) -> DataFrame:
     """
     if both_ways:
         links = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    least = links.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("least"))
+    # Written, so that both sides of the join are plain shuffles and a node with very many links is split.
+    least = saved(links.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("least")), "least")
     joined = links.join(least, "a")
     if both_ways:
         moved = joined.where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b"))

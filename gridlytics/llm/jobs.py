@@ -15,6 +15,7 @@ from gridlytics.llm.language import identify_language, train_language_model
 from gridlytics.llm.packing import pack_pieces, token_pieces
 from gridlytics.llm.quality import score_quality, train_quality_model
 from gridlytics.llm.shards import contiguous_shards
+from gridlytics.llm.similar import similar_documents
 from gridlytics.llm.tables import read_table, saved
 from gridlytics.llm.urls import Rule, judge_urls
 from gridlytics.llm.warc import base32_sha1, read_archive, write_archive
@@ -95,3 +96,8 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     return found.select(
         "doc_id", "n_words", F.size("hits").cast("long").alias("n_hit"), F.size("items").cast("long").alias("n_items"),
         F.sha2(F.concat_ws(",", "items").cast("binary"), 256).alias("items_sha256"), (F.size("hits") > 0).alias("contaminated"))
+
+
+def similar_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Component of every document under links of 85 % common four-word shingles."""
+    return similar_documents(read_table(spark, folder, "documents"), words=4, percent=85)
