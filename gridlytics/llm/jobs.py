@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from gridlytics.llm.decontaminate import find_contamination
 from gridlytics.llm.language import identify_language, train_language_model
 from gridlytics.llm.packing import pack_pieces, token_pieces
+from gridlytics.llm.passages import remove_repeats
 from gridlytics.llm.quality import score_quality, train_quality_model
 from gridlytics.llm.shards import contiguous_shards
 from gridlytics.llm.similar import similar_documents
@@ -51,7 +52,7 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Predicted language of every document; one fold of four is kept out of training."""
     docs = read_table(spark, folder, "documents")
     model = train_language_model(docs.where(~held_out(4, 2)))
-    return identify_language(docs.select("doc_id", "text"), model).select(
+    return identify_language(docs.select("doc_id", "text"), model, keep_text=False).select(
         "doc_id", held_out(4, 2).alias("held_out"), "lang_pred", "score")
 
 
@@ -101,3 +102,10 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 def similar_components(spark: SparkSession, folder: str) -> DataFrame:
     """Component of every document under links of 85 % common four-word shingles."""
     return similar_documents(read_table(spark, folder, "documents"), words=4, percent=85)
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What stays of every document without 50-word passages of earlier documents."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return remove_repeats(docs, layout=False).select(
+        "doc_id", "n_words", "n_removed", F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256).alias("kept_sha256"), "spans")

@@ -95,25 +95,26 @@ def train_language_model(labelled: DataFrame) -> LanguageModel:
     return LanguageModel(languages, np.log(counts / counts.sum(1, keepdims=True)).astype(np.float32), np.log(priors / priors.sum()))
 
 
-def identify_language(docs: DataFrame, model: LanguageModel, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """``(id, lang_pred, score)`` for every row of ``docs``, from its whole text alone.
+def identify_language(docs: DataFrame, model: LanguageModel, text_column: str = "text", keep_text: bool = True) -> DataFrame:
+    """Every row of ``docs`` with ``lang_pred`` and ``score``, from its whole text alone.
 
     ``score`` is the language's posterior probability. A text that is null or has no
-    letter gets ``und`` and 0. Repeated rows are scored one by one.
+    letter gets ``und`` and 0. Repeated rows are scored one by one. Input columns of the
+    two names are replaced; ``keep_text=False`` leaves the text out of the result.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
+    docs = docs.drop("lang_pred", "score")
+    kept = [c for c in docs.columns if keep_text or c != text_column]
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in text_slices(batches, "text"):
-            texts = part["text"].to_pylist()
+        for part in text_slices(batches, text_column):
+            texts = part[text_column].to_pylist()
             known = [i for i, t in enumerate(texts) if t and any(map(str.isalpha, t))]
             lang, best = np.full(len(texts), UNKNOWN, object), np.zeros(len(texts))
             if known:
                 chances = shared.value.posteriors([texts[i] for i in known])
                 lang[known] = np.array(shared.value.languages, object)[chances.argmax(1)]
                 best[known] = chances.max(1)
-            yield pa.RecordBatch.from_arrays([part["id"], pa.array(lang, pa.string()), pa.array(best)], ["id", "lang_pred", "score"])
+            yield pa.RecordBatch.from_arrays([*(part[c] for c in kept), pa.array(lang, pa.string()), pa.array(best)], [*kept, "lang_pred", "score"])
 
-    rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    kind = rows.schema["id"].dataType.simpleString()
-    return rows.mapInArrow(score, f"id {kind}, lang_pred string, score double").withColumnRenamed("id", id_column)
+    return docs.mapInArrow(score, docs.select(*kept).schema.add("lang_pred", "string").add("score", "double"))
