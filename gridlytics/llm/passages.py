@@ -6,7 +6,8 @@ windows merge into maximal spans.
 
 Most windows are unique, so they need not be shuffled. A window is named after the
 least hash among its runs of ten words, which equal windows share and neighbouring
-windows mostly share too. Only windows whose name occurs in several documents go on.
+windows mostly share too. Only windows whose name occurs in several different texts go
+on. Exact copies of an earlier text are found by its checksum.
 """
 
 from __future__ import annotations
@@ -47,7 +48,7 @@ def _names(window: int):
         for part in text_slices(batches, "text"):
             words = Words(part["text"])
             at, found = window_names(words, window)
-            own = np.repeat(part["id"].to_numpy(zero_copy_only=False), np.diff(words.first))[at]
+            own = np.repeat(part["copy"].to_numpy(zero_copy_only=False), np.diff(words.first))[at]
             fresh = np.flatnonzero(np.append(True, (found[1:] != found[:-1]) | (own[1:] != own[:-1]))[: len(at)])
             found, own = found[fresh], own[fresh]
             order = np.argsort(found, kind="stable")
@@ -59,7 +60,7 @@ def _names(window: int):
 
 
 def _repeated_names(rows: DataFrame, window: int) -> np.ndarray:
-    """Bit filter of the window names that several documents have."""
+    """Bit filter of the window names that several different texts have."""
     several = (rows.mapInArrow(_names(window), "name long, low long, high long")
                .groupBy("name").agg(F.min("low").alias("low"), F.max("high").alias("high")).where("low < high"))
     slot = F.col("name").bitwiseAND((1 << FILTER_BITS) - 1)
@@ -71,7 +72,10 @@ def _repeated_names(rows: DataFrame, window: int) -> np.ndarray:
 
 
 def repeated_windows(rows: DataFrame, window: int) -> DataFrame:
-    """``(id, mark, starts)``: for each text the places of windows that an earlier document has."""
+    """``(id, mark, starts)``: for each text the places of windows that an earlier document has.
+
+    A place of -1 stands for all windows, in a copy of an earlier text.
+    """
     shared = rows.sparkSession.sparkContext.broadcast(_repeated_names(rows, window))
 
     def hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -88,14 +92,20 @@ def repeated_windows(rows: DataFrame, window: int) -> DataFrame:
     found = saved(rows.mapInArrow(hashes, "window long, id long, place long"), "windows")
     first = saved(found.groupBy("window").agg(F.min("id").alias("first"), F.max("id").alias("last"))
                   .where("first < last").select("window", "first"), "first-windows")
-    return (found.join(first, "window").where("id > first")
-            .groupBy("id", F.shiftrightunsigned("place", 32).alias("mark")).agg(F.collect_list(F.col("place").bitwiseAND(0xFFFFFFFF).cast("int")).alias("starts")))
+    repeats = found.join(first, "window").where("id > first").select(
+        "id", F.shiftrightunsigned("place", 32).alias("mark"), F.col("place").bitwiseAND(0xFFFFFFFF).cast("int").alias("start"))
+    texts = saved(rows.select("id", "mark", "copy"), "texts")
+    originals = saved(texts.groupBy("copy", "mark").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last"), "originals")
+    copies = texts.join(originals, ["copy", "mark"]).where("id > first").select("id", "mark", F.lit(-1).alias("start"))
+    return repeats.unionByName(copies).groupBy("id", "mark").agg(F.collect_list("start").alias("starts"))
 
 
 def _cut(text: bytes, starts: np.ndarray | None, window: int, layout: bool) -> tuple[bytes, int, int, list[dict]]:
     words = text.split()
     if starts is None or not len(starts):
         return (text if layout else b" ".join(words)), len(words), 0, []
+    if starts.min() < 0:
+        starts = np.arange(max(0, len(words) - window + 1))
     change = np.zeros(len(words) + 1, np.int64)
     np.add.at(change, starts, 1)
     np.add.at(change, starts + window, -1)
@@ -127,7 +137,7 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW, layout: bool = True, i
     docs = docs.drop("n_words", "n_removed", "spans")
     row = docs.select(F.struct("*").alias("row"), F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"),
                       F.crc32(F.coalesce(F.col(text_column), F.lit("")).cast("binary")).alias("mark"))
-    starts = repeated_windows(row.select("id", "text", "mark").where("id IS NOT NULL AND text IS NOT NULL"), window)
+    starts = repeated_windows(row.select("id", "text", "mark", F.xxhash64("text").alias("copy")).where("id IS NOT NULL AND text IS NOT NULL"), window)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches, "text"):
