@@ -16,7 +16,9 @@ have an identical prefix. The join works in three steps:
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -32,48 +34,57 @@ MEMBER_BYTES = 2048  # so that a block has at most about two thousand members
 _ORDERS = 8
 
 
-def size_classes(size: int, percent: int) -> list[tuple[int, int]]:
-    """Classes in which a set of ``size`` can meet a linked one: ``(class, largest smaller set)``.
+@lru_cache(maxsize=None)
+def class_bounds(percent: int, largest: int) -> list[tuple[int, int, int, int]]:
+    """Classes of set sizes up to ``largest``: ``(least, most, parts, rich)``.
 
-    A class holds the pairs whose smaller set has a size from one bound up to the next,
-    half as large again; larger sets reach into the class below.
+    A class holds the pairs whose smaller set has a size between ``least`` and ``most``,
+    a quarter more. ``parts`` is the number of parts of the hash space, and a part counts
+    as a prefix if it has ``rich`` shingles at least: a single shingle is too often
+    shared by chance. There are enough parts that one rich part is equal in two linked
+    sets, given the poor parts that a set of ``least`` shingles usually has.
     """
-    bound, number = 1, 0
-    while True:
-        most = max(bound, bound * 3 // 2)
-        if size <= most:
-            break
-        bound, number = most + 1, number + 1
-    found = [(number, most)]
-    if number and size * percent <= (bound - 1) * 100:
-        found.append((number - 1, bound - 1))
+    found, least = [], 1
+    while not found or found[-1][1] < largest:
+        most = max(least, least * 5 // 4)
+        differ = most * (100 - percent) // percent
+        rich = 2 if differ > 6 else 1
+        parts = differ + 1
+        while differ:
+            mean = least / parts
+            poor = math.exp(-mean) * (1 + mean * (rich == 2))
+            if parts * (1 - poor) - 1.5 * math.sqrt(parts * poor * (1 - poor)) >= differ + 1 or parts > least:
+                break
+            parts += 1 + parts // 64
+        found.append((least, most, parts, rich))
+        least = most + 1
     return found
 
 
 def prefix_signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
-    """Signatures of the prefixes of a set, of which two linked sets share one at least.
+    """Signatures of the prefixes of a set, of which two linked, different sets share one at least.
 
     Sets of a class differ in at most ``most * (100 - percent) / percent`` shingles, so
-    with that many parts and one more, one part is equal in both. Some further
-    parts make up for parts that are empty in both, as those tell nothing. A set with
-    more empty parts than that repeats the procedure in another order of the hash space.
+    all but as many parts are equal in both. A set with too many poor parts for one of
+    the equal parts to be rich repeats the procedure in another order of the hash space.
     """
-    found = []
-    for number, most in size_classes(len(shingles), percent):
+    size, found = len(shingles), []
+    for number, (least, most, parts, rich) in enumerate(class_bounds(percent, 1 << max(size, 1).bit_length())):
         differ = most * (100 - percent) // percent
-        spare = 0 if not differ else 1 + (differ + 1) // 16
-        parts = differ + 1 + spare
+        if not differ or size < least or size * percent > most * 100:
+            continue
         for order in range(_ORDERS):
             hashes = shingles if order == 0 else np.sort(mix(shingles + np.uint64(order)))
             part = ((hashes >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
             starts = np.flatnonzero(np.append(True, part[1:] != part[:-1]))
+            full = np.diff(np.append(starts, size)) >= rich
             salt = np.uint64((number * _ORDERS + order + 1) * 0x9E3779B97F4A7C15 % 2**64)
-            found.append(mix(mix(np.add.reduceat(hashes, starts) + salt) + part[starts]))
-            if parts - len(starts) <= spare:
+            found.append(mix(mix(np.add.reduceat(hashes, starts) + salt) + part[starts])[full])
+            if full.sum() > differ:
                 break
         else:
             found.append(np.array([salt], np.uint64))
-    return np.concatenate(found)
+    return np.concatenate(found) if found else np.zeros(0, np.uint64)
 
 
 def _describe(words: int, percent: int):
