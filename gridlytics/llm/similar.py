@@ -31,6 +31,7 @@ from gridlytics.llm.tables import saved, text_slices
 
 BLOCK_BYTES = 4 << 20
 MEMBER_BYTES = 2048  # so that a block has at most about two thousand members
+BROADCAST_ROWS = 500_000  # of about 100 bytes each; with more members, texts are shuffled to them
 _ORDERS = 8
 
 
@@ -192,8 +193,10 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     one = full.groupBy("node").agg(F.min(F.struct("doc_id", "mark")).alias("one"), F.max("n_shingles").alias("n"))
     members = saved(groups.join(one, "node").select("node", "component", "one.*", (8 * F.col("n") + MEMBER_BYTES).alias("bytes")), "members")
     blocks = members.groupBy("component").agg(F.ceil(F.sum("bytes") / BLOCK_BYTES).alias("blocks"))
-    bundles = int((members.agg(F.sum("bytes")).first()[0] or 0) // BLOCK_BYTES + 1)
-    members = members.join(blocks, "component").withColumn("bundles", F.lit(bundles))
+    count, total = members.agg(F.count("*"), F.sum("bytes")).first()
+    members = members.join(blocks, "component").withColumn("bundles", F.lit(int((total or 0) // BLOCK_BYTES + 1)))
+    if count <= BROADCAST_ROWS:
+        members = F.broadcast(members)
     texts = (docs.join(members, (docs["doc_id"].eqNullSafe(members["doc_id"])) & (docs["mark"] == members["mark"]))
              .select("node", "component", "blocks", "bundles", "text"))
     # A group larger than a block is split, and every two of its blocks meet in one task.
