@@ -25,14 +25,15 @@ def share_of_total(current: DataFrame, key: str = "meter_id") -> DataFrame:
         F.when(F.col("_total") != 0, F.col("value") / F.col("_total")).alias("share"))
 
 
-def stack_series(current: DataFrame, key: str = "meter_id") -> DataFrame:
-    """Running total across fields (in name order) at each time, and its percentage."""
-    at = Window.partitionBy(key, "ts")
+def stack_series(current: DataFrame, key: str | Sequence[str] = "meter_id") -> DataFrame:
+    """Running total across fields (in name order) at each time, and its percentage, per ``key``."""
+    keys = [key] if isinstance(key, str) else list(key)
+    at = Window.partitionBy(*keys, "ts")
     run = at.orderBy("field").rowsBetween(Window.unboundedPreceding, 0)
     stacked = F.sum("value").over(run)
     total = F.sum("value").over(at)
     return current.select(
-        key, "ts", "field", "value", stacked.alias("stacked"),
+        *keys, "ts", "field", "value", stacked.alias("stacked"),
         F.when(total != 0, F.lit(100.0) * stacked / total).alias("stacked_pct"))
 
 

@@ -5,9 +5,10 @@ for a column of a large table. Here each pass is one distributed aggregate: the
 values inside the current interval of every target rank are counted into
 equal-width buckets (with each bucket's min and max), and the driver keeps only
 the bucket that holds the rank. The bucket bounds are data values, so the next
-interval holds exactly that bucket's values. Once an interval holds few values
-(or one distinct value) they are fetched and ranked directly. Each pass moves at
-most ``targets * buckets`` small rows to the driver.
+interval holds exactly that bucket's values. An interval that spans several powers of
+two is cut on a logarithmic scale, any other evenly, so a handful of passes tells
+apart any two doubles. Each pass moves at most ``targets * buckets`` small rows to
+the driver, and no values.
 """
 
 from __future__ import annotations
@@ -15,12 +16,10 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BUCKETS = 2048
-FETCH_LIMIT = 20000
-MAX_PASSES = 40
 
 
 def _long(df: DataFrame, cols: Sequence[str]) -> DataFrame:
@@ -32,13 +31,18 @@ def _long(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return out.where(F.col("v").isNotNull() & ~F.isnan("v"))
 
 
+def _scale(v: Column) -> Column:
+    """A rising function of any double that is even in its powers of two; 0 stays 0."""
+    return F.when(v == 0, 0.0).otherwise(F.signum(v) * (F.log2(F.abs(v)) + 1076))
+
+
 def _values_at_ranks(spark: SparkSession, long: DataFrame, ranks: dict[tuple[str, int], None],
                      stats: dict[str, tuple[int, float, float]]) -> dict[tuple[str, int], float]:
     """Exact value at each 0-based (column, rank)."""
     # Each target: [lo, hi] interval (both data values) and rows below lo.
     state = {t: (stats[t[0]][1], stats[t[0]][2], 0) for t in ranks}
     result: dict[tuple[str, int], float] = {}
-    for _ in range(MAX_PASSES):
+    while True:
         open_t = {t: s for t, s in state.items() if t not in result}
         if not open_t:
             break
@@ -57,15 +61,16 @@ def _values_at_ranks(spark: SparkSession, long: DataFrame, ranks: dict[tuple[str
         joined = long.join(F.broadcast(iv), on="column").where(
             (F.col("v") >= F.col("lo")) & (F.col("v") <= F.col("hi"))
         )
-        width = (F.col("hi") - F.col("lo")) / F.lit(float(BUCKETS))
-        bucket = F.least(F.floor((F.col("v") - F.col("lo")) / width).cast("int"), F.lit(BUCKETS - 1))
+        v, lo, hi = F.col("v"), F.col("lo"), F.col("hi")
+        even = (lo * hi > 0) & (F.greatest(F.abs(lo), F.abs(hi)) <= 4 * F.least(F.abs(lo), F.abs(hi)))
+        share = F.when(even, (v - lo) / (hi - lo)).otherwise((_scale(v) - _scale(lo)) / (_scale(hi) - _scale(lo)))
+        bucket = F.least(F.floor(share * BUCKETS).cast("int"), F.lit(BUCKETS - 1))
         rows = (joined.groupBy("iv", bucket.alias("b"))
                 .agg(F.count(F.lit(1)).alias("n"), F.min("v").alias("mn"), F.max("v").alias("mx"))
                 .collect())
         per_iv: dict[int, list] = {}
         for r in rows:
             per_iv.setdefault(r["iv"], []).append((r["b"], r["n"], r["mn"], r["mx"]))
-        fetch: list[tuple[tuple[str, int], float, float, int]] = []
         for t, (lo, hi, below) in open_t.items():
             i = intervals.index((t[0], lo, hi))
             need = t[1] - below
@@ -74,20 +79,9 @@ def _values_at_ranks(spark: SparkSession, long: DataFrame, ranks: dict[tuple[str
                 if need < acc + n:
                     if mn == mx:
                         result[t] = mn
-                    elif n <= FETCH_LIMIT:
-                        fetch.append((t, mn, mx, below + acc))
                     state[t] = (mn, mx, below + acc)
                     break
                 acc += n
-        if fetch:
-            conds = None
-            for t, mn, mx, _b in fetch:
-                c = (F.col("column") == t[0]) & (F.col("v") >= mn) & (F.col("v") <= mx)
-                conds = c if conds is None else (conds | c)
-            got = long.where(conds).collect()
-            for t, mn, mx, below in fetch:
-                vals = sorted(r["v"] for r in got if r["column"] == t[0] and mn <= r["v"] <= mx)
-                result[t] = vals[t[1] - below]
     return result
 
 

@@ -21,6 +21,7 @@ from gridlytics.session import configure, run_dir
 from gridlytics.sources.messages import (
     PAYLOAD,
     decode_messages,
+    failing_messages,
     read_topic_stream,
     read_topic_table,
     validation_report,
@@ -28,8 +29,6 @@ from gridlytics.sources.messages import (
 from gridlytics.streaming import jobs
 from gridlytics.streaming.enrich import PROCESSED_COLUMNS, PROCESSED_VALUE_SCHEMA, enrich, read_processed
 
-TOPIC_FILE = "raw_messages.parquet"
-
 
 def raw_messages(spark: SparkSession, folder: str) -> DataFrame:
     """The landed raw topic as a batch table."""
@@ -42,7 +41,8 @@ def _stream(spark: SparkSession, folder: str, name: str,
     """Runs one streaming job over every available message; returns its folder."""
     configure(spark)
     base = run_dir(spark, name)
-    source = read_topic_stream(spark, folder, TOPIC_FILE)
+    # In braces the name is a pattern, which a stream reads whether the table is one file or a folder of parts.
+    source = read_topic_stream(spark, f"{folder.rstrip('/')}/{{raw_messages.parquet}}")
     query = start(source, f"{base}/out", f"{base}/checkpoint")
     query.awaitTermination()
     return base
@@ -75,8 +75,10 @@ FROM obj)
 # ------------------------------------------------------------------ validation
 
 def message_validation_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Messages per validation problem and field: the quarantine summary."""
-    return validation_report(raw_messages(spark, folder))
+    """Writes the failing messages to a quarantine table and counts them per problem and field."""
+    path = run_dir(spark, "quarantine")
+    failing_messages(raw_messages(spark, folder)).write.parquet(path)
+    return validation_report(spark.read.parquet(path))
 
 
 def _validation_sql() -> str:

@@ -9,6 +9,8 @@ time are applied before that aggregate, so they reach the Parquet scan.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -357,7 +359,12 @@ FROM s
 def histogram_stacked(spark: SparkSession, folder: str, bins: int = 30) -> DataFrame:
     """Weekly means of raw diffuse flows per meter in 30 bins shared by both fields."""
     fields = ["DiffuseFlows", "GeneralDiffuseFlows"]
-    cur = current_points(power_points(spark, folder), RAW_MEASUREMENT, fields)
+    return stacked_histogram(current_points(power_points(spark, folder), RAW_MEASUREMENT, fields), fields, bins)
+
+
+def stacked_histogram(cur: DataFrame, fields: Sequence[str], bins: int = 30) -> DataFrame:
+    """Counts per field of weekly means per meter, in equal bins shared by all ``fields``."""
+    spark = cur.sparkSession
     weekly = timeseries.window_agg(cur, "7 days", "avg", keys=["meter_id", "field"])
     ranges = _column_ranges(weekly, ["value"])
     schema = "field string, bin int, lower double, upper double"
@@ -429,9 +436,42 @@ def points_export(spark: SparkSession, folder: str) -> DataFrame:
 def read_line_protocol(spark: SparkSession, path: str) -> DataFrame:
     """Line-protocol text files as (measurement, meter_id, ts, line)."""
     text = spark.read.text(path).select(F.col("value").alias("line"))
-    nanos = F.element_at(F.split("line", " "), -1).cast("bigint")
+    micros = F.expr("CAST(element_at(split(line, ' '), -1) AS BIGINT) div 1000")
     return text.select(
         F.substring_index("line", ",", 1).alias("measurement"),
         F.regexp_extract("line", r",meter_id=([0-9]+) ", 1).cast("bigint").alias("meter_id"),
-        F.timestamp_micros(F.floor(nanos / 1000).cast("bigint")).alias("ts"),
+        F.timestamp_micros(micros).alias("ts"),
         "line")
+
+
+def site_load_profile(spark: SparkSession, folder: str, start: str | None = None, stop: str | None = None) -> DataFrame:
+    """Mean zone load of each site by weekday (1 is Monday) and hour of day, in UTC."""
+    cur = current_points(power_points(spark, folder), RAW_MEASUREMENT, ZONES, start, stop).where(~F.isnan("value"))
+    return cur.groupBy("site", "field", (F.weekday("ts") + 1).alias("weekday"), F.hour("ts").alias("hour")).agg(
+        F.count("*").alias("points"), F.avg("value").alias("mean_load"))
+
+
+SITE_LOAD_PROFILE_SQL = "WITH" + CURRENT_POINTS_SQL_VIEW + f"""
+SELECT site, field, isodow(ts)::INT AS weekday, hour(ts)::INT AS hour, count(*) AS points, avg(value) AS mean_load
+FROM cur WHERE measurement = '{RAW_MEASUREMENT}' AND field LIKE 'PowerConsumption_Zone_' AND NOT isnan(value) GROUP BY ALL
+"""
+
+
+def weather_classes_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """How many points of each site and day fall in each class of wind speed and diffuse flow."""
+    cur = current_points(power_points(spark, folder), RAW_MEASUREMENT, ["WindSpeed", "DiffuseFlows"]).where(~F.isnan("value"))
+    wind, flow, v = F.col("field") == "WindSpeed", F.col("field") == "DiffuseFlows", F.col("value")
+    classes = {"wind_low": wind & (v < 2), "wind_medium": wind & v.between(2, 3.5), "wind_high": wind & (v > 3.5),
+               "diffuse_low": flow & (v < 0.2), "diffuse_normal": flow & v.between(0.2, 100), "diffuse_high": flow & (v > 100)}
+    return cur.groupBy("site", F.to_date("ts").alias("date")).agg(*[F.count_if(c).alias(name) for name, c in classes.items()])
+
+
+WEATHER_CLASSES_DAILY_SQL = "WITH" + CURRENT_POINTS_SQL_VIEW + f""", p AS (
+  SELECT site, ts::DATE AS date, value, field = 'WindSpeed' AS wind FROM cur
+  WHERE measurement = '{RAW_MEASUREMENT}' AND field IN ('WindSpeed', 'DiffuseFlows') AND NOT isnan(value))
+SELECT site, date,
+  count(*) FILTER (wind AND value < 2) AS wind_low, count(*) FILTER (wind AND value BETWEEN 2 AND 3.5) AS wind_medium,
+  count(*) FILTER (wind AND value > 3.5) AS wind_high, count(*) FILTER (NOT wind AND value < 0.2) AS diffuse_low,
+  count(*) FILTER (NOT wind AND value BETWEEN 0.2 AND 100) AS diffuse_normal, count(*) FILTER (NOT wind AND value > 100) AS diffuse_high
+FROM p GROUP BY ALL
+"""

@@ -8,6 +8,8 @@ registered as views under their names; the tests compare the two.
 
 from __future__ import annotations
 
+import math
+
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -606,23 +608,31 @@ DEFAULT_LO = "2017-03-01 00:00:00"
 DEFAULT_HI = "2018-09-01 00:00:00"
 
 
-def _merged(spark: SparkSession, folder: str, lo: str, hi: str) -> DataFrame:
-    return merge_windows(_weekly(spark, folder), F.lit(lo).cast("timestamp"), F.lit(hi).cast("timestamp"))
+def _merged(spark: SparkSession, folder: str, lo: str, hi: str, summaries: str | None) -> DataFrame:
+    """Summary of the weeks in a range, from the stored weekly ones; stores them first without ``summaries``."""
+    stored = spark.read.parquet(summaries) if summaries else weekly_quantile_sketches(spark, folder)
+    return merge_windows(stored, F.lit(lo).cast("timestamp"), F.lit(hi).cast("timestamp"))
 
 
 def quantile_range_estimate(spark: SparkSession, folder: str, lo: str = DEFAULT_LO, hi: str = DEFAULT_HI,
-                            p: float = 0.95) -> DataFrame:
-    """Percentile of Zone2 load over the weeks strictly inside (lo, hi), from merged summaries."""
-    m = _merged(spark, folder, lo, hi)
+                            p: float = 0.95, summaries: str | None = None) -> DataFrame:
+    """Percentile of Zone2 load over the weeks strictly inside (lo, hi), from merged summaries.
+
+    ``summaries`` is the table that ``weekly_quantile_sketches`` stored; without it, one is made.
+    """
+    m = _merged(spark, folder, lo, hi, summaries)
     q = F.when(F.col("n") > 0, F.kll_sketch_get_quantile_double("sketch", F.lit(p)))
     return m.select(F.lit(lo).cast("timestamp").alias("lo"), F.lit(hi).cast("timestamp").alias("hi"),
                     F.col("windows").cast("bigint"), "n", q.alias("q95"))
 
 
 def quantile_range_pmf(spark: SparkSession, folder: str, lo: str = DEFAULT_LO, hi: str = DEFAULT_HI,
-                       bins: int = 4) -> DataFrame:
-    """Mass of Zone2 load in equal-width bins from min to max of the merged weeks."""
-    m = _merged(spark, folder, lo, hi).cache()
+                       bins: int = 4, summaries: str | None = None) -> DataFrame:
+    """Mass of Zone2 load in equal-width bins from min to max of the merged weeks.
+
+    Bins hold their lower edge and not their upper one, but for the last.
+    """
+    m = _merged(spark, folder, lo, hi, summaries).cache()
     try:
         row = m.select("n", "min", "max").collect()[0]
         schema = "bin int, lower double, upper double, mass double"
@@ -631,7 +641,7 @@ def quantile_range_pmf(spark: SparkSession, folder: str, lo: str = DEFAULT_LO, h
         mn, mx = row["min"], row["max"]
         w = (mx - mn) / bins
         edges = [mn + k * w for k in range(1, bins)]
-        ranks = m.select(*[F.kll_sketch_get_rank_double("sketch", F.lit(e)).alias(f"r{k}")
+        ranks = m.select(*[F.kll_sketch_get_rank_double("sketch", F.lit(math.nextafter(e, -math.inf))).alias(f"r{k}")
                            for k, e in enumerate(edges)]).collect()[0] if edges else []
     finally:
         m.unpersist()

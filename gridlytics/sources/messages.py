@@ -24,12 +24,9 @@ def read_topic_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(MESSAGE_SCHEMA).parquet(path)
 
 
-def read_topic_stream(spark: SparkSession, path: str, file_name: str | None = None,
-                      max_files_per_trigger: int | None = None) -> DataFrame:
-    """A landed topic folder as a stream; `file_name` picks one file name in it."""
+def read_topic_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A landed topic folder, or a pattern that matches it, as a stream."""
     reader = spark.readStream.schema(MESSAGE_SCHEMA)
-    if file_name:
-        reader = reader.option("pathGlobFilter", file_name)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(path)
@@ -53,9 +50,19 @@ def value_text(c: str = "value") -> Column:
     return F.col(c).cast("string")
 
 
+def object_keys(text: Column) -> Column:
+    """Field names of a text that is one JSON object, and nothing after it; else null.
+
+    Spark's JSON functions stop at the end of the first value. Inside an array or
+    object of one entry, anything that follows would break it or add an entry.
+    """
+    alone = (F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1) & (
+        F.size(F.json_object_keys(F.concat(F.lit('{"v":'), text, F.lit("}")))) == 1)
+    return F.when(alone, F.json_object_keys(text))
+
+
 def _with_json(messages: DataFrame) -> DataFrame:
-    text = value_text()
-    return messages.withColumn("_text", text).withColumn("_keys", F.json_object_keys(F.col("_text")))
+    return messages.withColumn("_text", value_text()).withColumn("_keys", object_keys(F.col("_text")))
 
 
 def decode_messages(messages: DataFrame, keep: tuple[str, ...] = ("partition", "offset", "timestamp")) -> DataFrame:
@@ -82,8 +89,8 @@ def quarantined_messages(messages: DataFrame) -> DataFrame:
     return _with_json(messages).where(F.col("_keys").isNull()).drop("_text", "_keys")
 
 
-def validation_problems(messages: DataFrame) -> DataFrame:
-    """One row per (message, problem, field) found by validation.
+def failing_messages(messages: DataFrame) -> DataFrame:
+    """Messages that fail validation, whole, with their ``problems`` (problem and field).
 
     'not_json' (field '*') when the value is not a JSON object; otherwise per
     field: 'missing', 'not_numeric' for a measure that does not read as a
@@ -106,10 +113,10 @@ def validation_problems(messages: DataFrame) -> DataFrame:
         checks.append(F.when(padded, F.struct(F.lit("padded").alias("problem"), F.lit(field).alias("field"))))
     not_json = F.array(F.struct(F.lit("not_json").alias("problem"), F.lit("*").alias("field")))
     found = F.when(F.col("_keys").isNull(), not_json).otherwise(F.array(*checks))
-    return (m.select("partition", "offset", F.explode(found).alias("p")).where(F.col("p").isNotNull())
-            .select("partition", "offset", "p.problem", "p.field"))
+    return (m.select(*messages.columns, F.filter(found, lambda p: p.isNotNull()).alias("problems"))
+            .where(F.size("problems") > 0))
 
 
-def validation_report(messages: DataFrame) -> DataFrame:
-    """Message counts per (problem, field): the quarantine summary of ingestion."""
-    return validation_problems(messages).groupBy("problem", "field").agg(F.count(F.lit(1)).alias("messages"))
+def validation_report(failing: DataFrame) -> DataFrame:
+    """Message counts per (problem, field) of ``failing_messages``: the quarantine summary of ingestion."""
+    return failing.select(F.inline("problems")).groupBy("problem", "field").agg(F.count(F.lit(1)).alias("messages"))

@@ -20,7 +20,7 @@ from gridlytics.schema import (
     PROCESSED_MEASUREMENT,
     RAW_MEASUREMENT,
 )
-from gridlytics.sources.messages import ARRIVAL, PAYLOAD, decode_messages, quarantined_messages, value_text
+from gridlytics.sources.messages import ARRIVAL, PAYLOAD, decode_messages, object_keys, quarantined_messages, value_text
 from gridlytics.sources.points import to_points
 from gridlytics.streaming.enrich import PROCESSED_COLUMNS, enrich, payload_id, processed_messages
 
@@ -92,7 +92,7 @@ def start_raw_documents(messages: DataFrame, collection_path: str, checkpoint: s
                         trigger: dict | None = None) -> StreamingQuery:
     """Appends every raw message whose value is a JSON object, text unchanged."""
     docs = messages.select("partition", "offset", value_text().alias("document")).where(
-        F.json_object_keys("document").isNotNull())
+        object_keys(F.col("document")).isNotNull())
     return _writer(docs, checkpoint, trigger).outputMode("append").format("json").start(collection_path)
 
 
@@ -108,7 +108,7 @@ def unusable_messages(messages: DataFrame) -> DataFrame:
     value is not a JSON object, 'no_meter_or_time' when the meter or the time
     does not read. One projection, no join."""
     text = value_text()
-    keys = F.json_object_keys(text)
+    keys = object_keys(text)
     v = F.from_json(text, MESSAGE_VALUE_SCHEMA)
     problem = (F.when(keys.isNull(), F.lit("not_json"))
                .when(meter_text(v["Meter"]).isNull() | reading_time(v["Datetime"]).isNull(),

@@ -14,3 +14,19 @@ def test_panel_runs(spark, small, number):
 def test_auto_window_follows_range():
     from gridlytics.operators.timeseries import downsample_every
     assert downsample_every("2017-01-01 00:00:00", "2019-01-01 00:00:00", 1000) == 63072
+
+
+def test_stacked_panel_has_one_row_per_measurement_meter_time_and_field(spark, small):
+    rows = dashboards.panel(spark, small, 18)
+    assert rows.count() == rows.select("measurement", "meter_id", "ts", "field").distinct().count() > 0
+
+
+def test_flow_histogram_panel_counts_per_field(spark, small):
+    fields = {r["field"] for r in dashboards.panel(spark, small, 42).select("field").distinct().collect()}
+    assert fields == {"DiffuseFlows", "GeneralDiffuseFlows"}
+
+
+@pytest.mark.parametrize("number", sorted(dashboards.PANELS))
+def test_every_panel_has_the_common_form(spark, small, number):
+    columns = ["measurement", "site", "meter_id", "field", "windows", "window_end", "value"]
+    assert dashboards.dashboard_panel(spark, small, number).columns == columns

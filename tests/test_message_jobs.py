@@ -75,7 +75,7 @@ def test_point_ingest_quarantines_messages_without_meter_or_time(spark, medium):
     from gridlytics.sources.messages import read_topic_stream
     from gridlytics.streaming import jobs
     base = run_dir(spark, "quarantine-check")
-    src = read_topic_stream(spark, medium, "raw_messages.parquet")
+    src = read_topic_stream(spark, f"{medium}/{{raw_messages.parquet}}")
     jobs.start_raw_points(src, f"{base}/out", f"{base}/ck", quarantine_path=f"{base}/q").awaitTermination()
     got = spark.read.parquet(f"{base}/q")
     _, want_bad = duck_rows(medium, "WITH" + messages.DECODED_SQL_VIEW +
@@ -86,3 +86,21 @@ def test_point_ingest_quarantines_messages_without_meter_or_time(spark, medium):
     assert counts.get("not_json", 0) == want_json[0][0]
     assert counts.get("no_meter_or_time", 0) == want_bad[0][0]
     assert os.path.basename(base)
+
+
+def test_topic_streams_read_a_table_stored_as_a_folder_of_parts(spark, small, tmp_path):
+    spark.read.parquet(f"{small}/raw_messages.parquet").repartition(4).write.parquet(f"{tmp_path}/raw_messages.parquet")
+    for job in (messages.raw_documents_ingest, messages.stream_enrich, messages.raw_points_ingest):
+        one, parts = job(spark, small), job(spark, str(tmp_path))
+        assert one.count() > 0 and one.exceptAll(parts).count() == 0 and parts.exceptAll(one).count() == 0
+
+
+def test_only_single_json_objects_pass(spark):
+    from pyspark.sql import functions as F
+
+    from gridlytics.sources.messages import object_keys
+    # Deliberately malformed values, made up for the test.
+    good = ['{"a":"1"}', ' {"a":"1"} ', "{}"]
+    bad = ['{"a":"1"} tail', '{"a":"1"}{"b":"2"}', '{"a":"1"},{"b":"2"}', '{"a":"1"},"b":2', "[1]", "5", "", '{"a":', None]
+    rows = spark.createDataFrame([(t,) for t in good + bad], "t string").select("t", object_keys(F.col("t")).isNotNull().alias("ok")).collect()
+    assert [r.ok for r in rows] == [True] * len(good) + [False] * len(bad)

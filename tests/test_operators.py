@@ -14,7 +14,7 @@ from gridlytics.operators.ordered import with_position, with_previous
 from gridlytics.operators.sketches import cms_build, cms_estimate, cms_merge
 from gridlytics.operators.timeseries import resample, window_agg
 from gridlytics.sources.points import latest_writes, line_protocol
-from gridlytics.sources.messages import decode_messages, validation_report
+from gridlytics.sources.messages import decode_messages, failing_messages, validation_report
 from gridlytics.operators.profile import duplicate_summary
 
 T0 = dt.datetime(2017, 1, 1)
@@ -141,7 +141,7 @@ def test_decoding_never_fails_and_report_counts(spark):
     dec = decode_messages(msgs).orderBy("offset").collect()
     assert len(dec) == 2
     assert dec[1]["Humidity"] is None and dec[1]["Temperature"] == 5.5 and dec[1]["ts"] is None
-    rep = {(r["problem"], r["field"]): r["messages"] for r in validation_report(msgs).collect()}
+    rep = {(r["problem"], r["field"]): r["messages"] for r in validation_report(failing_messages(msgs)).collect()}
     assert rep[("not_json", "*")] == 1
     assert rep[("missing", "Humidity")] == 1
     assert rep[("not_numeric", "Humidity")] == 1
@@ -188,3 +188,12 @@ def test_top_groups_with_no_group_columns_pool_everything(spark):
     assert [(r["mean"], r["rank"]) for r in rows] == [(2.0, 1)]
     ranked = highest_average(df, ["site", "field"], 1).collect()
     assert [(r["site"], r["rank"]) for r in ranked] == [("s2", 1)]
+
+
+def test_quantiles_over_many_orders_of_magnitude(spark):
+    from gridlytics.operators.quantiles import exact_quantiles
+    rng = np.random.default_rng(3)
+    v = np.concatenate([rng.random(30000), 10.0 ** rng.uniform(-150, 150, 2000), -(10.0 ** rng.uniform(-150, 50, 2000)), np.zeros(500), [5e-324]])
+    probs = [0.0, 0.01, 0.05, 0.06, 0.25, 0.5, 0.95, 0.99, 1.0]
+    got = exact_quantiles(spark.createDataFrame(pd.DataFrame({"x": v})), ["x"], probs).orderBy("p").toPandas()["value"]
+    assert np.allclose(got, np.quantile(v, probs), rtol=1e-9, atol=0)
