@@ -55,7 +55,7 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
 def packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token pieces with their ids and their places in sequences of at most 1024 tokens."""
-    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     return pack_pieces(saved(token_pieces(docs, tokenizer), "pieces"))
 
 

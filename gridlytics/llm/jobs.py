@@ -82,11 +82,11 @@ def page_archive(spark: SparkSession, folder: str) -> DataFrame:
 def packed_documents(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
     """Every document as token pieces packed into sequences of at most 1024 tokens.
 
-    ``tokenizer`` is a byte-level tokenizer file, by default ``byte_bpe_50k.json`` in the
+    ``tokenizer`` is a rank file, by default ``byte_bpe_50k.tiktoken`` in the
     folder that the environment variable TOKENIZER_DIR names.
     """
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    pieces = token_pieces(docs, tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    pieces = token_pieces(docs, tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
     pieces = saved(pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"), "pieces")
     return pack_pieces(pieces).select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
 

@@ -8,78 +8,49 @@ oppose each other are merged, largest imbalance first, until one is left.
 
 from __future__ import annotations
 
+import base64
 import heapq
 import math
-import os
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridlytics.llm.tables import text_slices
 
-BLOCK = 1024  # pieces that are divided together
+BLOCK = 512  # pieces that are divided together
 
 
-def _encoder(path: str):
-    """Function from a list of strings to their token ids, for a tokenizer file."""
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # tasks already use every core
-    from tokenizers import Tokenizer
+#: Split pattern of the byte-level tokenizers whose rank files this module reads.
+PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-    tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
-    return lambda texts: [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-
-def encode_texts(texts: pa.Array, encode) -> tuple[np.ndarray, np.ndarray]:
-    """Token ids of all texts one after another, and where each text's begin.
-
-    Byte-level tokenizers always start a new word at a blank that stands between a
-    non-blank and anything but white space. So texts are cut there, every distinct
-    word is encoded once, and the ids are put together again. Texts in which white
-    space follows a blank are encoded whole.
-    """
-    texts = pc.fill_null(texts, "")
-    whole = pc.match_substring_regex(texts, r" [\s\v\x{1c}-\x{1f}\x{85}\p{Z}]").to_numpy(zero_copy_only=False)
-    cut = pc.if_else(pa.array(whole), pa.scalar(""), texts)
-    words = pc.split_pattern(cut, " ")
-    flat = words.flatten()
-    counts = pc.list_value_length(words).to_numpy(zero_copy_only=False)
-    heads = np.zeros(len(flat), bool)
-    heads[np.cumsum(counts) - counts] = True
-    known = flat.dictionary_encode()
-    codes = known.indices.to_numpy(zero_copy_only=False).astype(np.int64) * 2 + heads
-    used, codes = np.unique(codes, return_inverse=True)
-    names = known.dictionary.take(pa.array(used // 2)).to_pylist()
-    ids = encode([name if head else " " + name for name, head in zip(names, used % 2)])
-    ids += encode(texts.filter(pa.array(whole)).to_pylist())
-    # A text that is encoded whole stands as one more "word" in place of its empty head.
-    codes[(np.cumsum(counts) - counts)[whole]] = len(used) + np.arange(whole.sum())
-    sizes = np.array([len(x) for x in ids], np.int64)
-    pool = np.fromiter((i for x in ids for i in x), np.uint32, sizes.sum())
-    at, size = np.cumsum(sizes) - sizes, sizes[codes]
-    ends = np.cumsum(size)
-    tokens = pool[np.arange(ends[-1] if len(ends) else 0) + np.repeat(at[codes] - (ends - size), size)]
-    return tokens, np.concatenate([[0], np.append(0, ends)[np.cumsum(counts)]])
+def load_tokenizer(path: str) -> tiktoken.Encoding:
+    """Byte-level tokenizer from a rank file: a token in base 64 and its id on each line."""
+    with open(path, "rb") as lines:
+        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+    return tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = 1024, end: int = 0,
                  id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Cut every document into pieces of at most ``capacity`` tokens: ``(id, start, length, ids, doc_tokens)``.
 
-    ``tokenizer`` is the path of a byte-level tokenizer file that every executor has.
+    ``tokenizer`` is the path of a rank file that every executor has. Texts are ordinary
+    throughout: strings that look like special tokens are not.
     Each document ends with the id ``end``, so null and empty texts have one token.
     ``ids`` are little-endian unsigned 32-bit numbers; ``start`` counts the document's
     tokens before the piece. Repeated rows are documents of their own.
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = _encoder(tokenizer)
+        encoding, last = load_tokenizer(tokenizer), np.array([end], np.uint32)
         for part in text_slices(batches, "text"):
-            tokens, first = encode_texts(part["text"], encode)
-            tokens, first = np.insert(tokens, first[1:], end).astype("<u4"), first + np.arange(len(first))
+            found = [x for text in part["text"].to_pylist() for x in (encoding.encode_to_numpy(text or "", disallowed_special=()), last)]
+            tokens = np.concatenate(found).astype("<u4")
+            first = np.concatenate([[0], np.cumsum([len(x) for x in found])[1::2]])
             sizes = np.diff(first)
             count = -(-sizes // capacity)
             own = np.repeat(np.arange(len(sizes)), count)

@@ -149,10 +149,11 @@ def test_archive_gives_back_every_record(spark, tmp_path):
 
 
 def test_pieces_hold_every_token_once_and_fill_sequences(spark, docs, texts):
-    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     from tokenizers import Tokenizer
-    tokenizer = Tokenizer.from_file(path)
-    odd = spark.createDataFrame([(1000, "a  b   c \n d\n\n e\n \nf's x  y  z "), (1001, " lead and trail ")], "doc_id long, text string")
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    tokenizer = Tokenizer.from_file(path.replace(".tiktoken", ".json"))  # the same vocabulary, in another library
+    tokenizer.encode_special_tokens = True
+    odd = spark.createDataFrame([(1000, "a  b   c \n d\n\n e\n \nf's x  y  z "), (1001, " lead and trail <|endoftext|> x")], "doc_id long, text string")
     source = docs.select("doc_id", "text").unionByName(odd)
     rows = pack_pieces(saved(token_pieces(source, path, capacity=128), "pieces"), capacity=128).collect()
     got = {}
