@@ -49,14 +49,16 @@ def class_bounds(percent: int, largest: int) -> list[tuple[int, int, int, int]]:
     while not found or found[-1][1] < largest:
         most = max(least, least * 5 // 4)
         differ = most * (100 - percent) // percent
-        rich = 2 if differ > 6 else 1
-        parts = differ + 1
-        while differ:
-            mean = least / parts
-            poor = math.exp(-mean) * (1 + mean * (rich == 2))
-            if parts * (1 - poor) - 1.5 * math.sqrt(parts * poor * (1 - poor)) >= differ + 1 or parts > least:
+        for rich in (2, 1) if differ > 6 else (1,):
+            parts = differ + 1
+            while differ and parts <= least:
+                mean = least / parts
+                poor = math.exp(-mean) * (1 + mean * (rich == 2))
+                if parts * (1 - poor) - 1.5 * math.sqrt(parts * poor * (1 - poor)) >= differ + 1:
+                    break
+                parts += 1 + parts // 64
+            if 2 * parts <= least:  # else low thresholds would need more parts than they save
                 break
-            parts += 1 + parts // 64
         found.append((least, most, parts, rich))
         least = most + 1
     return found
