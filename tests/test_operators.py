@@ -22,7 +22,6 @@ T0 = dt.datetime(2017, 1, 1)
 
 def test_exact_quantiles_match_numpy_through_several_passes(spark, monkeypatch):
     monkeypatch.setattr(quantiles, "BUCKETS", 4)
-    monkeypatch.setattr(quantiles, "FETCH_LIMIT", 3)
     rng = random.Random(7)
     a = [rng.choice([1.0, 2.0, 2.0, 3.5]) * rng.random() * 1000 for _ in range(500)] + [None, float("nan")]
     b = [7.0] * 20
