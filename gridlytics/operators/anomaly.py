@@ -21,8 +21,16 @@ from gridlytics.operators.ordered import with_position
 def block_outliers(rows: DataFrame, key: str, order: Sequence[str | Column], value: str,
                    n: int = 5, mode: str = "band", bucket: Column | None = None) -> DataFrame:
     """Adds mean, std (population) and outlier per row; see the module notes."""
+    return against_blocks(with_position(rows, [key], order, bucket=bucket, name="_i"), key, value, n, mode)
+
+
+def against_blocks(indexed: DataFrame, key: str, value: str, n: int = 5, mode: str = "band") -> DataFrame:
+    """``block_outliers`` of rows whose place ``_i`` in their key's order is known.
+
+    The rows may be a later part of a key's series: its flags are right from the
+    first row whose whole block is present.
+    """
     cycle = n + 1
-    indexed = with_position(rows, [key], order, bucket=bucket, name="_i")
     blocks = (indexed.where(F.pmod(F.col("_i"), F.lit(cycle)) < n)
               .groupBy(key, F.floor(F.col("_i") / cycle).alias("_b"))
               .agg(F.avg(value).alias("mean"), F.stddev_pop(value).alias("std"),

@@ -262,7 +262,7 @@ UNION ALL SELECT 'transaction', count(*) FROM decoded
 def outlier_monitor(spark: SparkSession, folder: str) -> DataFrame:
     """Zone1 outliers per meter flagged as messages arrive (state per meter)."""
     base = _stream(spark, folder, "outliers", jobs.start_outliers)
-    return spark.read.parquet(f"{base}/out")
+    return jobs.current_outliers(spark, f"{base}/out")
 
 
 OUTLIER_MONITOR_SQL = "WITH" + DECODED_SQL_VIEW + """,

@@ -4,14 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from gridlytics.functions.enrich import diffuse_class, zones_avg
 from gridlytics.functions.parsing import meter_text, reading_time
+from gridlytics.operators.anomaly import against_blocks
 from gridlytics.operators.sketches import cms_cell
 from gridlytics.schema import (
     MEASURES,
@@ -347,66 +346,73 @@ def start_late_dedup(messages: DataFrame, out_path: str, checkpoint: str, delay:
 
 # ------------------------------------------------------------------ per-meter outliers
 
-OUTLIER_SCHEMA = "partition int, offset bigint, Meter bigint, value double, mean double, std double, outlier boolean"
-OUTLIER_STATE = "i bigint, buf array<double>, mean double, std double, ready boolean"
+READING_SCHEMA = ("Meter bigint, timestamp timestamp, partition int, offset bigint, value double, "
+                  "day date, batch_id bigint")
+FLAG_SCHEMA = ("partition int, offset bigint, Meter bigint, value double, mean double, std double, outlier boolean, "
+               "day date, batch_id bigint")
+DAY_SCHEMA = "Meter bigint, day date, n bigint, batch_id bigint"
 
 
-def _outlier_fn(n: int):
-    cycle = n + 1
+def outlier_rows(decoded: DataFrame, col: str = "PowerConsumption_Zone1") -> DataFrame:
+    """The messages that take part in the outlier test, with their day of arrival."""
+    return decoded.where(F.col("Meter").isNotNull() & F.col(col).isNotNull()).select(
+        "Meter", "timestamp", "partition", "offset", F.col(col).alias("value"), F.to_date("timestamp").alias("day"))
 
-    def step(key, chunks, state: GroupState):
-        frames = [c for c in chunks]
-        pdf = pd.concat(frames, ignore_index=True) if frames else pd.DataFrame()
-        if state.exists:
-            i, buf, mean, std, ready = state.get
-            buf = list(buf) if buf is not None else []
-        else:
-            i, buf, mean, std, ready = 0, [], None, None, False
-        if pdf.empty:
-            return
-        pdf = pdf.sort_values(["timestamp", "partition", "offset"], kind="mergesort")
-        out_mean, out_std, out_flag = [], [], []
-        for v in pdf["value"].tolist():
-            if i % cycle < n:
-                buf.append(v)
-            else:
-                mean = sum(buf) / len(buf)
-                std = (sum((x - mean) ** 2 for x in buf) / len(buf)) ** 0.5
-                ready = True
-                buf = []
-            if ready:
-                out_mean.append(mean)
-                out_std.append(std)
-                out_flag.append(bool(v < mean - std or v > mean + std))
-            else:
-                out_mean.append(None)
-                out_std.append(None)
-                out_flag.append(None)
-            i += 1
-        state.update((i, buf, mean, std, ready))
-        yield pd.DataFrame({
-            "partition": pdf["partition"].astype("int32").values, "offset": pdf["offset"].values,
-            "Meter": pdf["Meter"].values, "value": pdf["value"].values,
-            "mean": pd.array(out_mean, dtype="Float64"), "std": pd.array(out_std, dtype="Float64"),
-            "outlier": pd.array(out_flag, dtype="boolean"),
-        })
-    return step
 
+def _days_to_flag(days: DataFrame, batch_id: int, n: int) -> DataFrame:
+    """``(Meter, day, start, first_day)``: the days whose rows decide the flags that a micro-batch changes.
 
-def outlier_rows(decoded: DataFrame, col: str = "PowerConsumption_Zone1") -> DataFrame:
-    return decoded.where(F.col("Meter").isNotNull() & F.col(col).isNotNull()).select(
-        "Meter", "timestamp", "partition", "offset", F.col(col).alias("value"))
+    ``days`` counts the readings per meter and day of every micro-batch. Flags change from
+    ``first_day`` on, the earliest day that the micro-batch adds to; the days before it
+    are those that hold the last full block. ``start`` is the number of earlier readings.
+    """
+    by_day = Window.partitionBy("Meter").orderBy("day")
+    whole = Window.partitionBy("Meter")
+    counted = days.groupBy("Meter", "day").agg(
+        F.sum("n").alias("n"), F.max(F.col("batch_id") == batch_id).alias("fresh"))
+    placed = (counted.withColumn("start", F.sum("n").over(by_day) - F.col("n"))
+              .withColumn("first_day", F.min(F.when(F.col("fresh"), F.col("day"))).over(whole))
+              .withColumn("first", F.min(F.when(F.col("fresh"), F.col("start"))).over(whole)))
+    block = (F.floor((F.col("first") + 1) / (n + 1)) - 1) * (n + 1)
+    return placed.where(F.col("start") + F.col("n") > block).select("Meter", "day", "start", "first_day")
 
 
 def start_outliers(messages: DataFrame, out_path: str, checkpoint: str, n: int = 5,
                    trigger: dict | None = None) -> StreamingQuery:
     """Flags Zone1 outliers per meter against its last full block of n, as messages arrive.
 
-    State per meter is the position, the open block (at most n values) and the
-    statistics of the last closed block, kept in the checkpoint. Within a
-    micro-batch a meter's messages are handled in arrival order.
+    Every micro-batch adds its readings, and their counts per meter and day of
+    arrival, to the job's state below ``out_path``. It then flags its meters' readings
+    from the first day that it adds to, so a message that comes after later ones
+    corrects their flags. The flags (see ``current_outliers``) hence do not depend on how
+    the messages are cut into micro-batches, and usually only the current day is read.
     """
-    rows = outlier_rows(decode_messages(messages))
-    flagged = rows.groupBy("Meter").applyInPandasWithState(
-        _outlier_fn(n), OUTLIER_SCHEMA, OUTLIER_STATE, "append", GroupStateTimeout.NoTimeout)
-    return _writer(flagged, checkpoint, trigger).outputMode("append").format("parquet").start(out_path)
+    def write(df: DataFrame, batch_id: int) -> None:
+        spark = df.sparkSession
+        readings, days = f"{out_path}/readings", f"{out_path}/days"
+        (outlier_rows(decode_messages(df)).repartitionByRange("day", "Meter", "offset")
+         .write.mode("overwrite").partitionBy("day").parquet(_batch_folder(readings, batch_id)))
+        seen = spark.read.schema(READING_SCHEMA).parquet(readings).where(F.col("batch_id") <= batch_id)
+        (seen.where(F.col("batch_id") == batch_id).groupBy("Meter", "day").agg(F.count(F.lit(1)).alias("n"))
+         .write.mode("overwrite").parquet(_batch_folder(days, batch_id)))
+        wanted = _days_to_flag(spark.read.schema(DAY_SCHEMA).parquet(days).where(F.col("batch_id") <= batch_id),
+                               batch_id, n).persist()
+        try:
+            least = wanted.agg(F.min("day")).first()[0]
+            order = Window.partitionBy("Meter", "day").orderBy(*ARRIVAL, "value")
+            placed = (seen.where(F.col("day") >= F.lit(least).cast("date")).join(wanted, ["Meter", "day"])
+                      .withColumn("_i", F.col("start") + F.row_number().over(order) - 1))
+            flags = against_blocks(placed, "Meter", "value", n).where(F.col("day") >= F.col("first_day"))
+            flags.select("partition", "offset", "Meter", "value", "mean", "std", "outlier", "day").write.mode(
+                "overwrite").parquet(_batch_folder(f"{out_path}/flags", batch_id))
+        finally:
+            wanted.unpersist()
+    return _writer(messages, checkpoint, trigger).foreachBatch(write).start()
+
+
+def current_outliers(spark: SparkSession, out_path: str) -> DataFrame:
+    """One row per reading with its current flag: that of the last micro-batch that flagged its meter and day."""
+    flags = spark.read.schema(FLAG_SCHEMA).parquet(f"{out_path}/flags")
+    last = flags.groupBy("Meter", "day").agg(F.max("batch_id").alias("batch_id"))
+    return flags.join(last, ["Meter", "day", "batch_id"], "left_semi").select(
+        "partition", "offset", "Meter", "value", "mean", "std", "outlier")

@@ -10,7 +10,7 @@ from gridlytics.plans import messages as plans
 from gridlytics.sources.messages import read_topic_stream
 from gridlytics.streaming import jobs
 from gridlytics.streaming.enrich import read_processed
-from tests.oracle import normalise
+from tests.oracle import assert_same, normalise
 
 
 @pytest.fixture(scope="module")
@@ -53,20 +53,10 @@ def test_enrich_stream_equals_batch_across_restart(spark, landing):
     assert normalise(got) == normalise(want[got.columns])
 
 
-def test_outlier_state_survives_restart(spark, landing):
-    base, msgs = _run_twice(spark, landing, jobs.start_outliers, "outliers")
-    got = spark.read.parquet(f"{base}/out")
-    one_pass = tempfile.mkdtemp(prefix="outliers-once-")
-    root, staged, _ = landing
-    _land(spark, one_pass, staged, [0, 1, 2, 3])
-    src = read_topic_stream(spark, os.path.join(one_pass, "topic"))
-    jobs.start_outliers(src, f"{one_pass}/out", f"{one_pass}/ck").awaitTermination()
-    want = spark.read.parquet(f"{one_pass}/out")
-    # Arrival order is by offset within each file round, so rows seen before the
-    # restart keep their flags; compare the rows of the first round.
-    first = got.where(F.pmod("offset", F.lit(4)) < 2).select("partition", "offset").count()
-    assert first > 0
-    assert got.count() == want.count()
+def test_outlier_flags_do_not_depend_on_micro_batches(spark, landing, small):
+    """Four micro-batches, each with messages older than ones already flagged, and a restart."""
+    base, _ = _run_twice(spark, landing, jobs.start_outliers, "outliers")
+    assert_same(jobs.current_outliers(spark, f"{base}/out"), small, plans.OUTLIER_MONITOR_SQL)
 
 
 def test_processed_points_equal_batch_across_restart(spark, landing):
