@@ -33,13 +33,16 @@ def _batch_folder(path: str, batch_id: int) -> str:
     return f"{path}/batch_id={batch_id}"
 
 
-def _log_writer(path: str, partition_by: list[str] | None = None) -> Callable[[DataFrame, int], None]:
-    """foreachBatch writer: each micro-batch overwrites its own batch folder."""
+def _log_writer(path: str, partition_by: list[str] | None = None,
+                spread_by: str | None = None) -> Callable[[DataFrame, int], None]:
+    """foreachBatch writer: each micro-batch overwrites its own batch folder.
+
+    Rows are range-partitioned by the folder columns and then ``spread_by``, so a task
+    writes few folders and one that gets most of the rows is split over several tasks.
+    """
     def write(df: DataFrame, batch_id: int) -> None:
         if partition_by:
-            # One task per folder: a micro-batch is bounded by the source's batch
-            # size, so no folder of one batch outgrows a task.
-            df = df.repartition(*partition_by)
+            df = df.repartitionByRange(*partition_by, *([spread_by] if spread_by else []))
             df.write.mode("overwrite").partitionBy(*partition_by).parquet(_batch_folder(path, batch_id))
         else:
             df.write.mode("overwrite").parquet(_batch_folder(path, batch_id))
@@ -131,7 +134,7 @@ def start_raw_points(messages: DataFrame, log_path: str, checkpoint: str,
                 unusable_messages(df).write.mode("overwrite").parquet(_batch_folder(quarantine_path, batch_id))
             pts = to_points(decode_messages(df), RAW_MEASUREMENT, MEASURES, order=ARRIVAL)
             pts = pts.withColumn("date", F.to_date("ts"))
-            _log_writer(log_path, ["measurement", "date"])(pts, batch_id)
+            _log_writer(log_path, ["measurement", "date"], spread_by="ts")(pts, batch_id)
         finally:
             df.unpersist()
     return _writer(messages, checkpoint, trigger).foreachBatch(write).start()
@@ -162,7 +165,7 @@ def start_processed_points(messages: DataFrame, log_path: str, checkpoint: str,
             rows = rows.withColumn("Humidity_Classification", F.col("Humidity_Classification").cast("double"))
             pts = to_points(rows, PROCESSED_MEASUREMENT, PROCESSED_FIELDS, order=ARRIVAL + ["payload"])
             pts = pts.withColumn("date", F.to_date("ts"))
-            _log_writer(log_path, ["measurement", "date"])(pts, batch_id)
+            _log_writer(log_path, ["measurement", "date"], spread_by="ts")(pts, batch_id)
         finally:
             df.unpersist()
     return _writer(messages, checkpoint, trigger).foreachBatch(write).start()
@@ -349,8 +352,9 @@ def start_late_dedup(messages: DataFrame, out_path: str, checkpoint: str, delay:
 READING_SCHEMA = ("Meter bigint, timestamp timestamp, partition int, offset bigint, value double, "
                   "day date, batch_id bigint")
 FLAG_SCHEMA = ("partition int, offset bigint, Meter bigint, value double, mean double, std double, outlier boolean, "
-               "day date, batch_id bigint")
-DAY_SCHEMA = "Meter bigint, day date, n bigint, batch_id bigint"
+               "batch_id bigint")
+DAY_SCHEMA = ("Meter bigint, day date, n bigint, earliest struct<timestamp: timestamp, partition: int, offset: bigint>, "
+              "batch_id bigint")
 
 
 def outlier_rows(decoded: DataFrame, col: str = "PowerConsumption_Zone1") -> DataFrame:
@@ -360,21 +364,22 @@ def outlier_rows(decoded: DataFrame, col: str = "PowerConsumption_Zone1") -> Dat
 
 
 def _days_to_flag(days: DataFrame, batch_id: int, n: int) -> DataFrame:
-    """``(Meter, day, start, first_day)``: the days whose rows decide the flags that a micro-batch changes.
+    """``(Meter, day, start, since)``: the days whose rows decide the flags that a micro-batch changes.
 
-    ``days`` counts the readings per meter and day of every micro-batch. Flags change from
-    ``first_day`` on, the earliest day that the micro-batch adds to; the days before it
-    are those that hold the last full block. ``start`` is the number of earlier readings.
+    ``days`` has the count and the earliest arrival of the readings of every micro-batch,
+    per meter and day. Flags change from ``since`` on, the earliest reading that the
+    micro-batch adds; the last full block before it may lie in earlier days. ``start`` is
+    the number of the meter's readings before the day.
     """
-    by_day = Window.partitionBy("Meter").orderBy("day")
-    whole = Window.partitionBy("Meter")
+    fresh = F.col("batch_id") == batch_id
     counted = days.groupBy("Meter", "day").agg(
-        F.sum("n").alias("n"), F.max(F.col("batch_id") == batch_id).alias("fresh"))
-    placed = (counted.withColumn("start", F.sum("n").over(by_day) - F.col("n"))
-              .withColumn("first_day", F.min(F.when(F.col("fresh"), F.col("day"))).over(whole))
-              .withColumn("first", F.min(F.when(F.col("fresh"), F.col("start"))).over(whole)))
-    block = (F.floor((F.col("first") + 1) / (n + 1)) - 1) * (n + 1)
-    return placed.where(F.col("start") + F.col("n") > block).select("Meter", "day", "start", "first_day")
+        F.sum("n").alias("n"), F.min(F.when(fresh, F.col("earliest"))).alias("since"))
+    by_day, whole = Window.partitionBy("Meter").orderBy("day"), Window.partitionBy("Meter")
+    placed = counted.withColumn("start", F.sum("n").over(by_day) - F.col("n"))
+    first = F.min(F.when(F.col("since").isNotNull(), F.col("start"))).over(whole)
+    placed = placed.withColumn("block", (F.floor((first + 1) / (n + 1)) - 1) * (n + 1))
+    return placed.withColumn("since", F.min("since").over(whole)).where(
+        F.col("start") + F.col("n") > F.col("block")).select("Meter", "day", "start", "since")
 
 
 def start_outliers(messages: DataFrame, out_path: str, checkpoint: str, n: int = 5,
@@ -383,7 +388,7 @@ def start_outliers(messages: DataFrame, out_path: str, checkpoint: str, n: int =
 
     Every micro-batch adds its readings, and their counts per meter and day of
     arrival, to the job's state below ``out_path``. It then flags its meters' readings
-    from the first day that it adds to, so a message that comes after later ones
+    from the earliest one that it adds, so a message that comes after later ones
     corrects their flags. The flags (see ``current_outliers``) hence do not depend on how
     the messages are cut into micro-batches, and usually only the current day is read.
     """
@@ -393,7 +398,8 @@ def start_outliers(messages: DataFrame, out_path: str, checkpoint: str, n: int =
         (outlier_rows(decode_messages(df)).repartitionByRange("day", "Meter", "offset")
          .write.mode("overwrite").partitionBy("day").parquet(_batch_folder(readings, batch_id)))
         seen = spark.read.schema(READING_SCHEMA).parquet(readings).where(F.col("batch_id") <= batch_id)
-        (seen.where(F.col("batch_id") == batch_id).groupBy("Meter", "day").agg(F.count(F.lit(1)).alias("n"))
+        (seen.where(F.col("batch_id") == batch_id).groupBy("Meter", "day")
+         .agg(F.count(F.lit(1)).alias("n"), F.min(arrival_order()).alias("earliest"))
          .write.mode("overwrite").parquet(_batch_folder(days, batch_id)))
         wanted = _days_to_flag(spark.read.schema(DAY_SCHEMA).parquet(days).where(F.col("batch_id") <= batch_id),
                                batch_id, n).persist()
@@ -402,8 +408,8 @@ def start_outliers(messages: DataFrame, out_path: str, checkpoint: str, n: int =
             order = Window.partitionBy("Meter", "day").orderBy(*ARRIVAL, "value")
             placed = (seen.where(F.col("day") >= F.lit(least).cast("date")).join(wanted, ["Meter", "day"])
                       .withColumn("_i", F.col("start") + F.row_number().over(order) - 1))
-            flags = against_blocks(placed, "Meter", "value", n).where(F.col("day") >= F.col("first_day"))
-            flags.select("partition", "offset", "Meter", "value", "mean", "std", "outlier", "day").write.mode(
+            flags = against_blocks(placed, "Meter", "value", n).where(arrival_order() >= F.col("since"))
+            flags.select("partition", "offset", "Meter", "value", "mean", "std", "outlier").write.mode(
                 "overwrite").parquet(_batch_folder(f"{out_path}/flags", batch_id))
         finally:
             wanted.unpersist()
@@ -411,8 +417,7 @@ def start_outliers(messages: DataFrame, out_path: str, checkpoint: str, n: int =
 
 
 def current_outliers(spark: SparkSession, out_path: str) -> DataFrame:
-    """One row per reading with its current flag: that of the last micro-batch that flagged its meter and day."""
+    """One row per reading with its current flag, that of the last micro-batch which flagged it."""
     flags = spark.read.schema(FLAG_SCHEMA).parquet(f"{out_path}/flags")
-    last = flags.groupBy("Meter", "day").agg(F.max("batch_id").alias("batch_id"))
-    return flags.join(last, ["Meter", "day", "batch_id"], "left_semi").select(
-        "partition", "offset", "Meter", "value", "mean", "std", "outlier")
+    last = F.max("batch_id").over(Window.partitionBy("partition", "offset"))
+    return flags.withColumn("last", last).where(F.col("batch_id") == F.col("last")).drop("batch_id", "last")
