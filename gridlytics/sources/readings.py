@@ -7,8 +7,11 @@ the text and never hold NaN.
 
 from __future__ import annotations
 
+import csv
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from gridlytics.functions.parsing import nan_to_null, reading_time
 from gridlytics.schema import MEASURES, METER_READINGS_SCHEMA, TYPED_READINGS_COLUMNS
@@ -19,14 +22,35 @@ def read_meter_readings(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(METER_READINGS_SCHEMA).parquet(path)
 
 
+def _file_headers(spark: SparkSession, path: str) -> dict[str, list[str]]:
+    """The files of each header line. Like Spark's own file listing, this is one entry per file."""
+    lines = spark.read.text(path).select("value", F.col("_metadata.file_path").alias("file"),
+                                         F.col("_metadata.file_block_start").alias("start"))
+    first = (lines.where("start = 0").withColumn("at", F.monotonically_increasing_id())
+             .groupBy("file").agg(F.min_by("value", "at").alias("header")))
+    files: dict[str, list[str]] = {}
+    for row in first.collect():
+        files.setdefault(row["header"], []).append(row["file"])
+    return files
+
+
 def read_readings_csv(spark: SparkSession, path: str) -> DataFrame:
-    """CSV export with a header, read with the explicit readings schema."""
-    return (
-        spark.read.option("header", "true")
-        .option("mode", "PERMISSIVE")
-        .schema(METER_READINGS_SCHEMA)
-        .csv(path)
-    )
+    """CSV exports matched by the column names of each file's header line.
+
+    Files may order their columns differently, lack some (null) or have others (left
+    out). One pass over the lines finds the headers; the files of a header are then read
+    together.
+    """
+    types = {f.name: f.dataType for f in METER_READINGS_SCHEMA}
+    out = spark.createDataFrame([], METER_READINGS_SCHEMA)
+    for header, files in _file_headers(spark, path).items():
+        names = [name.strip() for name in next(csv.reader([header.removeprefix("\ufeff")]), [])]
+        schema = T.StructType([T.StructField(name, types[name]) if name in types and name not in names[:i]
+                               else T.StructField(f"_other{i}", T.StringType()) for i, name in enumerate(names)])
+        rows = spark.read.option("header", True).schema(schema).csv(path)
+        rows = rows.where(F.col("_metadata.file_path").isin(files))  # prunes the other files
+        out = out.unionByName(rows.select(*[name for name in types if name in names]), allowMissingColumns=True)
+    return out
 
 
 def typed_readings(raw: DataFrame, keep_unreadable_time: bool = True) -> DataFrame:
@@ -64,11 +88,20 @@ def load_readings(raw: DataFrame, out_path: str | None = None,
     if quarantine_path:
         quarantined_readings(raw).write.mode("overwrite").parquet(quarantine_path)
     if out_path:
-        (typed.withColumn("date", F.to_date("ts")).write.mode("overwrite")
-         .partitionBy("date").parquet(out_path))
+        # Arranged by date first, so that a date gets a few files and not one from every task.
+        (typed.withColumn("date", F.to_date("ts")).repartitionByRange("date", "meter_id", "ts")
+         .write.mode("overwrite").partitionBy("date").parquet(out_path))
     return typed
 
 
+def load_readings_csv(spark: SparkSession, path: str, out_path: str, quarantine_path: str) -> DataFrame:
+    """Loads CSV exports into the typed table, and returns that table as written."""
+    load_readings(read_readings_csv(spark, path), out_path, quarantine_path)
+    schema = T.StructType([T.StructField(c, T.TimestampType()) if c == "ts" else METER_READINGS_SCHEMA[c]
+                           for c in TYPED_READINGS_COLUMNS])
+    return spark.read.schema(schema).parquet(out_path).select(*TYPED_READINGS_COLUMNS)
+
+
 def select_rename(df: DataFrame, mapping: dict[str, str], types: dict[str, str] | None = None) -> DataFrame:
     """Picks the columns in ``mapping`` (old name to new name), optionally casting by new name."""
     types = types or {}

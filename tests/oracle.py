@@ -7,6 +7,7 @@ import os
 
 import duckdb
 import pandas as pd
+from pyspark.sql.types import IntegralType
 
 TABLES = ["meter_readings", "raw_messages", "power_points", "point_writes"]
 
@@ -47,16 +48,31 @@ def normalise(df: pd.DataFrame) -> list[tuple]:
     rows = []
     for rec in df.itertuples(index=False, name=None):
         rows.append(tuple(_norm_value(v) for v in rec))
-    return sorted(rows, key=lambda r: tuple((x is None, str(x)) for x in r))
+    return sorted(rows, key=lambda r: tuple((x is None, _sort_text(x)) for x in r))
+
+
+def _sort_text(v) -> str:
+    """Text that sorts a whole number alike whether one side holds it as an integer or a float."""
+    return str(float(v)) if isinstance(v, int) and not isinstance(v, bool) else str(v)
+
+
+def _exact_integers(pdf: pd.DataFrame, names: list[str]) -> pd.DataFrame:
+    """Integer columns with nulls, which pandas holds as floats, as integers again."""
+    for c in names:
+        if pd.api.types.is_float_dtype(pdf[c].dtype):
+            pdf[c] = pdf[c].astype("Int64")
+    return pdf
 
 
 def spark_rows(sdf) -> tuple[list[str], list[tuple]]:
-    pdf = sdf.toPandas()
+    pdf = _exact_integers(sdf.toPandas(), [f.name for f in sdf.schema if isinstance(f.dataType, IntegralType)])
     return list(pdf.columns), normalise(pdf)
 
 
 def duck_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
-    pdf = duck(folder).execute(sql).df()
+    result = duck(folder).execute(sql)
+    integers = [c[0] for c in result.description if str(c[1]) in ("BIGINT", "INTEGER")]
+    pdf = _exact_integers(result.df(), integers)
     for c in pdf.columns:
         if isinstance(pdf[c].dtype, pd.DatetimeTZDtype):
             pdf[c] = pdf[c].dt.tz_convert("UTC").dt.tz_localize(None)
