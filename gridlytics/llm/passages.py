@@ -33,6 +33,8 @@ _SPACE = b" \t\n\r\x0b\x0c"
 
 def window_names(words: Words, window: int) -> tuple[np.ndarray, np.ndarray]:
     """Places at which windows begin, and the name of each window."""
+    if len(words.hashes) < window:
+        return np.zeros(0, np.int64), np.zeros(0, np.uint64)
     core = min(CORE, window)
     least, width, wanted = words.runs(core)[0], 1, window - core + 1
     while width < wanted:

@@ -248,3 +248,10 @@ def test_repeated_passages_match_a_search_of_all_windows(docs, texts, window):
     assert sorted(" ".join((r.text or "").split()) for r in kept) == sorted(r.text or "" for r in got)
     assert {r.text for r in kept if not r.n_removed} <= {t[1] for t in texts}
     assert remove_repeats(none_of(docs)).count() == 0
+
+
+def test_short_texts_alone_in_a_partition_stay_whole(spark):
+    rows = [(i, " ".join(invented(i, n)), "x", "y") for i, n in enumerate((6, 13, 27, 38))]
+    alone = spark.createDataFrame(spark.sparkContext.parallelize(rows, len(rows)), DOCS)
+    got = remove_repeats(alone).collect()
+    assert sorted((r.doc_id, r.text, r.n_words, r.n_removed) for r in got) == [(i, t, len(t.split()), 0) for i, t, *_ in rows]
