@@ -28,8 +28,8 @@ def _checksum() -> Column:
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents whose text is in a language that the labelled documents teach; ``lang`` stays as given."""
-    found = identify_language(docs, train_language_model(docs))
-    return found.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= LEAST_LANGUAGE_SCORE)).select(*docs.columns)
+    found = identify_language(docs, train_language_model(docs), plausible=True)
+    return found.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= LEAST_LANGUAGE_SCORE) & F.col("plausible")).select(*docs.columns)
 
 
 def one_of_similar(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -6,9 +6,11 @@ model is a matrix of log-probabilities, one row per language, sent to every task
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +22,12 @@ from gridlytics.llm.tables import text_slices
 BITS = 16
 ORDERS = (2, 3)
 UNKNOWN = "und"
+#: Words of letters only; numbers, keys and marks say nothing about a text's language.
+_WORDS = re.compile(r"(?<!\w)[^\W\d_]+(?!\w)")
+#: Standard errors by which chance may lower a clean text's mean log-probability.
+_ERRORS = 4
+_RUN = 10  # words that are taken to be in one language
+_OVERLAP = sum(ORDERS)  # n-grams that share a character
 
 
 def ngram_buckets(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -74,6 +82,35 @@ class LanguageModel:
         scores = np.exp(scores - scores.max(1, keepdims=True))
         return scores / scores.sum(1, keepdims=True)
 
+    @cached_property
+    def _usual(self) -> tuple[np.ndarray, np.ndarray]:
+        """Least mean log-probability of an n-gram that is usual in each language, and the deviation of single ones.
+
+        The least is half way from the language's own n-grams to those of the nearest other
+        language, or to random ones where these are nearer.
+        """
+        weights = self.weights.astype(np.float64)
+        shares = np.exp(weights)
+        means = weights @ shares.T
+        own = means.diagonal().copy()
+        np.fill_diagonal(means, weights.mean(1))
+        return (own + means.max(1)) / 2, np.sqrt(((weights - own[:, None]) ** 2 * shares).sum(1))
+
+    def plausible(self, texts: list[str]) -> np.ndarray:
+        """Whether each text's words are as likely as is usual in the learned languages.
+
+        Posteriors only compare the learned languages; this tells texts in none of them.
+        Every few words count in the language that suits them best, so a text may mix languages.
+        The shorter a text, the less likely its words may be.
+        """
+        runs = [[" ".join(words[k : k + _RUN]) for k in range(0, len(words), _RUN)] or [t] for t, words in zip(texts, map(_WORDS.findall, texts))]
+        found, starts = ngram_buckets([run for own in runs for run in own])
+        count, (least, deviation) = np.diff(starts), self._usual
+        above = np.stack([np.add.reduceat(row[found], starts[:-1], dtype=np.float64) for row in self.weights]) - least[:, None] * count
+        first = np.cumsum([0, *map(len, runs)])[:-1]
+        chance = np.sqrt(_OVERLAP * np.add.reduceat(count * deviation[above.argmax(0)] ** 2, first))
+        return np.add.reduceat(above.max(0), first) >= -_ERRORS * chance
+
 
 def train_language_model(labelled: DataFrame) -> LanguageModel:
     """Fit the model on every row of ``labelled`` (``text``, ``lang``) that has both.
@@ -95,26 +132,34 @@ def train_language_model(labelled: DataFrame) -> LanguageModel:
     return LanguageModel(languages, np.log(counts / counts.sum(1, keepdims=True)).astype(np.float32), np.log(priors / priors.sum()))
 
 
-def identify_language(docs: DataFrame, model: LanguageModel, text_column: str = "text", keep_text: bool = True) -> DataFrame:
+def identify_language(docs: DataFrame, model: LanguageModel, text_column: str = "text", keep_text: bool = True,
+                      plausible: bool = False) -> DataFrame:
     """Every row of ``docs`` with ``lang_pred`` and ``score``, from its whole text alone.
 
     ``score`` is the language's posterior probability. A text that is null or has no
     letter gets ``und`` and 0. Repeated rows are scored one by one. Input columns of the
     two names are replaced; ``keep_text=False`` leaves the text out of the result.
+    ``plausible=True`` adds a column ``plausible``: false for texts that are unlikely in
+    every learned language, such as those in a language that the model never saw.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    docs = docs.drop("lang_pred", "score")
+    added = ["lang_pred", "score", *["plausible"] * plausible]
+    docs = docs.drop(*added)
     kept = [c for c in docs.columns if keep_text or c != text_column]
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches, text_column):
             texts = part[text_column].to_pylist()
             known = [i for i, t in enumerate(texts) if t and any(map(str.isalpha, t))]
-            lang, best = np.full(len(texts), UNKNOWN, object), np.zeros(len(texts))
+            lang, best, usual = np.full(len(texts), UNKNOWN, object), np.zeros(len(texts)), np.zeros(len(texts), bool)
             if known:
                 chances = shared.value.posteriors([texts[i] for i in known])
                 lang[known] = np.array(shared.value.languages, object)[chances.argmax(1)]
                 best[known] = chances.max(1)
-            yield pa.RecordBatch.from_arrays([*(part[c] for c in kept), pa.array(lang, pa.string()), pa.array(best)], [*kept, "lang_pred", "score"])
+                if plausible:
+                    usual[known] = shared.value.plausible([texts[i] for i in known])
+            found = [pa.array(lang, pa.string()), pa.array(best), pa.array(usual)][: len(added)]
+            yield pa.RecordBatch.from_arrays([*(part[c] for c in kept), *found], [*kept, *added])
 
-    return docs.mapInArrow(score, docs.select(*kept).schema.add("lang_pred", "string").add("score", "double"))
+    schema = docs.select(*kept).schema.add("lang_pred", "string").add("score", "double")
+    return docs.mapInArrow(score, schema.add("plausible", "boolean") if plausible else schema)

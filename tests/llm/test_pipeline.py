@@ -1,5 +1,7 @@
 """The corpus pipeline on the smallest tables."""
 
+import random
+
 import corpus_pipeline
 from gridlytics.llm.tables import read_table, saved
 
@@ -16,3 +18,17 @@ def test_stages_keep_columns_and_take_effect(spark, small):
     assert counts == sorted(counts, reverse=True) and 0.5 * counts[0] < counts[-1] < counts[0]
     packed = corpus_pipeline.STAGES[-1][1](spark, docs, small)
     assert packed.select("doc_id").distinct().count() == counts[-1]
+
+
+def test_unknown_languages_and_gibberish_go(spark, medium):
+    docs = read_table(spark, medium, "documents")
+    draw = random.Random(3)
+    strange = [  # made up for the test
+        "Все люди рождаются свободными и равными в своем достоинстве и правах. " * 5,
+        "Wszyscy ludzie rodzą się wolni i równi pod względem swej godności i swych praw. " * 5,
+        "Tutti gli esseri umani nascono liberi ed eguali in dignità e diritti. " * 5,
+        "".join(draw.choices("abcdefghijklmnopqrstuvwxyz   ", k=800))]
+    added = spark.createDataFrame([(-1 - i, t) for i, t in enumerate(strange)], "doc_id long, text string")
+    kept = corpus_pipeline.known_language(spark, docs.unionByName(added, allowMissingColumns=True), medium)
+    assert kept.where("doc_id < 0").count() == 0
+    assert kept.count() == docs.where("text RLIKE '[a-zA-Z]'").count()
