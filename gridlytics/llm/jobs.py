@@ -15,6 +15,7 @@ from gridlytics.llm.language import identify_language, train_language_model
 from gridlytics.llm.packing import pack_pieces, token_pieces
 from gridlytics.llm.passages import remove_repeats
 from gridlytics.llm.quality import score_quality, train_quality_model
+from gridlytics.llm.rules import BASE_RULES, judge_quality
 from gridlytics.llm.shards import contiguous_shards
 from gridlytics.llm.similar import similar_documents
 from gridlytics.llm.tables import read_table, saved
@@ -109,3 +110,11 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     return remove_repeats(docs, layout=False).select(
         "doc_id", "n_words", "n_removed", F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256).alias("kept_sha256"), "spans")
+
+
+def document_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Measures of every document and whether it passes the quality rules."""
+    judged = judge_quality(read_table(spark, folder, "documents"))
+    base = F.arrays_overlap("broken", F.array(*[F.lit(rule.name) for rule in BASE_RULES]))
+    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+                         base.alias("base_failed"), (F.size("broken") == 0).alias("kept"), "broken")
