@@ -64,15 +64,16 @@ def find_contamination(docs: DataFrame, items: DataFrame, window: int = WINDOW)
     windows = saved(benchmark_windows(items, window), "windows")
     distinct = windows.dropDuplicates(["id"]).select("id", "window")
     sizes = [r[0] for r in distinct.select(F.least(F.size("window"), F.lit(SHINGLE))).distinct().collect()]  # at most 3 numbers
-    # Shingles compare in Spark's own lower case, which is quick; texts that are equal in
-    # ASCII lower case are equal in it, so none is missed, and the words decide afterwards.
+    # Shingles compare in Spark's own lower case, which is quick. Both sides take it word by
+    # word, as some letters change with their neighbours: words that are equal in ASCII lower
+    # case are then equal in it, so none is missed, and the words decide afterwards.
     own = F.coalesce(*[F.when(F.size("window") >= k if k == SHINGLE else F.size("window") == k, _shingles(F.col("folded"), k)) for k in sizes],
                      F.array().cast("array<struct<at:int,token:bigint>>"))
     parts = saved(distinct.withColumn("folded", F.transform("window", F.lower)).select("id", "window", F.inline(own)), "window-shingles")
     tokens = parts.select("token").distinct()
     if tokens.count() <= BROADCAST_ROWS:
         tokens = F.broadcast(tokens)
-    found = let(words(F.lower("text")), lambda w: F.concat(*[F.coalesce(_shingles(w, k), F.array().cast("array<struct<at:int,token:bigint>>"))
+    found = let(F.transform(words(F.col("text")), F.lower), lambda w: F.concat(*[F.coalesce(_shingles(w, k), F.array().cast("array<struct<at:int,token:bigint>>"))
                                                           for k in sizes or [SHINGLE]]))
     places = saved(docs.select("doc_id", "mark", F.inline(found)).join(tokens, "token"), "places")
 

@@ -25,6 +25,8 @@ from gridlytics.session import run_dir
 
 SHARDS = 40
 KEPT_QUALITY = 0.3
+#: Marks of the byte-level vocabulary that are one token wherever a text spells them out.
+SPECIAL_TOKENS = {"<|endoftext|>": 50256}
 URL_RULES = [
     Rule("allow", "org"),
     Rule("block", "example.org", "/es/"),
@@ -61,7 +63,7 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality score of every document; one fold of five is kept out of training."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     labels = read_table(spark, folder, "labels").select("doc_id", F.col("quality").alias("label"))
-    model = train_quality_model(docs.join(labels.where(~held_out(5, 0)), "doc_id"))
+    model = train_quality_model(docs, labels.where(~held_out(5, 0)))
     return score_quality(docs, model).select(
         "doc_id", held_out(5, 0).alias("held_out"), "score", (F.col("score") >= KEPT_QUALITY).cast("int").alias("predicted"))
 
@@ -87,7 +89,7 @@ def packed_documents(spark: SparkSession, folder: str, tokenizer: str | None = N
     folder that the environment variable TOKENIZER_DIR names.
     """
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    pieces = token_pieces(docs, tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    pieces = token_pieces(docs, tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), special=SPECIAL_TOKENS)
     pieces = saved(pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"), "pieces")
     return pack_pieces(pieces).select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
 

@@ -28,27 +28,32 @@ BLOCK = 512  # pieces that are divided together
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
-def load_tokenizer(path: str) -> tiktoken.Encoding:
-    """Byte-level tokenizer from a rank file: a token in base 64 and its id on each line."""
+def load_tokenizer(path: str, special: dict[str, int] | None = None) -> tiktoken.Encoding:
+    """Byte-level tokenizer from a rank file: a token in base 64 and its id on each line.
+
+    ``special`` names marks that are one token each, with their ids.
+    """
     with open(path, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+    special = special or {}
+    ranks = {token: rank for token, rank in ranks.items() if rank not in special.values()}
+    return tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=special)
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = 1024, end: int = 0,
-                 id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+                 id_column: str = "doc_id", text_column: str = "text", special: dict[str, int] | None = None) -> DataFrame:
     """Cut every document into pieces of at most ``capacity`` tokens: ``(id, start, length, ids, doc_tokens)``.
 
-    ``tokenizer`` is the path of a rank file that every executor has. Texts are ordinary
-    throughout: strings that look like special tokens are not.
+    ``tokenizer`` is the path of a rank file that every executor has. Marks in
+    ``special`` become their one id; all other text is ordinary.
     Each document ends with the id ``end``, so null and empty texts have one token.
     ``ids`` are little-endian unsigned 32-bit numbers; ``start`` counts the document's
     tokens before the piece. Repeated rows are documents of their own.
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding, last = load_tokenizer(tokenizer), np.array([end], np.uint32)
+        encoding, last = load_tokenizer(tokenizer, special), np.array([end], np.uint32)
         for part in text_slices(batches, "text"):
-            found = [x for text in part["text"].to_pylist() for x in (encoding.encode_to_numpy(text or "", disallowed_special=()), last)]
+            found = [x for text in part["text"].to_pylist() for x in (encoding.encode_to_numpy(text or "", allowed_special="all"), last)]
             tokens = np.concatenate(found).astype("<u4")
             first = np.concatenate([[0], np.cumsum([len(x) for x in found])[1::2]])
             sizes = np.diff(first)

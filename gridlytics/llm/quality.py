@@ -126,22 +126,26 @@ class AttentionModel:
         return self
 
 
-def train_quality_model(labelled: DataFrame, documents: int = 2000, passages: int = 16) -> AttentionModel:
-    """Fit the model on a bounded sample of ``labelled`` (``doc_id``, ``text``, ``label`` 0 or 1).
+def train_quality_model(docs: DataFrame, labels: DataFrame, documents: int = 2000) -> AttentionModel:
+    """Fit the model on the texts of ``docs`` (``doc_id``, ``text``) that ``labels`` marks (``doc_id``, ``label`` 0 or 1).
 
-    The sample has at most ``documents`` rows, picked by a hash of the id, with at most
-    ``passages`` evenly spaced passages each; only their features reach the Spark driver.
-    Rows without a label are left out. Without any row the model scores everything alike.
+    At most ``documents`` labels are used, picked by a hash of the id before any text is
+    read. All passages of their documents count; only features reach the Spark driver, less
+    than a byte for each byte of text. Rows without an id or a label are left out, and of rows with
+    one id one is used. Without any row the model scores everything alike.
     """
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches, "text"):
             features, first = encode_passages(part["text"])
-            bags = [features[np.unique(np.linspace(a, b - 1, min(b - a, passages)).astype(int))] for a, b in zip(first, first[1:])]
+            bags = [features[a:b] for a, b in zip(first, first[1:])]
             yield pa.RecordBatch.from_arrays([part["label"], pa.array([x.astype(np.float16).tobytes() for x in bags], pa.binary())],
                                              ["label", "features"])
 
-    chosen = labelled.where("label IS NOT NULL").orderBy(F.xxhash64("doc_id"), "doc_id").limit(documents)
-    rows = (chosen.select("text", F.col("label").cast("int").alias("label")).repartition(16)
+    known = labels.select("doc_id", F.col("label").cast("int").alias("label")).where("doc_id IS NOT NULL AND label IS NOT NULL")
+    found = known.join(docs.select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    chosen = found.orderBy(F.xxhash64("doc_id"), "doc_id").limit(documents).collect()  # ids and labels alone
+    chosen = docs.sparkSession.createDataFrame(chosen, known.schema)
+    rows = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").dropDuplicates(["doc_id"]).select("text", "label").repartition(16)
             .mapInArrow(encode, "label int, features binary").toPandas())
     if not len(rows):
         return AttentionModel()

@@ -3,15 +3,17 @@
 Documents link when the Jaccard similarity of their shingle sets reaches a threshold,
 and the result names the connected component of each. Linked sets of bounded size differ
 in a bounded number of shingles. So when the hash space is cut into more parts than
-that, they agree on one part at least: in the order that starts with this part they
-have an identical prefix. The join works in three steps:
+that, they agree on a known number of parts at least: in the orders that start with one of
+these parts they have identical prefixes. The join works in three steps:
 
 1. Documents with an identical prefix, in any of these orders, and of similar size fall
    into one group. Exact copies of a set collapse to one member before.
-2. Groups that share members are joined. Few sets remain in any group, as those of
-   unrelated documents agree on no part.
-3. The members of a group are expanded to their shingles again and verified exactly,
-   in blocks of bounded size, of which only a spanning set of links leaves a task.
+2. Pairs of groups are filtered by how many prefixes two sets must share: a set leaves its
+   most frequent groups, as many as it could lose without losing the last one that it shares
+   with a linked set. Passages that many documents share thus bring none together.
+3. Groups that still share members are joined, and their members are expanded to their
+   shingles again and verified exactly, in blocks of bounded size, of which only a
+   spanning set of links leaves a task.
 """
 
 from __future__ import annotations
@@ -22,7 +24,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridlytics.llm.graph import connected_components
@@ -33,46 +35,45 @@ BLOCK_BYTES = 4 << 20
 MEMBER_BYTES = 2048  # so that a block has at most about two thousand members
 BROADCAST_ROWS = 500_000  # of about 100 bytes each; with more members, texts are shuffled to them
 _ORDERS = 8
+_NAME_BITS = 12
+_NAMES = np.uint64((1 << _NAME_BITS) - 1)
 
 
 @lru_cache(maxsize=None)
-def class_bounds(percent: int, largest: int) -> list[tuple[int, int, int, int]]:
-    """Classes of set sizes up to ``largest``: ``(least, most, parts, rich)``.
+def class_bounds(percent: int, largest: int) -> list[tuple[int, int, int]]:
+    """Classes of set sizes up to ``largest``: ``(least, most, parts)``.
 
     A class holds the pairs whose smaller set has a size between ``least`` and ``most``,
-    a quarter more. ``parts`` is the number of parts of the hash space, and a part counts
-    as a prefix if it has ``rich`` shingles at least: a single shingle is too often
-    shared by chance. There are enough parts that one rich part is equal in two linked
-    sets, given the poor parts that a set of ``least`` shingles usually has.
+    half more. ``parts`` is the number of parts of the hash space: enough for a set of
+    ``least`` shingles to have shingles in a sixth more parts, and three, than linked sets
+    can differ in.
     """
     found, least = [], 1
     while not found or found[-1][1] < largest:
-        most = max(least, least * 5 // 4)
+        most = max(least, least * 3 // 2)
         differ = most * (100 - percent) // percent
-        for rich in (2, 1) if differ > 6 else (1,):
-            parts = differ + 1
-            while differ and parts <= least:
-                mean = least / parts
-                poor = math.exp(-mean) * (1 + mean * (rich == 2))
-                if parts * (1 - poor) - 1.5 * math.sqrt(parts * poor * (1 - poor)) >= differ + 1:
-                    break
-                parts += 1 + parts // 64
-            if 2 * parts <= least:  # else low thresholds would need more parts than they save
+        wanted, parts = min(differ + differ // 6 + 3, least), differ + 1
+        while differ and parts < 8 * least:
+            empty = math.exp(-least / parts)
+            if parts * (1 - empty) - math.sqrt(parts * empty * (1 - empty)) >= wanted:
                 break
-        found.append((least, most, parts, rich))
+            parts += 1 + parts // 32
+        found.append((least, most, parts))
         least = most + 1
     return found
 
 
-def prefix_signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
-    """Signatures of the prefixes of a set, of which two linked, different sets share one at least.
+def prefix_signatures(shingles: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Signatures of a set's prefixes, and how many of each order a linked set shares: ``(signatures, needed)``.
 
-    Sets of a class differ in at most ``most * (100 - percent) / percent`` shingles, so
-    all but as many parts are equal in both. A set with too many poor parts for one of
-    the equal parts to be rich repeats the procedure in another order of the hash space.
+    Sets of a class differ in at most ``most * (100 - percent) / percent`` shingles, and
+    each of them changes one part, so all other parts with shingles are equal in both. A set
+    with shingles in too few parts repeats the procedure in another order of the hash space.
+    The low bits of a signature number its class and order; ``needed`` has these numbers,
+    with the least number of shared signatures in the high bits.
     """
-    size, found = len(shingles), []
-    for number, (least, most, parts, rich) in enumerate(class_bounds(percent, 1 << max(size, 1).bit_length())):
+    size, found, needed = len(shingles), [], []
+    for number, (least, most, parts) in enumerate(class_bounds(percent, 1 << max(size, 1).bit_length())):
         differ = most * (100 - percent) // percent
         if not differ or size < least or size * percent > most * 100:
             continue
@@ -80,40 +81,34 @@ def prefix_signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
             hashes = shingles if order == 0 else np.sort(mix(shingles + np.uint64(order)))
             part = ((hashes >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
             starts = np.flatnonzero(np.append(True, part[1:] != part[:-1]))
-            full = np.diff(np.append(starts, size)) >= rich
-            salt = np.uint64((number * _ORDERS + order + 1) * 0x9E3779B97F4A7C15 % 2**64)
-            found.append(mix(mix(np.add.reduceat(hashes, starts) + salt) + part[starts])[full])
-            if full.sum() > differ:
+            name = np.uint64(number * _ORDERS + order)
+            found.append((mix(mix(np.add.reduceat(hashes, starts)) + part[starts]) & ~_NAMES) | name)
+            needed.append((max(1, len(starts) - differ) << _NAME_BITS) + int(name))
+            if len(starts) > differ:
                 break
         else:
-            found.append(np.array([salt], np.uint64))
-    return np.concatenate(found) if found else np.zeros(0, np.uint64)
+            found.append(np.array([name], np.uint64))  # all such sets of a class form one group
+    return np.concatenate(found) if found else np.zeros(0, np.uint64), np.array(needed, np.int64)
 
 
 def _describe(words: int, percent: int):
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()  # sets of this task whose prefixes are out already
         for part in text_slices(batches, "text"):
-            sizes, nodes, prefixes = [], [], []
+            sizes, nodes, prefixes, needed = [], [], [], []
             for shingles in Words(part["text"], fold=True).shingle_sets(words):
                 node = int(mix(np.sum(mix(shingles), dtype=np.uint64, keepdims=True) + np.uint64(len(shingles))).view(np.int64)[0])
                 fresh = len(shingles) > 0 and node not in seen
                 seen.add(node)
                 sizes.append(len(shingles))
                 nodes.append(node)
-                prefixes.append(prefix_signatures(shingles, percent).view(np.int64) if fresh else np.zeros(0, np.int64))
-            # Within these rows a prefix goes on once; other sets that have it link to the first.
-            flat, own = np.concatenate(prefixes), np.repeat(np.array(nodes, np.int64), [len(p) for p in prefixes])
-            _, first, back = np.unique(flat, return_index=True, return_inverse=True)
-            stays = np.zeros(len(flat), bool)
-            stays[first] = True
-            ends = np.cumsum([0, *map(len, prefixes)])
-            links = own[first[back]]
+                own = prefix_signatures(shingles, percent) if fresh else (np.zeros(0, np.uint64), np.zeros(0, np.int64))
+                prefixes.append(own[0].view(np.int64))
+                needed.append(own[1])
             yield pa.RecordBatch.from_arrays(
                 [part["doc_id"], part["mark"], pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()),
-                 pa.array([flat[a:b][stays[a:b]] for a, b in zip(ends, ends[1:])], pa.list_(pa.int64())),
-                 pa.array([np.unique(links[a:b][~stays[a:b]]) for a, b in zip(ends, ends[1:])], pa.list_(pa.int64()))],
-                ["doc_id", "mark", "n_shingles", "node", "prefixes", "links"])
+                 pa.array(prefixes, pa.list_(pa.int64())), pa.array(needed, pa.list_(pa.int64()))],
+                ["doc_id", "mark", "n_shingles", "node", "prefixes", "needed"])
     return describe
 
 
@@ -169,10 +164,16 @@ def _verify(percent: int):
 
 
 def _shared_prefixes(described: DataFrame) -> DataFrame:
-    """``(a, b)``: sets with an identical prefix, chained so that each group is connected."""
+    """``(a, b)``: sets in one group after the filter, chained so that each group is connected."""
     rows = described.select("node", F.explode("prefixes").alias("prefix"))
-    chained = rows.selectExpr("node AS a", "lag(node) OVER (PARTITION BY prefix ORDER BY node) AS b")
-    return chained.unionByName(described.select(F.col("node").alias("a"), F.explode("links").alias("b"))).where("a != b")
+    name = F.col("prefix").bitwiseAND(int(_NAMES))
+    shared = saved(rows.withColumn("members", F.count("*").over(Window.partitionBy("prefix"))).where("members > 1")
+                   .select("node", "prefix", "members", name.alias("name")).distinct(), "shared-prefixes")
+    needed = (described.select("node", F.explode("needed").alias("needed")).distinct()
+              .select("node", F.shiftright("needed", _NAME_BITS).alias("needed"), F.col("needed").bitwiseAND(int(_NAMES)).alias("name")))
+    often = Window.partitionBy("node", "name").orderBy(F.desc("members"), F.desc("prefix"))
+    stays = shared.withColumn("rank", F.row_number().over(often)).join(needed, ["node", "name"]).where("rank >= needed")
+    return stays.selectExpr("node AS a", "lag(node) OVER (PARTITION BY prefix ORDER BY node) AS b").where("a != b")
 
 
 def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -188,7 +189,7 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     docs = docs.select("doc_id", "text", F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("mark"))
     kind = docs.schema["doc_id"].dataType.simpleString()
     described = saved(docs.mapInArrow(_describe(words, percent), f"doc_id {kind}, mark long, n_shingles long, node long, "
-                                                                 "prefixes array<long>, links array<long>"), "prefixes")
+                                                                 "prefixes array<long>, needed array<long>"), "prefixes")
     full = described.where("n_shingles > 0")
     groups = connected_components(_shared_prefixes(full))
 

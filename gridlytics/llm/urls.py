@@ -54,13 +54,31 @@ def address(url: Column) -> Column:
     return F.when(url.contains("://"), F.when(query == "", plain).otherwise(F.concat_ws("?", plain, F.regexp_replace(query, "^&", ""))))
 
 
+def resolved(base: Column, target: Column) -> Column:
+    """The full address that ``target`` means on the page ``base``; null if it isn't a web address.
+
+    ``target`` may be a full address, or leave out the scheme, the host, or the folder. Dots
+    for this folder and the one above are worked out.
+    """
+    plain = F.trim(target)
+    folder = F.regexp_extract(url_path(base), r"(?s)^(.*/)", 1)
+    path = F.when(plain.startswith("/"), plain).when(plain.startswith("?"), F.concat(url_path(base), plain)).otherwise(
+        F.concat(F.when(folder == "", "/").otherwise(folder), plain))
+    steps = F.split(F.regexp_extract(path, r"(?s)^/?([^?#]*)", 1), "/")
+    up = lambda seen: F.slice(seen, F.lit(1), F.greatest(F.size(seen) - 1, F.lit(0)))
+    walked = F.aggregate(steps, F.array().cast("array<string>"), lambda seen, step: F.when(step == "..", up(seen)).when(step == ".", seen).otherwise(
+        F.concat(seen, F.array(step))))
+    inside = F.concat(F.lit("http://"), url_host(base), F.lit("/"), F.array_join(walked, "/"), F.regexp_extract(path, r"(?s)^[^?#]*(.*)$", 1))
+    return (F.when(plain.startswith("//"), F.concat(F.lit("http:"), plain)).when(plain.rlike(r"(?i)^[a-z][a-z0-9+.-]*://"), plain)
+            .when(plain.rlike(r"(?i)^[a-z][a-z0-9+.-]*:"), F.lit(None)).when((plain == "") | plain.startswith("#"), base)
+            .when(base.contains("://"), inside))
+
+
 def declared_links(pages: DataFrame) -> DataFrame:
     """``(a, b)``: from each page's address to its canonical link and to its redirect, if it has them."""
     links = []
     for pattern, word in ((_CANONICAL, "canonical"), (_REFRESH, "refresh")):
-        target = F.regexp_extract("html", pattern, 1)
-        full = F.when(target.startswith("//"), F.concat(F.lit("http:"), target)).when(
-            target.startswith("/"), F.concat(F.lit("http://"), url_host(F.col("url")), target)).otherwise(target)
+        full = resolved(F.col("url"), F.regexp_extract("html", pattern, 1))
         links.append(pages.where(F.col("html").rlike(f"(?i){word}")).select(address(F.col("url")).alias("a"), address(full).alias("b")))
     return reduce(DataFrame.unionByName, links).where("a IS NOT NULL AND b IS NOT NULL")
 

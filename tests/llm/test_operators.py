@@ -89,12 +89,13 @@ def test_quality_model_tells_held_out_documents_apart(spark):
     clean = [" ".join(invented(i, 40 + i % 50)) for i in range(120)]
     rows = [(i, t if i % 2 else t.replace(" ", "!! ").upper(), i % 2) for i, t in enumerate(clean)]  # shouted text is made up as bad
     frame = spark.createDataFrame(rows, "doc_id long, text string, label int")
-    model = train_quality_model(frame.where("doc_id < 80"))
+    labels = frame.select("doc_id", "label").where("doc_id < 80")
+    model = train_quality_model(frame.drop("label"), labels)
     found = {r.doc_id: r.score for r in score_quality(frame.where("doc_id >= 80"), model).collect()}
     assert all((score > 0.5) == (i % 2 == 1) for i, score in found.items()) and len(found) == 40
     odd = score_quality(spark.createDataFrame([(1, None), (2, ""), (2, "")], "doc_id long, text string"), model).collect()
     assert len(odd) == 3 and all(0 <= r.score <= 1 for r in odd)
-    assert score_quality(frame, train_quality_model(none_of(frame))).count() == 120
+    assert score_quality(frame, train_quality_model(none_of(frame), labels)).count() == 120
 
 
 def test_contamination_matches_a_word_by_word_search(spark, docs, texts):
@@ -121,17 +122,26 @@ def test_contamination_matches_a_word_by_word_search(spark, docs, texts):
     assert find_contamination(none_of(docs), none_of(docs).select(F.col("doc_id").alias("item_id"), "text")).count() == 0
 
 
+def test_letters_that_depend_on_their_neighbours_are_found(spark):
+    passage = "one two three four five six seven eight ΑΣ.Β eleven twelve"
+    docs = spark.createDataFrame([(1, f"before {passage} after"), (2, "ας β")], "doc_id long, text string")
+    found = find_contamination(docs, spark.createDataFrame([(7, passage.upper())], "item_id long, text string")).orderBy("doc_id").collect()
+    assert [len(r["hits"]) for r in found] == [12, 0] and found[0]["items"] == ["7"]
+
+
 def test_blocks_reach_aliases_but_not_explicitly_allowed_pages(spark):
     link = '<link rel="canonical" href="{}">'
     rows = [(1, "http://bad.example/x", None), (2, "http://a.example/1", link.format("http://bad.example/x")),
             (3, "http://b.example/1", link.format("http://a.example/1")), (4, "http://good.example/1", link.format("http://bad.example/x")),
             (5, "https://www.bad.EXAMPLE/y/?utm_source=f#top", ""), (6, "http://c.example/1", "<p>canonical</p>"), (7, None, None), (8, "no scheme", None),
-            (1, "http://bad.example/x", None)]
+            (1, "http://bad.example/x", None), (9, "http://d.example/a/b/page.html?q", link.format("../bad.html")), (10, "http://e.example/", link.format("http://d.example/a/bad.html")),
+            (11, "http://f.example/y/1", link.format("bad.html")), (12, "http://g.example", link.format("mailto:bad.example")), (13, "http://f.example/y/bad.html", "")]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string")
-    rules = [Rule("block", "bad.example"), Rule("allow", "bad.example", "/y"), Rule("allow", "good.example")]
+    rules = [Rule("block", "bad.example"), Rule("allow", "bad.example", "/y"), Rule("allow", "good.example"),
+             Rule("block", "e.example"), Rule("block", "f.example", "/y/bad")]
     got = judge_urls(pages, rules).orderBy("page_id").collect()
     assert [(r.page_id, r.verdict) for r in got] == [(1, "block"), (1, "block"), (2, "block"), (3, "block"), (4, "allow"), (5, "allow"), (6, "allow"),
-                                                     (7, "allow"), (8, "allow")]
+                                                     (7, "allow"), (8, "allow"), (9, "block"), (10, "block"), (11, "block"), (12, "allow"), (13, "block")]
     assert (got[5].host, got[5].path, got[5].rule) == ("www.bad.example", "/y/", "bad.example/y") and got[7].host == ""
     assert judge_urls(pages.where("page_id < 0"), rules).count() == 0
 
@@ -152,10 +162,9 @@ def test_pieces_hold_every_token_once_and_fill_sequences(spark, docs, texts):
     from tokenizers import Tokenizer
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     tokenizer = Tokenizer.from_file(path.replace(".tiktoken", ".json"))  # the same vocabulary, in another library
-    tokenizer.encode_special_tokens = True
     odd = spark.createDataFrame([(1000, "a  b   c \n d\n\n e\n \nf's x  y  z "), (1001, " lead and trail <|endoftext|> x")], "doc_id long, text string")
     source = docs.select("doc_id", "text").unionByName(odd)
-    rows = pack_pieces(saved(token_pieces(source, path, capacity=128), "pieces"), capacity=128).collect()
+    rows = pack_pieces(saved(token_pieces(source, path, capacity=128, special={"<|endoftext|>": 50256}), "pieces"), capacity=128).collect()
     got = {}
     for r in sorted(rows, key=lambda r: r.start):
         got.setdefault(r.doc_id, {}).setdefault(r.start, bytes(r.ids))
