@@ -36,8 +36,8 @@ def raw_messages(spark: SparkSession, folder: str) -> DataFrame:
     return read_topic_table(spark, table_path(folder, "raw_messages"))
 
 
-def _stream(spark: SparkSession, folder: str, name: str,
-            start: Callable[[DataFrame, str, str], StreamingQuery]) -> str:
+def run_stream(spark: SparkSession, folder: str, name: str,
+               start: Callable[[DataFrame, str, str], StreamingQuery]) -> str:
     """Runs one streaming job over every available message; returns its folder."""
     configure(spark)
     base = run_dir(spark, name)
@@ -116,7 +116,7 @@ def stream_enrich(spark: SparkSession, folder: str) -> DataFrame:
     def start(src: DataFrame, out: str, ck: str) -> StreamingQuery:
         jobs.start_quarantine(src, out + "-quarantine", ck + "-quarantine").awaitTermination()
         return jobs.start_enrich(src, out, ck)
-    base = _stream(spark, folder, "processed-topic", start)
+    base = run_stream(spark, folder, "processed-topic", start)
     return read_processed(spark.read.parquet(f"{base}/out"))
 
 
@@ -132,7 +132,7 @@ FROM d
 
 def processed_documents_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Stores every processed reading as a JSON document; returns the collection."""
-    base = _stream(spark, folder, "processed-documents", jobs.start_processed_documents)
+    base = run_stream(spark, folder, "processed-documents", jobs.start_processed_documents)
     return spark.read.schema(PROCESSED_VALUE_SCHEMA).json(f"{base}/out").select(*PROCESSED_COLUMNS)
 
 
@@ -144,7 +144,7 @@ def raw_documents_ingest(spark: SparkSession, folder: str) -> DataFrame:
     def start(src: DataFrame, out: str, ck: str) -> StreamingQuery:
         jobs.start_quarantine(src, out + "-quarantine", ck + "-quarantine").awaitTermination()
         return jobs.start_raw_documents(src, out, ck)
-    base = _stream(spark, folder, "raw-documents", start)
+    base = run_stream(spark, folder, "raw-documents", start)
     return spark.read.schema("partition int, offset bigint, document string").json(f"{base}/out")
 
 
@@ -159,9 +159,9 @@ WHERE coalesce(json_type(TRY_CAST(document AS JSON)) = 'OBJECT', false)
 
 def raw_points_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Keeps the raw point store from the topic; returns the current points."""
-    base = _stream(spark, folder, "raw-points",
+    base = run_stream(spark, folder, "raw-points",
                    lambda src, out, ck: jobs.start_raw_points(src, out, ck, quarantine_path=out + "-quarantine"))
-    return jobs.resolve_raw_points(spark.read.parquet(f"{base}/out"))
+    return jobs.current_raw_points(spark, f"{base}/out")
 
 
 def _points_sql(measurement: str, fields: list[str], source: str) -> str:
@@ -182,9 +182,9 @@ FROM p GROUP BY measurement, meter_id, field, ts
 
 def processed_points_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Keeps the processed point store from the enriched topic; returns the current points."""
-    base = _stream(spark, folder, "processed-points",
+    base = run_stream(spark, folder, "processed-points",
                    lambda src, out, ck: jobs.start_processed_points(src, out, ck, quarantine_path=out + "-quarantine"))
-    return jobs.resolve_processed_points(spark.read.parquet(f"{base}/out"))
+    return jobs.current_processed_points(spark, f"{base}/out")
 
 
 _PROC_FIELDS = MEASURES + ["PowerConsumption_Zones_AVG", "Humidity_Classification"]
@@ -216,7 +216,7 @@ def _log(spark: SparkSession, base: str) -> DataFrame:
 
 def temperature_count_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Running count of messages with a zone average per temperature value."""
-    base = _stream(spark, folder, "temperature-counts", jobs.start_temperature_counts)
+    base = run_stream(spark, folder, "temperature-counts", jobs.start_temperature_counts)
     return jobs.latest_in_log(_log(spark, base), ["Temperature"]).select("Temperature", "summaries")
 
 
@@ -228,7 +228,7 @@ SELECT Temperature, count((PowerConsumption_Zone1 + PowerConsumption_Zone2 + Pow
 
 def diffuse_class_monitor(spark: SparkSession, folder: str) -> DataFrame:
     """Running low, high and normal diffuse-flow counts as one row."""
-    base = _stream(spark, folder, "diffuse-classes", jobs.start_diffuse_counts)
+    base = run_stream(spark, folder, "diffuse-classes", jobs.start_diffuse_counts)
     return jobs.latest_in_log(_log(spark, base), []).select("low", "high", "normal")
 
 
@@ -240,13 +240,13 @@ SELECT count(*) FILTER (WHERE DiffuseFlows < 0.2) AS low, count(*) FILTER (WHERE
 
 def running_describe_monitor(spark: SparkSession, folder: str) -> DataFrame:
     """Running count, mean, std, extremes and approximate quartiles of Zone1 load."""
-    base = _stream(spark, folder, "running-describe", jobs.start_running_describe)
+    base = run_stream(spark, folder, "running-describe", jobs.start_running_describe)
     return jobs.describe_columns(jobs.latest_in_log(_log(spark, base), []))
 
 
 def count_min_monitor(spark: SparkSession, folder: str) -> DataFrame:
     """Count-min sketch of running ceiled sums and a message count, with estimates."""
-    base = _stream(spark, folder, "count-min", jobs.start_count_min)
+    base = run_stream(spark, folder, "count-min", jobs.start_count_min)
     log = _log(spark, base)
     return jobs.latest_in_log(log, ["key"]).select("key", "true_total", "estimate")
 
@@ -261,7 +261,7 @@ UNION ALL SELECT 'transaction', count(*) FROM decoded
 
 def outlier_monitor(spark: SparkSession, folder: str) -> DataFrame:
     """Zone1 outliers per meter flagged as messages arrive (state per meter)."""
-    base = _stream(spark, folder, "outliers", jobs.start_outliers)
+    base = run_stream(spark, folder, "outliers", jobs.start_outliers)
     return jobs.current_outliers(spark, f"{base}/out")
 
 
@@ -280,7 +280,7 @@ FROM u LEFT JOIN blocks AS b ON u.Meter = b.Meter AND u.blk = b.blk
 
 def stream_window_mean(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly means of each measure per meter by event time, late messages included."""
-    base = _stream(spark, folder, "window-means", jobs.start_window_means)
+    base = run_stream(spark, folder, "window-means", jobs.start_window_means)
     return jobs.latest_in_log(_log(spark, base), ["Meter", "field", "window_start"]).select(
         "Meter", "field", "window_start", "window_end", "value", "n")
 
@@ -295,7 +295,7 @@ SELECT Meter, field, date_trunc('hour', ts) AS window_start, date_trunc('hour',
 
 def late_message_dedup(spark: SparkSession, folder: str, delay: str = "6 hours") -> DataFrame:
     """Payloads de-duplicated within an event-time watermark; later messages dropped."""
-    base = _stream(spark, folder, "late-dedup",
+    base = run_stream(spark, folder, "late-dedup",
                    lambda src, out, ck: jobs.start_late_dedup(src, out, ck, delay=delay))
     return spark.read.parquet(f"{base}/out")
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -18,7 +19,9 @@ from gridlytics.schema import (
     PROCESSED_FIELDS,
     PROCESSED_MEASUREMENT,
     RAW_MEASUREMENT,
+    WEATHER,
 )
+from gridlytics.sources.dated_table import DatedTable
 from gridlytics.sources.messages import ARRIVAL, PAYLOAD, decode_messages, object_keys, quarantined_messages, value_text
 from gridlytics.sources.points import to_points
 from gridlytics.streaming.enrich import PROCESSED_COLUMNS, enrich, payload_id, processed_messages
@@ -118,66 +121,99 @@ def unusable_messages(messages: DataFrame) -> DataFrame:
     return messages.withColumn("problem", problem).where(F.col("problem").isNotNull())
 
 
-def start_raw_points(messages: DataFrame, log_path: str, checkpoint: str,
-                     trigger: dict | None = None, quarantine_path: str | None = None) -> StreamingQuery:
-    """Appends the raw points of every message to the point log.
+_POINT = "measurement string, site string, meter_id bigint, field string, ts timestamp, value double, date date, timestamp timestamp, partition int, offset bigint"
+_BY_POINT = ["measurement", "meter_id", "field", "ts", "date"]
 
-    Each point row carries its message's arrival columns; the current value of
-    a point is the one from the latest message (see ``resolve_raw_points``).
-    Replaying messages writes identical rows, so the result does not change.
-    Messages that write no point go to ``quarantine_path`` when given.
-    """
+
+def raw_point_table(spark: SparkSession, path: str) -> DatedTable:
+    """The table that ``start_raw_points`` keeps: one row per point, with the arrival of its message."""
+    return DatedTable(spark, path, _POINT)
+
+
+def processed_point_table(spark: SparkSession, path: str) -> DatedTable:
+    """The table that ``start_processed_points`` keeps: one row per point and payload that wrote it."""
+    return DatedTable(spark, path, f"{_POINT}, payload string")
+
+
+def _one_write(rows: DataFrame, keys: list[str], choose: Callable) -> DataFrame:
+    """Per key the write whose message ``choose`` picks by its arrival."""
+    write = F.struct("site", "value", *ARRIVAL)
+    return rows.groupBy(*keys).agg(choose(write, arrival_order()).alias("_w")).select(*keys, "_w.*")
+
+
+def _ingest_points(messages: DataFrame, checkpoint: str, trigger: dict | None, quarantine_path: str | None,
+                   table: Callable[[SparkSession], DatedTable], points: Callable[[DataFrame], DataFrame],
+                   fold: Callable[[DataFrame], DataFrame]) -> StreamingQuery:
     def write(df: DataFrame, batch_id: int) -> None:
         df = df.persist()
         try:
             if quarantine_path:
                 unusable_messages(df).write.mode("overwrite").parquet(_batch_folder(quarantine_path, batch_id))
-            pts = to_points(decode_messages(df), RAW_MEASUREMENT, MEASURES, order=ARRIVAL)
-            pts = pts.withColumn("date", F.to_date("ts"))
-            _log_writer(log_path, ["measurement", "date"], spread_by="ts")(pts, batch_id)
+            # The query's id lives in its checkpoint: a new checkpoint counts its batches anew.
+            query = df.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+            table(df.sparkSession).merge(points(df).withColumn("date", F.to_date("ts")), fold, "ts", query, batch_id)
         finally:
             df.unpersist()
     return _writer(messages, checkpoint, trigger).foreachBatch(write).start()
 
 
-def resolve_raw_points(log: DataFrame) -> DataFrame:
-    """Current raw points: per point the value of the latest message writing it."""
-    return log.groupBy("measurement", "meter_id", "field", "ts").agg(
-        F.max_by(F.struct("value", "site"), arrival_order()).alias("_w")).select(
-        "measurement", F.col("_w.site").alias("site"), "meter_id", "field", "ts", F.col("_w.value").alias("value"))
+def start_raw_points(messages: DataFrame, table_path: str, checkpoint: str,
+                     trigger: dict | None = None, quarantine_path: str | None = None) -> StreamingQuery:
+    """Merges the raw points of every message into the point table.
+
+    The latest message that writes a point gives its value, in whatever order and however
+    often messages are read. Each micro-batch rewrites the dates that it touches and is
+    seen whole or not at all. Messages that write no point go to ``quarantine_path`` when given.
+    """
+    return _ingest_points(
+        messages, checkpoint, trigger, quarantine_path, lambda spark: raw_point_table(spark, table_path),
+        lambda df: to_points(decode_messages(df), RAW_MEASUREMENT, MEASURES, order=ARRIVAL),
+        lambda rows: _one_write(rows, _BY_POINT, F.max_by))
+
+
+def current_raw_points(spark: SparkSession, table_path: str) -> DataFrame:
+    """The raw points with their current values."""
+    return raw_point_table(spark, table_path).read().select("measurement", "site", "meter_id", "field", "ts", "value")
 
 
-def start_processed_points(messages: DataFrame, log_path: str, checkpoint: str,
+def start_processed_points(messages: DataFrame, table_path: str, checkpoint: str,
                            trigger: dict | None = None, quarantine_path: str | None = None) -> StreamingQuery:
-    """Appends processed points (measures, zone average, humidity class) to the point log.
+    """Merges processed points (measures, zone average, humidity class) into the point table.
 
-    Every row carries a digest of its payload and its message's arrival
-    columns. Resolution keeps, per point, the payload whose first arrival is
-    latest, which is what de-duplicating payloads first and then letting the
-    later row win gives, however the messages are cut into micro-batches.
+    Of a point, the table keeps each payload that wrote it, with the payload's first arrival.
+    The payload whose first arrival is latest gives the value, which is what
+    de-duplicating payloads first and then letting the later row win gives, however the
+    messages are cut into micro-batches.
     """
-    def write(df: DataFrame, batch_id: int) -> None:
-        df = df.persist()
-        try:
-            if quarantine_path:
-                unusable_messages(df).write.mode("overwrite").parquet(_batch_folder(quarantine_path, batch_id))
-            rows = enrich(decode_messages(df)).withColumn("payload", payload_id())
-            rows = rows.withColumn("Humidity_Classification", F.col("Humidity_Classification").cast("double"))
-            pts = to_points(rows, PROCESSED_MEASUREMENT, PROCESSED_FIELDS, order=ARRIVAL + ["payload"])
-            pts = pts.withColumn("date", F.to_date("ts"))
-            _log_writer(log_path, ["measurement", "date"], spread_by="ts")(pts, batch_id)
-        finally:
-            df.unpersist()
-    return _writer(messages, checkpoint, trigger).foreachBatch(write).start()
+    def points(df: DataFrame) -> DataFrame:
+        rows = enrich(decode_messages(df)).withColumn("payload", payload_id())
+        rows = rows.withColumn("Humidity_Classification", F.col("Humidity_Classification").cast("double"))
+        return to_points(rows, PROCESSED_MEASUREMENT, PROCESSED_FIELDS, order=ARRIVAL + ["payload"])
+    return _ingest_points(
+        messages, checkpoint, trigger, quarantine_path, lambda spark: processed_point_table(spark, table_path), points,
+        lambda rows: _one_write(rows, _BY_POINT + ["payload"], F.min_by))
+
+
+def current_processed_points(spark: SparkSession, table_path: str) -> DataFrame:
+    """The processed points with their current values."""
+    return _one_write(processed_point_table(spark, table_path).read(), _BY_POINT, F.max_by).select(
+        "measurement", "site", "meter_id", "field", "ts", "value")
 
 
-def resolve_processed_points(log: DataFrame) -> DataFrame:
-    """Current processed points from the log (see ``start_processed_points``)."""
-    first = log.groupBy("measurement", "meter_id", "field", "ts", "payload").agg(
-        F.min(arrival_order()).alias("_first"), F.first("value").alias("value"), F.first("site").alias("site"))
-    return first.groupBy("measurement", "meter_id", "field", "ts").agg(
-        F.max_by(F.struct("value", "site"), "_first").alias("_w")).select(
-        "measurement", F.col("_w.site").alias("site"), "meter_id", "field", "ts", F.col("_w.value").alias("value"))
+# ------------------------------------------------------------------ predictions
+
+def start_predictions(messages: DataFrame, model_path: str, out_path: str, checkpoint: str,
+                      trigger: dict | None = None) -> StreamingQuery:
+    """Scores every reading that has all weather measures with a stored load model.
+
+    ``model_path`` holds a fitted pipeline (``operators.models.store_linear``), loaded once when
+    the job starts. Predictions are appended exactly once, with the position of their
+    message, its meter and time as received, and the load that it reports itself.
+    """
+    complete = decode_messages(messages, keep=("partition", "offset")).dropna(subset=WEATHER)
+    scored = PipelineModel.load(model_path).transform(complete).select(
+        "partition", "offset", "Meter", "Datetime", F.col("prediction").alias("predicted"), F.col("PowerConsumption_Zone1").alias("actual"))
+    return _writer(scored, checkpoint, trigger).outputMode("append").format("parquet").start(out_path)
 
 
 # ------------------------------------------------------------------ running aggregates

@@ -3,11 +3,15 @@
 import os
 import tempfile
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from gridlytics.operators.models import slot_split, store_linear
 from gridlytics.plans import messages as plans
-from gridlytics.sources.messages import read_topic_stream
+from gridlytics.plans import models
+from gridlytics.schema import WEATHER
+from gridlytics.sources.messages import decode_messages, read_topic_stream
 from gridlytics.streaming import jobs
 from gridlytics.streaming.enrich import read_processed
 from tests.oracle import assert_same, normalise
@@ -61,15 +65,34 @@ def test_outlier_flags_do_not_depend_on_micro_batches(spark, landing, small):
 
 def test_processed_points_equal_batch_across_restart(spark, landing):
     base, msgs = _run_twice(spark, landing, jobs.start_processed_points, "ppoints")
-    got = jobs.resolve_processed_points(spark.read.parquet(f"{base}/out")).toPandas()
+    got = jobs.current_processed_points(spark, f"{base}/out").toPandas()
     once = tempfile.mkdtemp(prefix="ppoints-once-")
     _land(spark, once, landing[1], [0, 1, 2, 3])
     jobs.start_processed_points(read_topic_stream(spark, os.path.join(once, "topic")),
                                 f"{once}/out", f"{once}/ck").awaitTermination()
-    want = jobs.resolve_processed_points(spark.read.parquet(f"{once}/out")).toPandas()
+    want = jobs.current_processed_points(spark, f"{once}/out").toPandas()
     assert normalise(got) == normalise(want[got.columns])
 
 
+def test_raw_points_equal_one_merge_across_restart(spark, landing, small):
+    base, _ = _run_twice(spark, landing, jobs.start_raw_points, "rpoints")
+    assert_same(jobs.current_raw_points(spark, f"{base}/out"), small, plans.RAW_POINTS_INGEST_SQL)
+
+
+def test_predictions_are_neither_lost_nor_repeated_by_a_restart(spark, landing, small, tmp_path):
+    rows = models.model_rows(spark, small, WEATHER + [models.Z1]).where(~slot_split(modulus=4, test_below=1))
+    store_linear(rows, WEATHER, models.Z1, str(tmp_path / "model"))
+    base, msgs = _run_twice(spark, landing, lambda src, out, ck: jobs.start_predictions(src, str(tmp_path / "model"), out, ck), "predictions")
+    train = rows.select(*WEATHER, models.Z1).toPandas().to_numpy(float)
+    with_one = lambda x: np.column_stack([x, np.ones(len(x))])
+    weights = np.linalg.lstsq(with_one(train[:, :5]), train[:, 5], rcond=None)[0]
+    want = decode_messages(msgs).dropna(subset=WEATHER).toPandas().sort_values(["partition", "offset"])
+    got = spark.read.parquet(f"{base}/out").toPandas().sort_values(["partition", "offset"])
+    assert list(zip(got["partition"], got["offset"])) == list(zip(want["partition"], want["offset"]))
+    assert np.allclose(got["predicted"], with_one(want[WEATHER].to_numpy(float)) @ weights, rtol=1e-6)
+    assert np.allclose(got["actual"], want[models.Z1], equal_nan=True)
+
+
 def test_running_counts_equal_batch_across_restart(spark, landing):
     base, msgs = _run_twice(spark, landing, jobs.start_temperature_counts, "tcounts")
     got = jobs.latest_in_log(spark.read.parquet(f"{base}/out"), ["Temperature"]).toPandas()
