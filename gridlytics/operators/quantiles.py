@@ -1,14 +1,12 @@
 """Exact quantiles without gathering a column into one task.
 
 ``percentile`` buffers every value of a group in one task, which does not hold
-for a column of a large table. Here each pass is one distributed aggregate: the
-values inside the current interval of every target rank are counted into
-equal-width buckets (with each bucket's min and max), and the driver keeps only
-the bucket that holds the rank. The bucket bounds are data values, so the next
-interval holds exactly that bucket's values. An interval that spans several powers of
-two is cut on a logarithmic scale, any other evenly, so a handful of passes tells
-apart any two doubles. Each pass moves at most ``targets * buckets`` small rows to
-the driver, and no values.
+for a column of a large table. Here every double is read as a whole number of the same
+order, its bits, and the value at a rank is found digit by digit: each pass is one
+distributed aggregate that counts the next digit among the values that share the digits
+found so far. The number of passes is fixed by the width of a double, infinities are
+ordinary values, and at most ``targets * BUCKETS`` small rows reach the driver in a pass. A
+digit whose rows all have one value ends the search early.
 """
 
 from __future__ import annotations
@@ -16,7 +14,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BUCKETS = 2048
@@ -31,90 +29,75 @@ def _long(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return out.where(F.col("v").isNotNull() & ~F.isnan("v"))
 
 
-def _scale(v: Column) -> Column:
-    """A rising function of any double that is even in its powers of two; 0 stays 0."""
-    return F.when(v == 0, 0.0).otherwise(F.signum(v) * (F.log2(F.abs(v)) + 1076))
+def ordered_bits(v: Column) -> Column:
+    """A double as a bigint of the same order; both zeros are one value."""
+    bits = F.java_method(F.lit("java.lang.Double"), F.lit("doubleToLongBits"), v + F.lit(0.0)).cast("bigint")
+    return bits.bitwiseXOR(F.shiftright(bits, 63).bitwiseAND(F.lit(0x7FFFFFFFFFFFFFFF)))
 
 
-def _values_at_ranks(spark: SparkSession, long: DataFrame, ranks: dict[tuple[str, int], None],
-                     stats: dict[str, tuple[int, float, float]]) -> dict[tuple[str, int], float]:
+def _values_at_ranks(df: DataFrame, ranks: Sequence[tuple[str, int]]) -> dict[tuple[str, int], float]:
     """Exact value at each 0-based (column, rank)."""
-    # Each target: [lo, hi] interval (both data values) and rows below lo.
-    state = {t: (stats[t[0]][1], stats[t[0]][2], 0) for t in ranks}
+    width = BUCKETS.bit_length() - 1
     result: dict[tuple[str, int], float] = {}
-    while True:
-        open_t = {t: s for t, s in state.items() if t not in result}
-        if not open_t:
-            break
-        for t, (lo, hi, _below) in list(open_t.items()):
-            if lo == hi:
-                result[t] = lo
-                del open_t[t]
-        if not open_t:
-            break
-        # Distinct intervals share one bucket pass.
-        intervals = sorted({(t[0], s[0], s[1]) for t, s in open_t.items()})
-        iv = spark.createDataFrame(
-            [(i, c, lo, hi) for i, (c, lo, hi) in enumerate(intervals)],
-            "iv int, column string, lo double, hi double",
-        )
-        joined = long.join(F.broadcast(iv), on="column").where(
-            (F.col("v") >= F.col("lo")) & (F.col("v") <= F.col("hi"))
-        )
-        v, lo, hi = F.col("v"), F.col("lo"), F.col("hi")
-        even = (lo * hi > 0) & (F.greatest(F.abs(lo), F.abs(hi)) <= 4 * F.least(F.abs(lo), F.abs(hi)))
-        share = F.when(even, (v - lo) / (hi - lo)).otherwise((_scale(v) - _scale(lo)) / (_scale(hi) - _scale(lo)))
-        bucket = F.least(F.floor(share * BUCKETS).cast("int"), F.lit(BUCKETS - 1))
-        rows = (joined.groupBy("iv", bucket.alias("b"))
-                .agg(F.count(F.lit(1)).alias("n"), F.min("v").alias("mn"), F.max("v").alias("mx"))
-                .collect())
-        per_iv: dict[int, list] = {}
-        for r in rows:
-            per_iv.setdefault(r["iv"], []).append((r["b"], r["n"], r["mn"], r["mx"]))
-        for t, (lo, hi, below) in open_t.items():
-            i = intervals.index((t[0], lo, hi))
-            need = t[1] - below
-            acc = 0
-            for b, n, mn, mx in sorted(per_iv.get(i, [])):
-                if need < acc + n:
-                    if mn == mx:
-                        result[t] = mn
-                    state[t] = (mn, mx, below + acc)
+    state = {target: (0, target[1]) for target in ranks}  # digits found so far, and the rank among the values that have them
+    above = 64
+    while state:
+        shift = max(0, above - width)
+        columns = sorted({c for c, _ in state})
+        known = df.sparkSession.createDataFrame(sorted({(c, digits) for (c, _), (digits, _) in state.items()}), "column string, digits bigint")
+        keyed = _long(df, columns).withColumn("key", ordered_bits(F.col("v")))
+        digits = F.lit(0).cast("bigint") if above == 64 else F.shiftright("key", above)
+        rows = (keyed.withColumn("digits", digits).join(F.broadcast(known), ["column", "digits"])  # one row per open target
+                .groupBy("column", "digits", F.shiftright("key", shift).alias("next"))
+                .agg(F.count(F.lit(1)).alias("n"), F.min("v").alias("least"), F.max("v").alias("most")).collect())
+        counted: dict[tuple[str, int], list] = {}
+        for r in sorted(rows, key=lambda r: r["next"]):
+            counted.setdefault((r["column"], r["digits"]), []).append(r)
+        for target, (found, rank) in list(state.items()):
+            for r in counted[target[0], found]:
+                if rank < r["n"]:
+                    state[target] = (r["next"], rank)
+                    if r["least"] == r["most"]:
+                        result[target] = r["least"]
+                        del state[target]
                     break
-                acc += n
+                rank -= r["n"]
+        above = shift
     return result
 
 
+def _between(lo: float, hi: float, share: float) -> float:
+    """Linear interpolation that stays at an infinite end."""
+    if lo == hi or share == 0 or math.isinf(lo):
+        return lo
+    return lo + share * (hi - lo)
+
+
 def quantiles_and_stats(df: DataFrame, cols: Sequence[str], probs: Sequence[float]
                         ) -> tuple[dict[str, dict], dict[tuple[str, float], float | None]]:
     """Per column n, mean, sample stddev, min and max, and the exact p-quantiles.
 
     With the n non-null values sorted v0..v(n-1), the p-quantile is the linear
     interpolation at position p * (n - 1); None when n = 0. NaN counts as null.
-    The statistics come from the same first pass that bounds the search.
+    One pass over the columns gives the statistics.
     """
-    spark = df.sparkSession
-    long = _long(df, cols).cache()
-    try:
-        srows = long.groupBy("column").agg(
-            F.count(F.lit(1)).alias("n"), F.min("v").alias("mn"), F.max("v").alias("mx"),
-            F.avg("v").alias("mean"), F.stddev_samp("v").alias("sd")).collect()
-        stats = {r["column"]: (r["n"], r["mn"], r["mx"]) for r in srows}
-        summary = {r["column"]: {"count": r["n"], "mean": r["mean"], "stddev": r["sd"], "min": r["mn"],
-                                 "max": r["mx"]} for r in srows}
-        targets: dict[tuple[str, int], None] = {}
-        for c in cols:
-            if c not in stats:
-                continue
-            n = stats[c][0]
-            for p in probs:
-                h = p * (n - 1)
-                targets[(c, int(math.floor(h)))] = None
-                if math.floor(h) + 1 < n:
-                    targets[(c, int(math.floor(h)) + 1)] = None
-        found = _values_at_ranks(spark, long, targets, stats)
-    finally:
-        long.unpersist()
+    def measures(c: str) -> Column:
+        v = F.nanvl(F.col(c).cast("double"), F.lit(None).cast("double"))
+        return F.struct(F.count(v).alias("count"), F.avg(v).alias("mean"), F.stddev_samp(v).alias("stddev"), F.min(v).alias("min"),
+                        F.max(v).alias("max")).alias(c)
+
+    first = df.agg(*[measures(c) for c in cols]).first()
+    summary = {c: first[c].asDict() for c in cols}
+    stats = {c: (s["count"],) for c, s in summary.items() if s["count"]}
+    targets: dict[tuple[str, int], None] = {}
+    for c in stats:
+        n = stats[c][0]
+        for p in probs:
+            k = int(math.floor(p * (n - 1)))
+            targets[(c, k)] = None
+            if k + 1 < n:
+                targets[(c, k + 1)] = None
+    found = _values_at_ranks(df, list(targets))
     values: dict[tuple[str, float], float | None] = {}
     for c in cols:
         for p in probs:
@@ -126,9 +109,7 @@ def quantiles_and_stats(df: DataFrame, cols: Sequence[str], probs: Sequence[floa
             k = int(math.floor(h))
             lo = found[(c, k)]
             hi = found.get((c, k + 1), lo)
-            values[(c, float(p))] = lo + (h - k) * (hi - lo)
-    for c in cols:
-        summary.setdefault(c, {"count": 0, "mean": None, "stddev": None, "min": None, "max": None})
+            values[(c, float(p))] = _between(lo, hi, h - k)
     return summary, values
 
 

@@ -61,13 +61,19 @@ def window_agg(current: DataFrame, every: str | int, agg: Callable[[Column], Col
 
     ``agg`` is 'avg', 'sum', 'min', 'max', 'last' (value at the latest ts) or a
     function of the value column. ``window_end`` is clipped to ``stop``.
+
+    On a stream with a watermark on ``ts`` the windows carry it: in append mode each window
+    is given once, when no more points can come for it, and its state is dropped.
     """
     fns = {"avg": F.avg, "sum": F.sum, "min": F.min, "max": F.max,
            "last": lambda v: F.max_by(v, F.col("ts"))}
     fn = fns[agg] if isinstance(agg, str) else agg
     s = interval_seconds(every)
-    ws = window_start("ts", s)
-    out = current.groupBy(*keys, ws.alias("window_start")).agg(fn(F.col("value")).alias("value"))
+    if current.isStreaming:
+        out = current.groupBy(*keys, F.window("ts", f"{s} seconds").alias("_window")).agg(fn(F.col("value")).alias("value"))
+        out = out.select(*keys, F.col("_window.start").alias("window_start"), "value")
+    else:
+        out = current.groupBy(*keys, window_start("ts", s).alias("window_start")).agg(fn(F.col("value")).alias("value"))
     end = _plus_seconds("window_start", s)
     if stop is not None:
         end = F.least(end, as_timestamp(stop))

@@ -11,13 +11,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridlytics.operators import panels, timeseries
 from gridlytics.operators.distribution import _bin_of, _column_ranges
+from gridlytics.operators.repair import processed_problems, repair_writes
 from gridlytics.plans.common import CURRENT_POINTS_SQL_VIEW, point_writes, power_points
-from gridlytics.schema import PROCESSED_MEASUREMENT, RAW_MEASUREMENT, SERIES, ZONES, ZONES_AVG
+from gridlytics.schema import HUMIDITY_CLASS, MEASURES, PROCESSED_MEASUREMENT, RAW_MEASUREMENT, SERIES, ZONES, ZONES_AVG
 from gridlytics.session import run_dir
 from gridlytics.sources.points import (
     STORE_COLUMNS,
@@ -475,3 +476,49 @@ SELECT site, date,
   count(*) FILTER (NOT wind AND value BETWEEN 0.2 AND 100) AS diffuse_normal, count(*) FILTER (NOT wind AND value > 100) AS diffuse_high
 FROM p GROUP BY ALL
 """
+
+
+def processed_repair(spark: SparkSession, folder: str) -> DataFrame:
+    """Finds processed points at odds with the raw points and writes their repairs as a batch of later writes."""
+    base, points = run_dir(spark, "repair"), power_points(spark, folder)
+    processed_problems(points).write.parquet(f"{base}/problems")
+    problems = spark.read.parquet(f"{base}/problems")
+    last = points.agg(F.max("seq")).first()[0] or 0
+    repair_writes(problems, last + 1).write.parquet(f"{base}/writes")
+    return problems.select("meter_id", "field", "ts", "problem", "stored", "expected")
+
+
+_DERIVED = "".join(f"max(value) FILTER (WHERE measurement = '{RAW_MEASUREMENT}' AND field = '{f}') AS {f}, " for f in MEASURES)
+PROCESSED_REPAIR_SQL = "WITH" + CURRENT_POINTS_SQL_VIEW + f""",
+p AS (SELECT * FROM cur WHERE NOT isnan(value)),
+wide AS (SELECT meter_id, ts, {_DERIVED} FROM p GROUP BY meter_id, ts),
+called AS (""" + " UNION ALL ".join([f"SELECT meter_id, ts, '{f}' AS field, {f} AS expected FROM wide" for f in MEASURES] + [
+    f"SELECT meter_id, ts, '{ZONES_AVG}', ({' + '.join(ZONES)}) / 3 FROM wide",
+    f"SELECT meter_id, ts, '{HUMIDITY_CLASS}', CASE WHEN Humidity > 80 THEN 3 WHEN Humidity > 50 THEN 2 WHEN Humidity IS NOT NULL THEN 1 END FROM wide"]) + f"""),
+held AS (SELECT meter_id, ts, field, value AS stored FROM p WHERE measurement = '{PROCESSED_MEASUREMENT}')
+SELECT meter_id, field, ts, CASE WHEN stored IS NULL THEN 'missing' WHEN expected IS NULL THEN 'orphan' ELSE 'differs' END AS problem, stored, expected
+FROM (SELECT * FROM called WHERE expected IS NOT NULL) FULL JOIN held USING (meter_id, ts, field)
+WHERE stored IS NULL OR expected IS NULL OR abs(stored - expected) > 1e-9 * abs(expected)
+"""
+
+
+def site_peak_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Highest load of each site and month, when it first occurred, and how it compares with the mean load."""
+    zones = current_points(power_points(spark, folder), RAW_MEASUREMENT, ZONES).where(~F.isnan("value"))
+    loads = zones.groupBy("site", "ts").agg(F.sum("value").alias("load")).withColumn("month", F.trunc("ts", "month"))
+    # A month of a site has a bounded number of ten-minute loads.
+    peak = F.max("load").over(Window.partitionBy("site", "month"))
+    near = F.abs(F.col("load") - F.col("peak")) <= 1e-9 * F.abs("peak")
+    months = loads.withColumn("peak", peak).groupBy("site", "month").agg(
+        F.max("peak").alias("peak_load"), F.min(F.when(near, F.col("ts"))).alias("peak_ts"), F.avg("load").alias("mean_load"))
+    return months.withColumn("load_factor", F.try_divide("mean_load", "peak_load"))
+
+
+SITE_PEAK_LOAD_SQL = "WITH" + CURRENT_POINTS_SQL_VIEW + f""",
+loads AS (SELECT site, ts, sum(value) AS load FROM cur
+  WHERE measurement = '{RAW_MEASUREMENT}' AND field LIKE 'PowerConsumption_Zone_' AND NOT isnan(value) GROUP BY site, ts),
+peaks AS (SELECT *, date_trunc('month', ts)::DATE AS month, max(load) OVER (PARTITION BY site, date_trunc('month', ts)) AS peak FROM loads)
+SELECT site, month, max(peak) AS peak_load, min(ts) FILTER (WHERE abs(load - peak) <= 1e-9 * abs(peak)) AS peak_ts,
+       avg(load) AS mean_load, avg(load) / nullif(max(peak), 0) AS load_factor
+FROM peaks GROUP BY site, month
+"""

@@ -97,24 +97,26 @@ def failing_messages(messages: DataFrame) -> DataFrame:
     number, 'bad_datetime' for unreadable time, and 'padded' for text with
     leading or trailing white space. Every message counts, repeats included.
     """
-    m = _with_json(messages).withColumn("_v", F.from_json(F.col("_text"), MESSAGE_VALUE_SCHEMA))
-    checks = []
-    for field in MESSAGE_FIELDS:
-        raw = F.col(f"_v.{field}")
-        present = F.array_contains(F.col("_keys"), field)
-        checks.append(F.when(~present, F.struct(F.lit("missing").alias("problem"), F.lit(field).alias("field"))))
-        if field in MEASURES:
-            bad = present & decimal_text(raw).isNull()
-            checks.append(F.when(bad, F.struct(F.lit("not_numeric").alias("problem"), F.lit(field).alias("field"))))
-        if field == "Datetime":
-            bad = present & reading_time(raw).isNull()
-            checks.append(F.when(bad, F.struct(F.lit("bad_datetime").alias("problem"), F.lit(field).alias("field"))))
-        padded = present & F.coalesce(is_padded(raw), F.lit(False))
-        checks.append(F.when(padded, F.struct(F.lit("padded").alias("problem"), F.lit(field).alias("field"))))
-    not_json = F.array(F.struct(F.lit("not_json").alias("problem"), F.lit("*").alias("field")))
-    found = F.when(F.col("_keys").isNull(), not_json).otherwise(F.array(*checks))
-    return (m.select(*messages.columns, F.filter(found, lambda p: p.isNotNull()).alias("problems"))
-            .where(F.size("problems") > 0))
+    named = lambda problem, field: F.struct(F.lit(problem).alias("problem"), F.lit(field).alias("field"))
+
+    def problems(m: Column) -> Column:
+        checks = []
+        for field in MESSAGE_FIELDS:
+            raw, present = m["value"][field], F.array_contains(m["keys"], field)
+            checks.append(F.when(~present, named("missing", field)))
+            if field in MEASURES:
+                checks.append(F.when(present & decimal_text(raw).isNull(), named("not_numeric", field)))
+            if field == "Datetime":
+                checks.append(F.when(present & reading_time(raw).isNull(), named("bad_datetime", field)))
+            checks.append(F.when(present & F.coalesce(is_padded(raw), F.lit(False)), named("padded", field)))
+        return F.when(m["keys"].isNull(), F.array(named("not_json", "*"))).otherwise(F.array_compact(F.array(*checks)))
+
+    # A function over an array of one element reads the parsed message from its variable,
+    # and the generator drops sound messages: so each message is parsed once and not once per check.
+    text = value_text()
+    parsed = F.array(F.struct(object_keys(text).alias("keys"), F.from_json(text, MESSAGE_VALUE_SCHEMA).alias("value")))
+    found = F.filter(F.transform(parsed, problems), lambda p: F.size(p) > 0)
+    return messages.select(*messages.columns, F.explode(found).alias("problems"))
 
 
 def validation_report(failing: DataFrame) -> DataFrame:

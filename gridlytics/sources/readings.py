@@ -34,12 +34,13 @@ def _file_headers(spark: SparkSession, path: str) -> dict[str, list[str]]:
     return files
 
 
-def read_readings_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_readings_csv(spark: SparkSession, path: str, line_breaks: bool = True) -> DataFrame:
     """CSV exports matched by the column names of each file's header line.
 
     Files may order their columns differently, lack some (null) or have others (left
     out). One pass over the lines finds the headers; the files of a header are then read
-    together.
+    together. Quoted text may hold line breaks, so a file is read by one task; set
+    ``line_breaks=False`` for very large files without any, which are then split.
     """
     types = {f.name: f.dataType for f in METER_READINGS_SCHEMA}
     out = spark.createDataFrame([], METER_READINGS_SCHEMA)
@@ -47,7 +48,7 @@ def read_readings_csv(spark: SparkSession, path: str) -> DataFrame:
         names = [name.strip() for name in next(csv.reader([header.removeprefix("\ufeff")]), [])]
         schema = T.StructType([T.StructField(name, types[name]) if name in types and name not in names[:i]
                                else T.StructField(f"_other{i}", T.StringType()) for i, name in enumerate(names)])
-        rows = spark.read.option("header", True).schema(schema).csv(path)
+        rows = spark.read.option("header", True).option("multiLine", line_breaks).schema(schema).csv(path)
         rows = rows.where(F.col("_metadata.file_path").isin(files))  # prunes the other files
         out = out.unionByName(rows.select(*[name for name in types if name in names]), allowMissingColumns=True)
     return out

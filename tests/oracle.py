@@ -6,6 +6,7 @@ import math
 import os
 
 import duckdb
+import numpy as np
 import pandas as pd
 from pyspark.sql.types import IntegralType
 
@@ -23,6 +24,8 @@ def duck(folder: str) -> duckdb.DuckDBPyConnection:
 
 
 def _norm_value(v):
+    if isinstance(v, (list, np.ndarray)):
+        return tuple(_norm_value(x) for x in v)
     if v is None or v is pd.NA or v is pd.NaT:
         return None
     if isinstance(v, float):
@@ -84,6 +87,8 @@ def _close(a, b) -> bool:
         return True
     if isinstance(a, float) and isinstance(b, float):
         return math.isclose(a, b, rel_tol=1e-6, abs_tol=1e-6)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(map(_close, a, b))
     return False
 
 

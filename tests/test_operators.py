@@ -196,3 +196,20 @@ def test_quantiles_over_many_orders_of_magnitude(spark):
     probs = [0.0, 0.01, 0.05, 0.06, 0.25, 0.5, 0.95, 0.99, 1.0]
     got = exact_quantiles(spark.createDataFrame(pd.DataFrame({"x": v})), ["x"], probs).orderBy("p").toPandas()["value"]
     assert np.allclose(got, np.quantile(v, probs), rtol=1e-9, atol=0)
+
+
+def test_quantiles_take_infinities_and_both_zeros_as_ordinary_values(spark):
+    inf = float("inf")
+    rows = [(1.0, inf, 0.0), (2.0, -inf, -0.0), (3.0, 5.0, -1e-320), (inf, 6.0, 1e-320), (float("nan"), None, 0.0)]
+    got = quantiles.exact_quantiles(spark.createDataFrame(rows, "a double, b double, c double"), ["a", "b", "c"], [0.0, 0.5, 1.0])
+    values = {(r["column"], r["p"]): r["value"] for r in got.collect()}
+    assert [values["a", p] for p in (0.0, 0.5, 1.0)] == [1.0, 2.5, inf]
+    assert [values["b", p] for p in (0.0, 0.5, 1.0)] == [-inf, 5.5, inf]
+    assert [values["c", p] for p in (0.0, 0.5, 1.0)] == [-1e-320, 0.0, 1e-320]
+
+
+def test_doubles_keep_their_order_as_whole_numbers(spark):
+    draw = np.random.default_rng(5)
+    v = np.concatenate([draw.normal(size=300) * 10.0 ** draw.integers(-300, 300, 300), [0.0, np.inf, -np.inf, 5e-324, -5e-324]])
+    keys = spark.createDataFrame(pd.DataFrame({"v": v})).select("v", quantiles.ordered_bits(F.col("v")).alias("k")).toPandas()
+    assert keys.sort_values("k")["v"].is_monotonic_increasing and keys["k"].nunique() == len(set(v))

@@ -4,6 +4,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from gridlytics.operators.repair import processed_problems, repair_writes
 from gridlytics.plans import points as jobs
 from gridlytics.sources.points import STORE_COLUMNS, latest_writes, read_points, upsert_points, write_store
 from tests.oracle import normalise
@@ -53,3 +54,17 @@ def test_upsert_replay_and_pieces_in_any_order(spark, small, tmp_path):
     upsert_points(spark, pieces, b, str(tmp_path / "s3"))
     upsert_points(spark, pieces, a, str(tmp_path / "s4"))
     assert normalise(_current(spark, once)) == normalise(_current(spark, pieces))
+
+
+def test_repairs_settle_every_problem_of_the_processed_points(spark, small):
+    points = jobs.power_points(spark, small)
+    problems = processed_problems(points)
+    assert {r["problem"] for r in problems.select("problem").distinct().collect()} >= {"missing", "differs"}
+    made_up = points.where("measurement = 'processedPowerConsumptionData'").limit(1).withColumn("field", F.lit("Humidity")).withColumn(
+        "ts", F.expr("ts + INTERVAL 5 MINUTES"))  # a point without a source
+    points = points.unionByName(made_up).persist()
+    problems = processed_problems(points).persist()
+    assert problems.where("problem = 'orphan'").count() >= 1
+    last = points.agg(F.max("seq")).first()[0]
+    repaired = points.unionByName(repair_writes(problems, last + 1))
+    assert processed_problems(repaired).count() == 0

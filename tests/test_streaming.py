@@ -1,5 +1,6 @@
 """Stream equals batch across several micro-batches and a restart from the checkpoint."""
 
+import datetime as dt
 import os
 import tempfile
 
@@ -8,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gridlytics.operators.models import slot_split, store_linear
+from gridlytics.operators.timeseries import window_agg
 from gridlytics.plans import messages as plans
 from gridlytics.plans import models
 from gridlytics.schema import WEATHER
@@ -135,3 +137,20 @@ def test_compacted_update_log_gives_the_same_result(spark, landing, tmp_path):
     got = jobs.latest_in_log(snap, ["Temperature"]).toPandas()
     want = jobs.latest_in_log(log, ["Temperature"]).toPandas()
     assert normalise(got) == normalise(want[got.columns])
+
+
+@pytest.mark.parametrize("agg", ["avg", "sum", "min", "max", "last"])
+def test_windows_of_a_watermarked_stream_come_once_and_equal_the_batch(spark, tmp_path, agg):
+    """Made-up points arrive in order over three files; the last file closes the windows before it."""
+    start = dt.datetime(2017, 5, 1)
+    rows = [("m", f"S{i % 2}", i % 2, "load", start + dt.timedelta(minutes=10 * i), float(i * i % 17)) for i in range(600)]
+    schema = "measurement string, site string, meter_id long, field string, ts timestamp, value double"
+    for part in range(3):
+        spark.createDataFrame(rows[200 * part:200 * (part + 1)], schema).coalesce(1).write.mode("append").parquet(str(tmp_path / "points"))
+        stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(str(tmp_path / "points")).withWatermark("ts", "1 hour")
+        (window_agg(stream, "12 hours", agg).writeStream.outputMode("append").option("checkpointLocation", str(tmp_path / "checkpoint"))
+         .trigger(availableNow=True).format("parquet").start(str(tmp_path / "out")).awaitTermination())
+    got = spark.read.parquet(str(tmp_path / "out")).toPandas()
+    closed = rows[-1][4] - dt.timedelta(hours=1)
+    want = window_agg(spark.createDataFrame(rows, schema), "12 hours", agg).where(F.col("window_end") <= F.lit(closed.isoformat()).cast("timestamp"))
+    assert len(got) == 2 * 8 and normalise(got) == normalise(want.toPandas()[got.columns])
