@@ -10,47 +10,31 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridlytics.operators.quantiles import _long, quantiles_and_stats
 
 
-def _pair_stats(df: DataFrame, pairs: list[tuple[str, str]]) -> DataFrame:
-    """Per column pair over rows where both are present: n, covariance and deviations.
+def _correlations(df: DataFrame, pairs: list[tuple[str, str]]) -> dict[tuple[str, str], float | None]:
+    """Pearson r of each pair over the rows that have both values.
 
-    Each row becomes one row per pair (both values present), and a small
-    aggregate per pair collapses them map-side, so the shuffle carries one row
-    per pair and task whatever the table size.
+    All pairs are aggregates of one pass, so a task sends one row. A side that is
+    constant over the pair's rows, or fewer than two rows, gives None.
     """
-    items = [F.when(F.col(a).isNotNull() & F.col(b).isNotNull(),
-                    F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"),
-                             F.col(a).cast("double").alias("x"), F.col(b).cast("double").alias("y")))
-             for a, b in pairs]
-    rows = df.select(F.explode(F.array(*items)).alias("_p")).where(F.col("_p").isNotNull()).select(
-        "_p.a", "_p.b", "_p.x", "_p.y")
-    return rows.groupBy("a", "b").agg(
-        F.count(F.lit(1)).alias("n"), F.covar_samp("x", "y").alias("cov"),
-        F.stddev_samp("x").alias("sx"), F.stddev_samp("y").alias("sy"))
-
-
-def _r(pair_stats: DataFrame) -> DataFrame:
-    # A side that is constant over the pair's rows (or fewer than two rows) gives null.
-    ok = (F.col("sx") > 0) & (F.col("sy") > 0)
-    r = F.when(F.col("a") == F.col("b"), F.lit(1.0)).otherwise(F.try_divide(F.col("cov"), F.col("sx") * F.col("sy")))
-    return pair_stats.select("a", "b", F.when(ok, r).alias("r"))
+    found = df.agg(*[F.corr(F.col(a).cast("double"), F.col(b).cast("double")).alias(str(i)) for i, (a, b) in enumerate(pairs)]).first()
+    return {(a, b): None if r is None or math.isnan(r) else 1.0 if a == b else r for (a, b), r in zip(pairs, found)}
 
 
 def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Pearson r for every ordered pair over pairwise-complete rows: (a, b, r).
 
     r is null when fewer than two rows have both values or a side is constant
-    there. One aggregate computes each unordered pair once; its result has one
-    row per pair of columns, so it is mirrored on the driver.
+    there. Each unordered pair is computed once and mirrored.
     """
     spark = df.sparkSession
     pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i:]]
-    upper = {(r["a"], r["b"]): r["r"] for r in _r(_pair_stats(df, pairs)).collect()}
+    upper = _correlations(df, pairs)
     rows = [(a, b, upper.get((a, b), upper.get((b, a)))) for a in cols for b in cols]
     return spark.createDataFrame(rows, "a string, b string, r double")
 
@@ -59,8 +43,8 @@ def target_correlation(df: DataFrame, target: str, cols: Sequence[str]) -> DataF
     """Pearson r of each column with a target column: (column, r)."""
     spark = df.sparkSession
     others = [c for c in cols if c != target]
-    got = {r["a"]: r["r"] for r in _r(_pair_stats(df, [(c, target) for c in others])).collect()}
-    return spark.createDataFrame([(c, got.get(c)) for c in others], "column string, r double")
+    found = _correlations(df, [(c, target) for c in others])
+    return spark.createDataFrame([(c, found[c, target]) for c in others], "column string, r double")
 
 
 def box_stats(df: DataFrame, cols: Sequence[str], whis: float = 1.5) -> DataFrame:
@@ -112,6 +96,14 @@ def _bin_of(v: Column, mn: float, mx: float, bins: int) -> Column:
             .otherwise(k0))
 
 
+def histogram_bins(spark: SparkSession, edges: list[tuple[str, int, float, float]]) -> DataFrame:
+    """``(column, bin, lower, upper)`` of equal bins, from each column's ``(name, bins, start, width)``; made on the executors."""
+    bins = spark.createDataFrame(edges, "column string, bins int, start double, width double").select(
+        "column", F.explode(F.sequence(F.lit(1), "bins")).alias("bin"), "start", "width")
+    return bins.select("column", "bin", (F.col("start") + (F.col("bin") - 1) * F.col("width")).alias("lower"),
+                       (F.col("start") + F.col("bin") * F.col("width")).alias("upper"))
+
+
 def histogram(df: DataFrame, bins: Mapping[str, int]) -> DataFrame:
     """Equal-width histograms: (column, bin, lower, upper, count), empty bins as 0.
 
@@ -122,23 +114,23 @@ def histogram(df: DataFrame, bins: Mapping[str, int]) -> DataFrame:
     spark = df.sparkSession
     cols = list(bins)
     ranges = _column_ranges(df, cols)
-    spine, items = [], []
+    edges, items = [], []
     for c in cols:
         if c not in ranges:
             continue
         _, mn, mx = ranges[c]
         b = bins[c]
         w = (mx - mn) / b
-        spine += [(c, k, mn + (k - 1) * w, mn + k * w) for k in range(1, b + 1)]
+        edges.append((c, b, mn, w))
         v = F.nanvl(F.col(c).cast("double"), F.lit(None).cast("double"))
         items.append(F.when(v.isNotNull(), F.struct(F.lit(c).alias("column"), _bin_of(v, mn, mx, b).alias("bin"))))
     schema = "column string, bin int, lower double, upper double"
-    if not spine:
+    if not edges:
         return spark.createDataFrame([], schema + ", count bigint")
     pairs = df.select(F.explode(F.array(*items)).alias("_b")).where(F.col("_b").isNotNull())
     counts = pairs.groupBy(F.col("_b.column").alias("column"), F.col("_b.bin").alias("bin")).agg(
         F.count(F.lit(1)).alias("count"))
-    return spark.createDataFrame(spine, schema).join(counts, ["column", "bin"], "left").select(
+    return histogram_bins(spark, edges).join(counts, ["column", "bin"], "left").select(
         "column", "bin", "lower", "upper", F.coalesce(F.col("count"), F.lit(0)).cast("bigint").alias("count"))
 
 

@@ -19,7 +19,7 @@ from gridlytics.operators.distribution import _bin_of, _column_ranges
 from gridlytics.operators.repair import processed_problems, repair_writes
 from gridlytics.plans.common import CURRENT_POINTS_SQL_VIEW, point_writes, power_points
 from gridlytics.schema import HUMIDITY_CLASS, MEASURES, PROCESSED_MEASUREMENT, RAW_MEASUREMENT, SERIES, ZONES, ZONES_AVG
-from gridlytics.session import run_dir
+from gridlytics.session import run_dir, shared_dir
 from gridlytics.sources.points import (
     STORE_COLUMNS,
     current_points,
@@ -366,7 +366,9 @@ def histogram_stacked(spark: SparkSession, folder: str, bins: int = 30) -> DataF
 def stacked_histogram(cur: DataFrame, fields: Sequence[str], bins: int = 30) -> DataFrame:
     """Counts per field of weekly means per meter, in equal bins shared by all ``fields``."""
     spark = cur.sparkSession
-    weekly = timeseries.window_agg(cur, "7 days", "avg", keys=["meter_id", "field"])
+    shared_dir(spark)
+    # Written once: the range of the means is known before they are counted.
+    weekly = timeseries.window_agg(cur, "7 days", "avg", keys=["meter_id", "field"]).checkpoint()
     ranges = _column_ranges(weekly, ["value"])
     schema = "field string, bin int, lower double, upper double"
     if "value" not in ranges:

@@ -95,12 +95,12 @@ class DatedTable:
                 # The date stays a column of the files, so folders of different merges read together.
                 kept = fold(old.unionByName(batch)).select(*columns).persist(StorageLevel.MEMORY_AND_DISK)
                 try:
-                    (kept.repartitionByRange("date", spread_by).withColumn("day", F.col("date"))
-                     .write.partitionBy("day").parquet(f"{self.path}/{folder}"))
+                    (kept.repartitionByRange("date", spread_by).withColumn("for_date", F.col("date"))
+                     .write.partitionBy("for_date").parquet(f"{self.path}/{folder}"))
                 finally:
                     kept.unpersist()
             merged = {**now.merged, **({writer: batch_id} if writer is not None and batch_id is not None else {})}
-            self._publish(Manifest(now.number + 1, {**now.folders, **{d: f"{folder}/day={d}" for d in days}}, merged))
+            self._publish(Manifest(now.number + 1, {**now.folders, **{d: f"{folder}/for_date={d}" for d in days}}, merged))
         finally:
             batch.unpersist()
         return days

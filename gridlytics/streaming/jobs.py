@@ -57,7 +57,8 @@ def _log_writer(path: str, partition_by: list[str] | None = None,
 def enriched_stream(messages: DataFrame, min_temperature: float | None = None) -> DataFrame:
     """Decoded, enriched and de-duplicated readings (one row per distinct payload)."""
     rows = enrich(decode_messages(messages, keep=()), min_temperature)
-    return rows.dropDuplicates(PAYLOAD).select(*PROCESSED_COLUMNS)
+    # The state keeps a digest of each payload, a few dozen bytes, and not the payload.
+    return rows.withColumn("_payload", F.unhex(payload_id())).dropDuplicates(["_payload"]).select(*PROCESSED_COLUMNS)
 
 
 def start_console(df: DataFrame, every: str = "30 seconds", mode: str = "append") -> StreamingQuery:
@@ -385,70 +386,70 @@ def start_late_dedup(messages: DataFrame, out_path: str, checkpoint: str, delay:
 
 # ------------------------------------------------------------------ per-meter outliers
 
-READING_SCHEMA = ("Meter bigint, timestamp timestamp, partition int, offset bigint, value double, "
-                  "day date, batch_id bigint")
 FLAG_SCHEMA = ("partition int, offset bigint, Meter bigint, value double, mean double, std double, outlier boolean, "
                "batch_id bigint")
-DAY_SCHEMA = ("Meter bigint, day date, n bigint, earliest struct<timestamp: timestamp, partition: int, offset: bigint>, "
-              "batch_id bigint")
+
+
+def _outlier_table(spark: SparkSession, path: str, name: str) -> DatedTable:
+    """A table of the outlier job. Dates are days of arrival, or their months for the small counts."""
+    return DatedTable(spark, f"{path}/{name}", {
+        "readings": "date date, Meter bigint, timestamp timestamp, partition int, offset bigint, value double",
+        "counts": "date date, day date, Meter bigint, n bigint",
+    }[name])
 
 
 def outlier_rows(decoded: DataFrame, col: str = "PowerConsumption_Zone1") -> DataFrame:
     """The messages that take part in the outlier test, with their day of arrival."""
     return decoded.where(F.col("Meter").isNotNull() & F.col(col).isNotNull()).select(
-        "Meter", "timestamp", "partition", "offset", F.col(col).alias("value"), F.to_date("timestamp").alias("day"))
+        "Meter", "timestamp", "partition", "offset", F.col(col).alias("value"), F.to_date("timestamp").alias("date"))
 
 
-def _days_to_flag(days: DataFrame, batch_id: int, n: int) -> DataFrame:
-    """``(Meter, day, start, since)``: the days whose rows decide the flags that a micro-batch changes.
+def _days_to_flag(counts: DataFrame, fresh: DataFrame, n: int) -> DataFrame:
+    """``(Meter, date, start, since)``: the days whose rows decide the flags that a micro-batch changes.
 
-    ``days`` has the count and the earliest arrival of the readings of every micro-batch,
-    per meter and day. Flags change from ``since`` on, the earliest reading that the
-    micro-batch adds; the last full block before it may lie in earlier days. ``start`` is
-    the number of the meter's readings before the day.
+    ``counts`` has the number of readings per meter and day, ``fresh`` the readings that the
+    micro-batch adds. Flags change from ``since`` on, a meter's earliest new reading; the last
+    full block before it may lie in earlier days. ``start`` is the number of the meter's
+    readings before the day.
     """
-    fresh = F.col("batch_id") == batch_id
-    counted = days.groupBy("Meter", "day").agg(
-        F.sum("n").alias("n"), F.min(F.when(fresh, F.col("earliest"))).alias("since"))
+    earliest = fresh.groupBy("Meter").agg(F.min(arrival_order()).alias("since"))
     by_day, whole = Window.partitionBy("Meter").orderBy("day"), Window.partitionBy("Meter")
-    placed = counted.withColumn("start", F.sum("n").over(by_day) - F.col("n"))
-    first = F.min(F.when(F.col("since").isNotNull(), F.col("start"))).over(whole)
+    placed = counts.join(earliest, "Meter").withColumn("start", F.sum("n").over(by_day) - F.col("n"))
+    first = F.max(F.when(F.col("day") <= F.to_date("since.timestamp"), F.col("start"))).over(whole)
     placed = placed.withColumn("block", (F.floor((first + 1) / (n + 1)) - 1) * (n + 1))
-    return placed.withColumn("since", F.min("since").over(whole)).where(
-        F.col("start") + F.col("n") > F.col("block")).select("Meter", "day", "start", "since")
+    return placed.where(F.col("start") + F.col("n") > F.col("block")).select("Meter", F.col("day").alias("date"), "start", "since")
 
 
 def start_outliers(messages: DataFrame, out_path: str, checkpoint: str, n: int = 5,
                    trigger: dict | None = None) -> StreamingQuery:
     """Flags Zone1 outliers per meter against its last full block of n, as messages arrive.
 
-    Every micro-batch adds its readings, and their counts per meter and day of
-    arrival, to the job's state below ``out_path``. It then flags its meters' readings
-    from the earliest one that it adds, so a message that comes after later ones
-    corrects their flags. The flags (see ``current_outliers``) hence do not depend on how
-    the messages are cut into micro-batches, and usually only the current day is read.
+    Every micro-batch merges its readings, and their counts per meter and day of arrival,
+    into the job's tables below ``out_path``. It then flags its meters' readings from the
+    earliest one that it adds, so a message that comes after later ones corrects their
+    flags. The flags (see ``current_outliers``) hence do not depend on how the messages are
+    cut into micro-batches. Usually only the current day is read and written, and the
+    number of earlier micro-batches does not matter.
     """
     def write(df: DataFrame, batch_id: int) -> None:
         spark = df.sparkSession
-        readings, days = f"{out_path}/readings", f"{out_path}/days"
-        (outlier_rows(decode_messages(df)).repartitionByRange("day", "Meter", "offset")
-         .write.mode("overwrite").partitionBy("day").parquet(_batch_folder(readings, batch_id)))
-        seen = spark.read.schema(READING_SCHEMA).parquet(readings).where(F.col("batch_id") <= batch_id)
-        (seen.where(F.col("batch_id") == batch_id).groupBy("Meter", "day")
-         .agg(F.count(F.lit(1)).alias("n"), F.min(arrival_order()).alias("earliest"))
-         .write.mode("overwrite").parquet(_batch_folder(days, batch_id)))
-        wanted = _days_to_flag(spark.read.schema(DAY_SCHEMA).parquet(days).where(F.col("batch_id") <= batch_id),
-                               batch_id, n).persist()
+        query = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        readings, counts = (_outlier_table(spark, out_path, name) for name in ("readings", "counts"))
+        fresh = outlier_rows(decode_messages(df)).persist()
         try:
-            least = wanted.agg(F.min("day")).first()[0]
-            order = Window.partitionBy("Meter", "day").orderBy(*ARRIVAL, "value")
-            placed = (seen.where(F.col("day") >= F.lit(least).cast("date")).join(wanted, ["Meter", "day"])
-                      .withColumn("_i", F.col("start") + F.row_number().over(order) - 1))
+            readings.merge(fresh, lambda rows: rows, "Meter", query, batch_id)
+            counts.merge(fresh.groupBy(F.trunc("date", "month").alias("date"), F.col("date").alias("day"), "Meter").agg(F.count("*").alias("n")),
+                         lambda rows: rows.groupBy("date", "day", "Meter").agg(F.sum("n").alias("n")), "Meter", query, batch_id)
+            wanted = _days_to_flag(counts.read(), fresh, n).persist()
+            least = wanted.agg(F.min("date")).first()[0]
+            order = Window.partitionBy("Meter", "date").orderBy(*ARRIVAL, "value")
+            placed = readings.read(first=least).join(wanted, ["Meter", "date"]).withColumn("_i", F.col("start") + F.row_number().over(order) - 1)
             flags = against_blocks(placed, "Meter", "value", n).where(arrival_order() >= F.col("since"))
             flags.select("partition", "offset", "Meter", "value", "mean", "std", "outlier").write.mode(
                 "overwrite").parquet(_batch_folder(f"{out_path}/flags", batch_id))
-        finally:
             wanted.unpersist()
+        finally:
+            fresh.unpersist()
     return _writer(messages, checkpoint, trigger).foreachBatch(write).start()
 
 

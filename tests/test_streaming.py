@@ -12,11 +12,11 @@ from gridlytics.operators.models import slot_split, store_linear
 from gridlytics.operators.timeseries import window_agg
 from gridlytics.plans import messages as plans
 from gridlytics.plans import models
-from gridlytics.schema import WEATHER
+from gridlytics.schema import MESSAGE_SCHEMA, WEATHER
 from gridlytics.sources.messages import decode_messages, read_topic_stream
 from gridlytics.streaming import jobs
-from gridlytics.streaming.enrich import read_processed
-from tests.oracle import assert_same, normalise
+from gridlytics.streaming.enrich import PROCESSED_VALUE_SCHEMA, read_processed
+from tests.oracle import _close, assert_same, normalise
 
 
 @pytest.fixture(scope="module")
@@ -154,3 +154,43 @@ def test_windows_of_a_watermarked_stream_come_once_and_equal_the_batch(spark, tm
     closed = rows[-1][4] - dt.timedelta(hours=1)
     want = window_agg(spark.createDataFrame(rows, schema), "12 hours", agg).where(F.col("window_end") <= F.lit(closed.isoformat()).cast("timestamp"))
     assert len(got) == 2 * 8 and normalise(got) == normalise(want.toPandas()[got.columns])
+
+
+RESULTS = {
+    "raw documents": (jobs.start_raw_documents, lambda spark, out: spark.read.schema("partition int, offset long, document string").json(out)),
+    "processed documents": (jobs.start_processed_documents, lambda spark, out: spark.read.schema(PROCESSED_VALUE_SCHEMA).json(out)),
+    "diffuse counts": (jobs.start_diffuse_counts, lambda spark, out: jobs.latest_in_log(spark.read.parquet(out), [])),
+    "running description": (jobs.start_running_describe, lambda spark, out: jobs.describe_columns(jobs.latest_in_log(spark.read.parquet(out), []))),
+    "count-min totals": (jobs.start_count_min, lambda spark, out: jobs.latest_in_log(spark.read.parquet(out), ["key"]).select("key", "true_total")),
+    "hourly means": (jobs.start_window_means, lambda spark, out: jobs.latest_in_log(spark.read.parquet(out), ["Meter", "field", "window_start"])),
+}
+
+
+@pytest.mark.parametrize("name", sorted(RESULTS))
+def test_a_restart_gives_the_values_of_one_run(spark, landing, tmp_path, name):
+    start, result = RESULTS[name]
+    base, _ = _run_twice(spark, landing, start, "restart")
+    _land(spark, str(tmp_path), landing[1], [0, 1, 2, 3])
+    start(read_topic_stream(spark, str(tmp_path / "topic")), str(tmp_path / "out"), str(tmp_path / "checkpoint")).awaitTermination()
+    got, want = result(spark, f"{base}/out").toPandas(), result(spark, str(tmp_path / "out")).toPandas()
+    rows, same = normalise(got), normalise(want[got.columns])
+    assert len(rows) and len(rows) == len(same) and all(map(_close, rows, same))
+
+
+def test_console_takes_every_row_of_a_stream(spark, landing):
+    source = read_topic_stream(spark, landing[1][0])
+    query = jobs.start_console(source.select("partition", "offset"), every="1 second")
+    query.processAllAvailable()
+    progress = query.recentProgress
+    query.stop()
+    assert "Console" in progress[0]["sink"]["description"]
+    assert sum(p["numInputRows"] for p in progress) == spark.read.parquet(landing[1][0]).count()
+
+
+def test_quarantine_takes_each_broken_message_once(spark, tmp_path):
+    for offset, value in enumerate([b'{"Meter": "1"}', b'{"Meter": "1', b"[1]"]):  # made up for the test
+        row = (None, value, "t", 0, offset, dt.datetime(2017, 5, 1), 0)
+        spark.createDataFrame([row], MESSAGE_SCHEMA).coalesce(1).write.mode("append").parquet(str(tmp_path / "topic"))
+        source = read_topic_stream(spark, str(tmp_path / "topic"))
+        jobs.start_quarantine(source, str(tmp_path / "out"), str(tmp_path / "checkpoint")).awaitTermination()
+    assert sorted(r.offset for r in spark.read.parquet(str(tmp_path / "out")).collect()) == [1, 2]
