@@ -22,8 +22,13 @@ def _correlations(df: DataFrame, pairs: list[tuple[str, str]]) -> dict[tuple[str
     All pairs are aggregates of one pass, so a task sends one row. A side that is
     constant over the pair's rows, or fewer than two rows, gives None.
     """
-    found = df.agg(*[F.corr(F.col(a).cast("double"), F.col(b).cast("double")).alias(str(i)) for i, (a, b) in enumerate(pairs)]).first()
-    return {(a, b): None if r is None or math.isnan(r) else 1.0 if a == b else r for (a, b), r in zip(pairs, found)}
+    def moments(a: str, b: str) -> Column:
+        x, y = F.col(a).cast("double"), F.col(b).cast("double")
+        spread = [F.stddev_samp(F.when(other.isNotNull(), own)) for own, other in ((x, y), (y, x))]
+        return F.struct(F.covar_samp(x, y).alias("together"), spread[0].alias("a"), spread[1].alias("b"))
+
+    found = df.agg(*[moments(a, b).alias(str(i)) for i, (a, b) in enumerate(pairs)]).first()
+    return {(a, b): None if not m["a"] or not m["b"] else 1.0 if a == b else m["together"] / (m["a"] * m["b"]) for (a, b), m in zip(pairs, found)}
 
 
 def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
