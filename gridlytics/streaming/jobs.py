@@ -172,6 +172,12 @@ def start_raw_points(messages: DataFrame, table_path: str, checkpoint: str,
         lambda rows: _one_write(rows, _BY_POINT, F.max_by))
 
 
+def latest_raw_points(messages: DataFrame) -> DataFrame:
+    """The same points from a batch of messages, with the arrival of the message that wrote each."""
+    points = to_points(decode_messages(messages), RAW_MEASUREMENT, MEASURES, order=ARRIVAL)
+    return _one_write(points.withColumn("date", F.to_date("ts")), _BY_POINT, F.max_by)
+
+
 def current_raw_points(spark: SparkSession, table_path: str) -> DataFrame:
     """The raw points with their current values."""
     return raw_point_table(spark, table_path).read().select("measurement", "site", "meter_id", "field", "ts", "value")
