@@ -163,6 +163,14 @@ def raw_points_ingest(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.current_raw_points(spark, f"{base}/out")
 
 
+def quarantine_replay(spark: SparkSession, folder: str) -> DataFrame:
+    """Ingests the topic, recovers readings from the messages it quarantined, and returns the points they now give."""
+    base = run_stream(spark, folder, "quarantine-replay",
+                      lambda src, out, ck: jobs.start_raw_points(src, out, ck, quarantine_path=out + "-quarantine"))
+    points = jobs.replay_quarantine(spark, f"{base}/out", f"{base}/out-quarantine", f"{base}/out-unusable")
+    return points.select("meter_id", "field", "ts", "value", "partition", "offset")
+
+
 def _points_sql(measurement: str, fields: list[str], source: str) -> str:
     return ",\n".join(
         f"SELECT '{measurement}' AS measurement, Site AS site, Meter AS meter_id, '{f}' AS field, ts, "

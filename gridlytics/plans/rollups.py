@@ -1,4 +1,4 @@
-"""Stored daily roll-ups: kept up to date after batches of point writes."""
+"""Stored daily roll-ups: kept up to date after batches of point writes, or published from the live topic."""
 
 from __future__ import annotations
 
@@ -7,9 +7,12 @@ from pyspark.sql import functions as F
 
 from gridlytics.operators.rollups import ROLLUP_KEY, ROLLUP_VALUES, changed_rollups, daily_rollups
 from gridlytics.plans.common import point_writes, power_points
+from gridlytics.plans.messages import DECODED_SQL_VIEW, raw_messages, run_stream
+from gridlytics.schema import MEASURES
 from gridlytics.session import run_dir
 from gridlytics.sources.dated_table import DatedTable
 from gridlytics.sources.points import latest_writes, read_points, upsert_points, write_store
+from gridlytics.streaming import daily
 
 _ROLLUPS = ("measurement string, meter_id bigint, field string, date date, points bigint, mean double, sum double, min double, "
             "max double, last double, version bigint")
@@ -67,3 +70,22 @@ SELECT measurement, meter_id, field, date,
   count(new) AS points, avg(new) AS mean, sum(new) AS sum, min(new) AS min, max(new) AS max, arg_max(new, ts) AS last
 FROM both_states GROUP BY measurement, meter_id, field, date HAVING bool_or(old IS DISTINCT FROM new)
 """
+
+
+def stream_daily_rollups(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily values per meter from the topic as a stream, each day published once, when it is closed."""
+    partitions = raw_messages(spark, folder).select("partition").distinct().count()
+    base = run_stream(spark, folder, "daily-rollups", lambda src, out, ck: daily.start_daily_rollups(src, out, ck, partitions))
+    daily.publish_closed_days(spark, f"{base}/out")  # the topic has been read to its end
+    return daily.published_rollups(spark, f"{base}/out")
+
+
+STREAM_DAILY_ROLLUPS_SQL = "WITH" + DECODED_SQL_VIEW + f""",
+m AS (SELECT *, date_trunc('day', ts) + INTERVAL 1 DAY AS window_end FROM decoded WHERE Meter IS NOT NULL AND ts IS NOT NULL),
+p AS (UNPIVOT (SELECT Meter, ts, window_end, ("timestamp", "partition", "offset") AS arrival, {", ".join(MEASURES)} FROM m
+               WHERE "timestamp" <= window_end + INTERVAL 1 HOUR) ON {", ".join(MEASURES)} INTO NAME field VALUE value),
+w AS (SELECT Meter AS meter_id, field, ts, window_end, arg_max(value, arrival) AS value FROM p GROUP BY ALL)
+SELECT meter_id, field, window_end - INTERVAL 1 DAY AS window_start, window_end, count(*) AS points, avg(value) AS mean,
+       sum(value) AS sum, min(value) AS min, max(value) AS max, arg_max(value, ts) AS last
+FROM w WHERE window_end + INTERVAL 1 HOUR < (SELECT max("timestamp") FROM raw_messages) GROUP BY meter_id, field, window_end
+"""

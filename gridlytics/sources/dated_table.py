@@ -12,7 +12,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
@@ -63,10 +63,11 @@ class DatedTable:
         if files.exists(target) or not files.rename(draft, target):
             raise RuntimeError(f"another writer has changed {self.path}")
 
-    def read(self, first: dt.date | None = None, last: dt.date | None = None) -> DataFrame:
-        """The rows, or those of the dates from ``first`` to ``last``, both included."""
+    def read(self, first: dt.date | None = None, last: dt.date | None = None, days: Collection[str] | None = None) -> DataFrame:
+        """The rows, or those of the dates from ``first`` to ``last``, both included, or of single ``days``."""
         folders = [folder for day, folder in sorted(self.manifest().folders.items())
-                   if (first is None or day >= first.isoformat()) and (last is None or day <= last.isoformat())]
+                   if (first is None or day >= first.isoformat()) and (last is None or day <= last.isoformat())
+                   and (days is None or day in days)]
         return self._rows(folders)
 
     def _rows(self, folders: list[str]) -> DataFrame:
@@ -74,6 +75,11 @@ class DatedTable:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(*[f"{self.path}/{f}" for f in folders])
 
+    def drop(self, days: Collection[str]) -> None:
+        """Takes the rows of these dates out of the table; their files stay for readers that have begun."""
+        now = self.manifest()
+        self._publish(Manifest(now.number + 1, {d: f for d, f in now.folders.items() if d not in days}, now.merged))
+
     def merge(self, batch: DataFrame, fold: Callable[[DataFrame], DataFrame], spread_by: str,
               writer: str | None = None, batch_id: int | None = None) -> list[str]:
         """Add the rows of ``batch``; returns the dates that changed.

@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from gridlytics.functions.enrich import diffuse_class, zones_avg
@@ -15,6 +16,7 @@ from gridlytics.operators.anomaly import against_blocks
 from gridlytics.operators.sketches import cms_cell
 from gridlytics.schema import (
     MEASURES,
+    MESSAGE_SCHEMA,
     MESSAGE_VALUE_SCHEMA,
     PROCESSED_FIELDS,
     PROCESSED_MEASUREMENT,
@@ -24,6 +26,7 @@ from gridlytics.schema import (
 from gridlytics.sources.dated_table import DatedTable
 from gridlytics.sources.messages import ARRIVAL, PAYLOAD, decode_messages, object_keys, quarantined_messages, value_text
 from gridlytics.sources.points import to_points
+from gridlytics.sources.recovery import is_recovered, recovered_readings, written_by
 from gridlytics.streaming.enrich import PROCESSED_COLUMNS, enrich, payload_id, processed_messages
 
 
@@ -142,6 +145,16 @@ def _one_write(rows: DataFrame, keys: list[str], choose: Callable) -> DataFrame:
     return rows.groupBy(*keys).agg(choose(write, arrival_order()).alias("_w")).select(*keys, "_w.*")
 
 
+def raw_points(readings: DataFrame) -> DataFrame:
+    """The raw points that decoded messages write, each with the arrival of its message."""
+    return to_points(readings, RAW_MEASUREMENT, MEASURES, order=ARRIVAL).withColumn("date", F.to_date("ts"))
+
+
+def latest_write(points: DataFrame) -> DataFrame:
+    """Per point the write of the latest message."""
+    return _one_write(points, _BY_POINT, F.max_by)
+
+
 def _ingest_points(messages: DataFrame, checkpoint: str, trigger: dict | None, quarantine_path: str | None,
                    table: Callable[[SparkSession], DatedTable], points: Callable[[DataFrame], DataFrame],
                    fold: Callable[[DataFrame], DataFrame]) -> StreamingQuery:
@@ -174,8 +187,7 @@ def start_raw_points(messages: DataFrame, table_path: str, checkpoint: str,
 
 def latest_raw_points(messages: DataFrame) -> DataFrame:
     """The same points from a batch of messages, with the arrival of the message that wrote each."""
-    points = to_points(decode_messages(messages), RAW_MEASUREMENT, MEASURES, order=ARRIVAL)
-    return _one_write(points.withColumn("date", F.to_date("ts")), _BY_POINT, F.max_by)
+    return latest_write(raw_points(decode_messages(messages)))
 
 
 def current_raw_points(spark: SparkSession, table_path: str) -> DataFrame:
@@ -183,6 +195,26 @@ def current_raw_points(spark: SparkSession, table_path: str) -> DataFrame:
     return raw_point_table(spark, table_path).read().select("measurement", "site", "meter_id", "field", "ts", "value")
 
 
+def replay_quarantine(spark: SparkSession, table_path: str, quarantine_path: str, left_path: str) -> DataFrame:
+    """Merges what can be recovered of the quarantined messages into the raw point table.
+
+    Each point keeps the place of its message among all messages, so the table becomes what
+    ingestion would have made of them at once, and a second replay changes nothing. Messages
+    that stay unusable are written to ``left_path``. Returns the points whose current
+    value comes from a recovered message.
+    """
+    rows = recovered_readings(spark.read.schema(T.StructType([*MESSAGE_SCHEMA, T.StructField("problem", T.StringType())])).parquet(quarantine_path)).persist()
+    try:
+        rows.where(~is_recovered()).select(*MESSAGE_SCHEMA.names, "problem").write.parquet(left_path)
+        found, table = rows.where(is_recovered()), raw_point_table(spark, table_path)
+        table.merge(raw_points(found), latest_write, "ts")
+        # Made anew from the stored messages, as these rows are let go.
+        messages = recovered_readings(spark.read.schema(MESSAGE_SCHEMA).parquet(quarantine_path)).where(is_recovered())
+        return written_by(table.read(), messages)
+    finally:
+        rows.unpersist()
+
+
 def start_processed_points(messages: DataFrame, table_path: str, checkpoint: str,
                            trigger: dict | None = None, quarantine_path: str | None = None) -> StreamingQuery:
     """Merges processed points (measures, zone average, humidity class) into the point table.
