@@ -96,17 +96,20 @@ class DatedTable:
         try:
             days = sorted(r["date"].isoformat() for r in batch.select("date").distinct().collect())  # bounded by the calendar
             old = self._rows([now.folders[d] for d in days if d in now.folders])
-            folder = f"rows/{uuid.uuid4().hex}"
+            folder, filled = f"rows/{uuid.uuid4().hex}", set()
             if days:
                 # The date stays a column of the files, so folders of different merges read together.
                 kept = fold(old.unionByName(batch)).select(*columns).persist(StorageLevel.MEMORY_AND_DISK)
                 try:
                     (kept.repartitionByRange("date", spread_by).withColumn("for_date", F.col("date"))
                      .write.partitionBy("for_date").parquet(f"{self.path}/{folder}"))
+                    # A date of which no row is kept has no folder, and leaves the manifest.
+                    filled = {r["date"].isoformat() for r in kept.select("date").distinct().collect()}
                 finally:
                     kept.unpersist()
             merged = {**now.merged, **({writer: batch_id} if writer is not None and batch_id is not None else {})}
-            self._publish(Manifest(now.number + 1, {**now.folders, **{d: f"{folder}/for_date={d}" for d in days}}, merged))
+            folders = {d: f for d, f in now.folders.items() if d not in days} | {d: f"{folder}/for_date={d}" for d in sorted(filled)}
+            self._publish(Manifest(now.number + 1, folders, merged))
         finally:
             batch.unpersist()
         return days

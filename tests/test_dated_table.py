@@ -38,6 +38,15 @@ def test_merges_keep_the_latest_write_and_leave_other_dates_alone(spark, table):
     assert table.merge(batch(spark), latest, "name") == []
 
 
+def test_a_date_without_rows_left_leaves_the_table(spark, table):
+    held = lambda rows: latest(rows).where("value > 0")
+    table.merge(batch(spark, (1, "a", 10, 1), (2, "a", 20, 1)), held, "name")
+    table.merge(batch(spark, (1, "a", 0, 2)), held, "name")
+    assert rows_of(table) == [(2, "a", 20, 1)]
+    table.drop(["2024-05-02"])
+    assert rows_of(table) == [] and table.manifest().folders == {}
+
+
 def test_a_batch_that_was_merged_is_skipped(spark, table):
     add = lambda rows: rows.groupBy("date", "name").agg(F.sum("value").cast("int").alias("value"), F.max("seq").alias("seq"))
     table.merge(batch(spark, (1, "a", 10, 1)), add, "name", "stream", 0)
