@@ -99,10 +99,19 @@ def highest_average(current: DataFrame, group_cols: Sequence[str] = ("site", "fi
 
 
 def gap_report(times: DataFrame, key: str = "meter_id", step_seconds: int = 600) -> DataFrame:
-    """Gaps in each key's series: consecutive times more than one step apart."""
-    t = times.select(key, "ts").distinct()
-    nxt = with_previous(t, [key], ["ts"], ["ts"], prefix="next_", following=True)
+    """Gaps in each key's series: consecutive times more than one step apart.
+
+    Times are compared inside each UTC day. Only a day's first and last times and those
+    before a gap go on to the comparison across days, so no task holds a whole series.
+    """
+    day = Window.partitionBy(key, "_day").orderBy("ts")
+    t = times.select(key, "ts").distinct().withColumn("_day", day_bucket())
+    t = t.withColumn("_next", F.lead("ts").over(day)).withColumn("_first", F.lag("ts").over(day).isNull())
     gap = F.unix_seconds("next_ts") - F.unix_seconds("ts")
+    edges = t.where(F.col("_first") | F.col("_next").isNull() | (F.unix_seconds("_next") - F.unix_seconds("ts") > step_seconds))
+    # The time after a day's last one is the first of the next day that has any.
+    following = F.lead("ts").over(Window.partitionBy(key).orderBy("ts"))
+    nxt = edges.withColumn("next_ts", F.coalesce("_next", following))
     return nxt.where(gap > step_seconds).select(
         key, F.col("ts").alias("gap_start"), F.col("next_ts").alias("gap_end"),
         (F.floor(gap / F.lit(step_seconds)) - 1).cast("bigint").alias("missing_slots"))

@@ -1,11 +1,13 @@
 """Physical plans: filters reach the scan, windows are partitioned, no Python in batch jobs."""
 
 import contextlib
+import datetime as dt
 import io
 import re
 
 import pytest
 
+from gridlytics.operators import panels
 from gridlytics.plans import points, readings
 
 
@@ -69,3 +71,14 @@ def test_head_rows_limits_before_the_shuffle(spark, small):
 def test_latest_write_is_a_hash_aggregate(spark, small):
     text = plan_text(points.latest_value(spark, small))
     assert "SortAggregate" not in text
+
+
+def test_gap_report_compares_days_without_a_join(spark):
+    at = lambda day, hour, minute=0: dt.datetime(2024, 5, day, hour, minute)
+    # Made up for the test: a gap inside a day, one across midnight, one over a day without times, and none at all.
+    times = [(1, at(1, 0)), (1, at(1, 0, 10)), (1, at(1, 5)), (1, at(1, 5)), (1, at(1, 23, 50)), (1, at(2, 0)), (1, at(2, 0, 10)), (1, at(4, 0)),
+             (2, at(1, 23, 50)), (2, at(2, 0)), (3, at(1, 12))]
+    gaps = panels.gap_report(spark.createDataFrame(times, "meter_id long, ts timestamp"))
+    assert "Join" not in plan_text(gaps)
+    assert sorted((r.meter_id, r.gap_start, r.gap_end, r.missing_slots) for r in gaps.collect()) == [
+        (1, at(1, 0, 10), at(1, 5), 28), (1, at(1, 5), at(1, 23, 50), 112), (1, at(2, 0, 10), at(4, 0), 286)]
