@@ -86,7 +86,7 @@ class DatedTable:
 
         ``fold`` takes a date's old and new rows together and returns those to keep.
         Only the dates in ``batch`` are read and written; a large one is split over several
-        tasks by ``spread_by``. A ``batch_id`` that ``writer`` has merged before is skipped.
+        tasks by ``spread_by``, best a column that ``fold`` groups by, as it does by date. A ``batch_id`` that ``writer`` has merged before is skipped.
         """
         now = self.manifest()
         if writer is not None and batch_id is not None and now.merged.get(writer, -1) >= batch_id:
@@ -98,15 +98,14 @@ class DatedTable:
             old = self._rows([now.folders[d] for d in days if d in now.folders])
             folder, filled = f"rows/{uuid.uuid4().hex}", set()
             if days:
+                # Laid out by date before they are folded, the rows are shuffled once.
+                kept = fold(old.unionByName(batch).repartitionByRange("date", spread_by)).select(*columns)
                 # The date stays a column of the files, so folders of different merges read together.
-                kept = fold(old.unionByName(batch)).select(*columns).persist(StorageLevel.MEMORY_AND_DISK)
-                try:
-                    (kept.repartitionByRange("date", spread_by).withColumn("for_date", F.col("date"))
-                     .write.partitionBy("for_date").parquet(f"{self.path}/{folder}"))
-                    # A date of which no row is kept has no folder, and leaves the manifest.
-                    filled = {r["date"].isoformat() for r in kept.select("date").distinct().collect()}
-                finally:
-                    kept.unpersist()
+                kept.withColumn("for_date", F.col("date")).write.partitionBy("for_date").parquet(f"{self.path}/{folder}")
+                # A date of which no row is kept has no folder, and leaves the manifest.
+                files, written = self._files(folder)
+                names = [s.getPath().getName() for s in files.listStatus(written)]
+                filled = {n.removeprefix("for_date=") for n in names if n.startswith("for_date=")}
             merged = {**now.merged, **({writer: batch_id} if writer is not None and batch_id is not None else {})}
             folders = {d: f for d, f in now.folders.items() if d not in days} | {d: f"{folder}/for_date={d}" for d in sorted(filled)}
             self._publish(Manifest(now.number + 1, folders, merged))

@@ -235,7 +235,9 @@ def start_processed_points(messages: DataFrame, table_path: str, checkpoint: str
 
 def current_processed_points(spark: SparkSession, table_path: str) -> DataFrame:
     """The processed points with their current values."""
-    return _one_write(processed_point_table(spark, table_path).read(), _BY_POINT, F.max_by).select(
+    # Points of one reading lie side by side in the files; moved together they stay small.
+    writes = processed_point_table(spark, table_path).read().drop("payload").repartition("meter_id", "ts")
+    return _one_write(writes, _BY_POINT, F.max_by).select(
         "measurement", "site", "meter_id", "field", "ts", "value")
 
 

@@ -74,3 +74,15 @@ def test_a_second_writer_of_the_same_version_is_refused(spark, table):
     table.merge(batch(spark, (1, "a", 10, 1)), latest, "name")
     with pytest.raises(RuntimeError):
         table._publish(table.manifest())
+
+
+def test_a_merge_folds_rows_where_their_date_is_written(spark, table):
+    plans = []
+
+    def fold(rows):
+        kept = latest(rows)
+        plans.append(kept._jdf.queryExecution().executedPlan().toString())
+        return kept
+    table.merge(batch(spark, (1, "a", 10, 1), (1, "a", 11, 2)), fold, "name")
+    assert plans[0].count("Exchange") == 1 and "Exchange rangepartitioning" in plans[0]
+    assert rows_of(table) == [(1, "a", 11, 2)]
