@@ -28,9 +28,11 @@ def changed_rollups(store: DataFrame, batch: DataFrame) -> DataFrame:
     Both are write logs; ``store`` need only hold the dates in ``batch``. ``change`` is 'added',
     'removed' (no points, null values) or 'changed'. Re-sent writes and corrections to the value
     that a point already has change nothing. Every point's value before and after comes out of
-    one grouped aggregate, so the two states are never joined.
+    one grouped aggregate, so the two states are never joined. The writes of a meter and date
+    are brought together once, for the points and for their roll-ups.
     """
     writes = store.withColumn("held", F.lit(True)).unionByName(batch.withColumn("held", F.lit(False)))
+    writes = writes.select(*ROLLUP_KEY, "ts", "value", "seq", "held").repartition("meter_id", "date")
     value = lambda seq: F.nanvl(F.max_by("value", seq), F.lit(None).cast("double"))
     points = writes.groupBy(*ROLLUP_KEY, "ts").agg(value(F.when(F.col("held"), F.col("seq"))).alias("before"), value(F.col("seq")).alias("after"))
     days = points.groupBy(*ROLLUP_KEY).agg(

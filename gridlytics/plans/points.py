@@ -23,11 +23,10 @@ from gridlytics.session import run_dir, shared_dir
 from gridlytics.sources.points import (
     STORE_COLUMNS,
     current_points,
-    latest_writes,
     line_protocol,
     merge_writes,
     upsert_points,
-    write_store,
+    write_latest,
 )
 
 _SERIES_SQL = "measurement, site, meter_id, field"
@@ -408,7 +407,7 @@ def points_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """
     base = run_dir(spark, "point-store")
     store = f"{base}/store"
-    write_store(latest_writes(power_points(spark, folder), keep_tombstones=True), store)
+    write_latest(power_points(spark, folder), store)
     upsert_points(spark, store, point_writes(spark, folder), f"{base}/staging")
     merged = spark.read.parquet(store)
     return merged.where(F.col("value").isNotNull()).select(*STORE_COLUMNS)

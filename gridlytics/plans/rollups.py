@@ -11,7 +11,7 @@ from gridlytics.plans.messages import DECODED_SQL_VIEW, raw_messages, run_stream
 from gridlytics.schema import MEASURES
 from gridlytics.session import run_dir
 from gridlytics.sources.dated_table import DatedTable
-from gridlytics.sources.points import latest_writes, read_points, upsert_points, write_store
+from gridlytics.sources.points import read_points, upsert_points, write_latest
 from gridlytics.streaming import daily
 
 _ROLLUPS = ("measurement string, meter_id bigint, field string, date date, points bigint, mean double, sum double, min double, "
@@ -48,7 +48,7 @@ def refresh_rollups(spark: SparkSession, store: str, table: DatedTable, batch: D
 def rollup_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Stores the points and their daily roll-ups, merges the later writes, and returns the roll-ups that changed."""
     base = run_dir(spark, "rollup-refresh")
-    write_store(latest_writes(power_points(spark, folder), keep_tombstones=True), f"{base}/store")
+    write_latest(power_points(spark, folder), f"{base}/store")
     table = rollup_table(spark, f"{base}/rollups")
     merge_rollups(table, daily_rollups(read_points(spark, f"{base}/store")))
     return refresh_rollups(spark, f"{base}/store", table, point_writes(spark, folder), f"{base}/refresh")

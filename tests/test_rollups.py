@@ -5,7 +5,7 @@ import datetime as dt
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from gridlytics.operators.rollups import ROLLUP_KEY, ROLLUP_VALUES, daily_rollups
+from gridlytics.operators.rollups import ROLLUP_KEY, ROLLUP_VALUES, changed_rollups, daily_rollups
 from gridlytics.plans import rollups
 from gridlytics.plans.common import point_writes, power_points
 from gridlytics.plans.messages import raw_messages
@@ -68,3 +68,8 @@ def test_late_messages_are_set_aside_and_closed_days_leave_the_state(spark, tmp_
     assert [(r.window_start, r.points, r["last"]) for r in daily.published_rollups(spark, out).collect()] == [(dt.datetime(2017, 5, 1), 1, 2.0)]
     assert [r.offset for r in spark.read.parquet(f"{out}/late").collect()] == [2]
     assert list(daily._table(spark, out, "open").manifest().folders) == ["2017-05-02"]
+
+
+def test_changed_rollups_move_the_writes_once(spark, small):
+    changes = changed_rollups(power_points(spark, small), point_writes(spark, small))
+    assert changes._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
