@@ -5,7 +5,7 @@ import pytest
 from gridlytics.session import TASK_BYTES, configure
 
 
-@pytest.mark.parametrize("name", ["spark.sql.files.maxPartitionBytes"])
+@pytest.mark.parametrize("name", ["spark.sql.files.maxPartitionBytes", "spark.sql.adaptive.advisoryPartitionSizeInBytes"])
 def test_tasks_stay_small_whatever_the_size_of_a_table(spark, name):
     before = spark.conf.get(name)
     try:
